@@ -54,7 +54,7 @@ def duck(data_dir: str, sql: str) -> pd.DataFrame:
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
-    return con.execute(sql).df()
+    return con.sql(sql).to_arrow_table().to_pandas(date_as_object=True)
 
 
 def _norm_value(v):
