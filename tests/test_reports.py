@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows, duck
-from tierflow.plans import (bronze, control_jobs, control_sql, feed_reports, feed_sql,
-                            history_reports, history_sql)
+from tierflow.plans import (audit_reports, audit_sql, bronze, control_jobs, control_sql, feed_reports,
+                            feed_sql, history_reports, history_sql, log_reports, log_sql, silver_sql)
 
 CASES = [
     (bronze.bronze_employee_load, control_sql.BRONZE_EMPLOYEE_LOAD_SQL),
@@ -42,6 +42,19 @@ CASES = [
     (feed_reports.cross_entity_employee_ids, feed_sql.CROSS_ENTITY_EMPLOYEE_IDS_SQL),
     (feed_reports.feed_null_profile, feed_sql.FEED_NULL_PROFILE_SQL),
     (feed_reports.tenant_change_volume_monthly, feed_sql.TENANT_CHANGE_VOLUME_MONTHLY_SQL),
+    (feed_reports.latest_change_per_key_report, silver_sql.LATEST_CHANGE_PER_KEY_SQL),
+    (feed_reports.enrich_batch, silver_sql.ENRICH_BATCH_SQL),
+    (audit_reports.run_summary_report, audit_sql.RUN_SUMMARY_SQL),
+    (audit_reports.latest_write_report, audit_sql.LATEST_WRITE_SQL),
+    (audit_reports.load_stats_validation, audit_sql.LOAD_STATS_VALIDATION_SQL),
+    (audit_reports.load_throughput_daily, audit_sql.LOAD_THROUGHPUT_DAILY_SQL),
+    (audit_reports.load_duration_percentiles, audit_sql.LOAD_DURATION_PERCENTILES_SQL),
+    (audit_reports.error_summary_by_code, audit_sql.ERROR_SUMMARY_BY_CODE_SQL),
+    (audit_reports.task_failure_rate, audit_sql.TASK_FAILURE_RATE_SQL),
+    (audit_reports.overlapping_runs, audit_sql.OVERLAPPING_RUNS_SQL),
+    (log_reports.log_ingest, log_sql.LOG_INGEST_SQL),
+    (log_reports.log_error_messages, log_sql.LOG_ERROR_MESSAGES_SQL),
+    (log_reports.log_run_parameters, log_sql.LOG_RUN_PARAMETERS_SQL),
 ]
 
 
