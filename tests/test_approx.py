@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from conftest import duck
+from helpers import duck
 from tierflow.plans import feed_reports
 
 

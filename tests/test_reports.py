@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck
+from helpers import assert_same_rows, duck
 from tierflow.plans import (audit_reports, audit_sql, bronze, control_jobs, control_sql, feed_reports,
                             feed_sql, history_reports, history_sql, log_reports, log_sql, silver_sql)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck
+from helpers import assert_same_rows, duck
 from tierflow.plans import silver, silver_sql
 
 

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck
+from helpers import assert_same_rows, duck
 from tierflow.session import workspace
 from tierflow.streaming import jobs, streaming_sql
 

@@ -47,12 +47,13 @@ class BronzeSpec:
     columns: list[str]
     bronze_table: str         # name inside the workspace
     task_prefix: str
+    schema: object = None     # declared bronze columns, in order
 
 
 EMPLOYEES = BronzeSpec("employee", "employee_feed", EMPLOYEE_COLUMNS, "bronze_employees",
-                       "stage_employee_")
+                       "stage_employee_", BRONZE_EMPLOYEE)
 DEPARTMENTS = BronzeSpec("department", "department_feed", DEPARTMENT_COLUMNS, "bronze_departments",
-                         "stage_department_")
+                         "stage_department_", BRONZE_DEPARTMENT)
 
 
 @dataclass(frozen=True)
@@ -128,9 +129,9 @@ def load_bronze(spark: SparkSession, ws: Workspace, spec: BronzeSpec, live: Data
         raise
     finally:
         write_log(spark, log, ws.path("logs"))
-    return spark.table(table).where(
-        F.struct(*TENANT).isin([F.struct(F.lit(a).alias("APP_ID"), F.lit(e).alias("ENTITY_ID"))
-                                for a, e in tenants]) if tenants else F.lit(False))
+    # The loaded tenants: one row per control tenant of the family, a bounded broadcast.
+    loaded = F.broadcast(windows.select(*TENANT))
+    return spark.table(table).join(loaded, TENANT, "left_semi").select(*spec.schema.fieldNames())
 
 
 def _staged_counts(spark: SparkSession, staged: DataFrame, table: str, tenants: list) -> list:
