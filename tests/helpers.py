@@ -1,4 +1,4 @@
-"""Comparison helpers: DuckDB reference runs and order-insensitive row comparison."""
+"""Comparison helpers: DuckDB check-SQL runs and order-insensitive row comparison."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ TABLES = ["employee_feed", "employee_deletes", "department_feed", "department_de
 
 
 def duck(data_dir: str, sql: str) -> pd.DataFrame:
-    """Run reference SQL with every table of ``data_dir`` visible under its name."""
+    """Run check SQL with every table of ``data_dir`` visible under its name."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
@@ -58,7 +58,7 @@ def rows_of(pdf: pd.DataFrame, columns: list[str]) -> list[tuple]:
 
 
 def assert_same_rows(spark_df, expected: pd.DataFrame, ignore: tuple[str, ...] = ()):
-    """Compare a Spark result with reference rows as multisets."""
+    """Compare a Spark result with check rows as multisets."""
     cols = [c for c in spark_df.columns if c not in ignore]
     assert list(expected.columns[: len(spark_df.columns)]) == spark_df.columns or \
         set(spark_df.columns) <= set(expected.columns), (spark_df.columns, list(expected.columns))

@@ -1,4 +1,4 @@
-"""Report and job queries against their reference SQL, on the regular and the odd tables."""
+"""Report and job queries against their check SQL, on the regular and the odd tables."""
 
 from __future__ import annotations
 
@@ -60,7 +60,7 @@ CASES = [
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_query_matches_reference(spark, folder, query, sql):
+def test_query_matches_check_sql(spark, folder, query, sql):
     import os
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     assert_same_rows(query(spark, data_dir), duck(data_dir, sql))

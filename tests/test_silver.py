@@ -1,4 +1,4 @@
-"""History loads against their reference SQL, and the laws of type-2 history."""
+"""History loads against their check SQL, and the laws of type-2 history."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from tierflow.plans import silver, silver_sql
 @pytest.mark.parametrize("name", ["two_load_history", "silver_emp_dept_load",
                                   "scd2_change_detection", "scd2_close_deleted",
                                   "silver_truncate_reload"])
-def test_history_load_matches_reference(spark, sf001, name):
+def test_history_load_matches_check_sql(spark, sf001, name):
     got = getattr(silver, name)(spark, sf001)
     want = duck(sf001, getattr(silver_sql, name.upper() + "_SQL"))
     assert_same_rows(got, want)

@@ -1,4 +1,4 @@
-"""Streaming loads: final results against reference SQL, independent of batch boundaries."""
+"""Streaming loads: final results against check SQL, independent of batch boundaries."""
 
 from __future__ import annotations
 
@@ -26,16 +26,16 @@ def split_copy(src: str, tables: list[str], parts: int) -> str:
     return out
 
 
-def test_bronze_stream_matches_reference(spark, sf001):
+def test_bronze_stream_matches_check_sql(spark, sf001):
     got = jobs.stream_bronze_changes(spark, sf001).drop("INGESTION_TIME")
     assert_same_rows(got, duck(sf001, streaming_sql.STREAM_BRONZE_CHANGES_ROWS_SQL))
 
 
-def test_latest_per_key_stream_matches_reference(spark, sf001):
+def test_latest_per_key_stream_matches_check_sql(spark, sf001):
     assert_same_rows(jobs.stream_latest_per_key(spark, sf001), duck(sf001, streaming_sql.STREAM_LATEST_PER_KEY_SQL))
 
 
-def test_log_stream_matches_reference(spark, odd):
+def test_log_stream_matches_check_sql(spark, odd):
     assert_same_rows(jobs.stream_log_ingest(spark, odd), duck(odd, streaming_sql.STREAM_LOG_INGEST_SQL))
 
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the audit reports."""
+"""Check SQL (DuckDB dialect) for the audit reports."""
 
 from __future__ import annotations
 

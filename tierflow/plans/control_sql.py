@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the control-table jobs and the bronze loads."""
+"""Check SQL (DuckDB dialect) for the control-table jobs and the bronze loads."""
 
 from __future__ import annotations
 

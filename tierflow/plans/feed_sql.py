@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the feed reports."""
+"""Check SQL (DuckDB dialect) for the feed reports."""
 
 from __future__ import annotations
 

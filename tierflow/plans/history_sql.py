@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the dimension reports and repairs."""
+"""Check SQL (DuckDB dialect) for the dimension reports and repairs."""
 
 from __future__ import annotations
 

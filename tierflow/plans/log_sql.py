@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the run-log jobs."""
+"""Check SQL (DuckDB dialect) for the run-log jobs."""
 
 from __future__ import annotations
 

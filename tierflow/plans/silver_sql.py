@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the history loads, used to test them.
+"""Check SQL (DuckDB dialect) for the history loads, used to test them.
 
 The tables are visible under their own names. Surrogate keys follow the
 numbering the loads use: the old maximum plus the row number of the new

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the streaming loads' final results."""
+"""Check SQL (DuckDB dialect) for the streaming loads' final results."""
 
 from __future__ import annotations
 
