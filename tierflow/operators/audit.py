@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tierflow.functions.timecols import LOCAL_ZONE, from_local_text, local_text
 from tierflow.schemas import STEP_METRICS
@@ -26,8 +27,10 @@ def step_metrics(spark: SparkSession, steps: Sequence[dict], job_id: str, job_na
     for s in steps:
         start, end = s["start"], s["end"]
         rows.append((*(int(s.get(c, 0)) for c in COUNTERS), job_id, job_name, target,
-                     _wall(start), _wall(end), (end - start).total_seconds()))
-    return spark.createDataFrame(rows, STEP_METRICS)
+                     _wall(start), _wall(end), (end - start).total_seconds(), start, end))
+    schema = T.StructType([*STEP_METRICS.fields, T.StructField("_start", T.TimestampType()),
+                           T.StructField("_end", T.TimestampType())])
+    return spark.createDataFrame(rows, schema)
 
 
 def _wall(t: _dt.datetime) -> str:
@@ -40,13 +43,18 @@ def run_summary(steps: DataFrame) -> DataFrame:
 
     Start and end texts are US/Eastern wall times; they are compared as
     instants (a repeated wall time when clocks go back means the earlier
-    instant) and rendered back as wall-clock text.
+    instant) and rendered back as wall-clock text. Step metrics made by
+    ``step_metrics`` also carry the exact instants, which are used instead,
+    so even steps on either side of a repeated hour keep their order.
     """
+    exact = "_start" in steps.columns
+    start = F.col("_start") if exact else from_local_text(F.col("INCR_START_DATE"))
+    end = F.col("_end") if exact else from_local_text(F.col("INCR_END_DATE"))
     agg = steps.groupBy("JOB_ID", "JOB_NAME", "TRGT_TABLE").agg(
         *[F.sum(c).cast("long").alias(c) for c in COUNTERS],
         F.sum("duration").alias("duration"),
-        F.min(from_local_text(F.col("INCR_START_DATE"))).alias("_start"),
-        F.max(from_local_text(F.col("INCR_END_DATE"))).alias("_end"),
+        F.min(start).alias("_start"),
+        F.max(end).alias("_end"),
     )
     return agg.select("JOB_ID", "JOB_NAME", "TRGT_TABLE", *COUNTERS, "duration",
                       local_text(F.col("_start")).alias("INCR_START_DATE"),

@@ -105,10 +105,11 @@ def task_prefix_rows(control: DataFrame | None, prefix: str) -> Column:
 
 
 def tenant_windows(control: DataFrame, prefix: str) -> DataFrame:
-    """Per tenant with a control row of the task family: [max start, max end]."""
+    """Per tenant with a control row of the task family: [max start, max end] and its task."""
     rows = control.where(task_prefix_rows(control, prefix))
     return rows.groupBy(*TENANT).agg(F.max("INCR_START_DATE").alias("window_start"),
-                                     F.max("INCR_END_DATE").alias("window_end"))
+                                     F.max("INCR_END_DATE").alias("window_end"),
+                                     F.min("JOB_NAME").alias("JOB_NAME"))
 
 
 def stale_windows(control: DataFrame, now: Column, days: float) -> DataFrame:

@@ -114,11 +114,14 @@ def apply_history(dim: DataFrame, batch: DataFrame, now: _dt.datetime | Column,
                   delete_flag: bool = False, key_column: str = "EMP_DEPT_ID") -> HistoryChange:
     """Apply one batch of enriched changes (one row per key) to the dimension.
 
-    The decisions are checkpointed: they fix which keys close and open, and
-    they feed both the key numbering and the load counts without recomputing
-    the join.
+    The batch is checkpointed first, so its scan and reduction run once
+    although the decisions read it twice. The decisions are checkpointed as
+    well: they fix which keys close and open, and they feed the key
+    numbering, the closing join and the load counts without recomputing the
+    join with the dimension.
     """
     now_col = now if isinstance(now, Column) else F.lit(now).cast("timestamp")
+    batch = cut_lineage(batch)
     decisions = cut_lineage(decide(dim, batch, keys, compare, delete_flag))
     counts_row = decisions.agg(
         F.count(F.lit(1)).alias("batch_keys"),

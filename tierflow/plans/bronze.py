@@ -98,19 +98,21 @@ def load_bronze(spark: SparkSession, ws: Workspace, spec: BronzeSpec, live: Data
     control = spark.table(ws.table("load_control"))
     windows = tenant_windows(control, spec.task_prefix)
     window_rows = windows.collect()          # one row per tenant of the family
+    if not window_rows:
+        raise ValueError(f"no control row for tasks {spec.task_prefix}*: nothing to load")
     tenants = [(w["APP_ID"], w["ENTITY_ID"]) for w in window_rows]
+    task_of = {(w["APP_ID"], w["ENTITY_ID"]): w["JOB_NAME"] for w in window_rows}
     start = _dt.datetime.now(_dt.timezone.utc)
     try:
         staged = change_extract(live, deletes if run.delete_feed else None, windows,
                                 spec.columns, now, window_rows)
         log.info(f"Executing load of {spec.source} into {table} for {len(tenants)} tenants")
-        counts = {(r["APP_ID"], r["ENTITY_ID"]): r["n"] for r in
-                  _staged_counts(spark, staged, table, tenants)}
+        counts = write_batch(spark, staged, table, tenants)
         end = _dt.datetime.now(_dt.timezone.utc)
         total = sum(counts.values())
         log.info(f"Number of rows inserted: {total}")
         stats = [(run.job_id, run.job_run_id, run.task_run_id, run.job_name,
-                  f"{spec.task_prefix}a{a}_e{e}", table, start, end, counts.get((a, e), 0), 0, 0, 0,
+                  task_of[(a, e)], table, start, end, counts.get((a, e), 0), 0, 0, 0,
                   "SUCCEEDED", a, e) for a, e in tenants]
         append(spark, ws.table("load_stats"), spark.createDataFrame(stats, LOAD_STATS))
         log.info("Setting job status as SUCCEEDED")
@@ -122,9 +124,10 @@ def load_bronze(spark: SparkSession, ws: Workspace, spec: BronzeSpec, live: Data
         control = spark.table(ws.table("load_control"))
         write_control(spark, ws, set_status(control, "FAILED", now, family))
         code = e.getSqlState() if isinstance(e, PySparkException) else None
+        message = e.getMessage() if isinstance(e, PySparkException) else str(e)
         errors = [(run.job_id, run.job_run_id, run.task_run_id, run.job_name,
-                   f"{spec.task_prefix}a{a}_e{e_}", spec.source, _dt.datetime.now(_dt.timezone.utc),
-                   code, str(e), "Errors", "Exception", a, e_) for a, e_ in tenants]
+                   task_of[(a, e_)], spec.source, _dt.datetime.now(_dt.timezone.utc),
+                   code, message, "Errors", "Exception", a, e_) for a, e_ in tenants]
         append(spark, ws.table("load_errors"), spark.createDataFrame(errors, LOAD_ERRORS))
         raise
     finally:
@@ -134,8 +137,8 @@ def load_bronze(spark: SparkSession, ws: Workspace, spec: BronzeSpec, live: Data
     return spark.table(table).join(loaded, TENANT, "left_semi").select(*spec.schema.fieldNames())
 
 
-def _staged_counts(spark: SparkSession, staged: DataFrame, table: str, tenants: list) -> list:
-    """Write the staged rows and return the rows written per tenant.
+def write_batch(spark: SparkSession, staged: DataFrame, table: str, tenants: list) -> dict:
+    """Replace the tenants' partitions with the staged rows; return rows written per tenant.
 
     The batch is checkpointed first: the per-tenant counts (one row per
     tenant) and the write then read the same frozen rows, and a retried
@@ -145,7 +148,7 @@ def _staged_counts(spark: SparkSession, staged: DataFrame, table: str, tenants:
     counts = frozen.groupBy(*TENANT).agg(F.count(F.lit(1)).alias("n")).collect()
     staged_n = {(r["APP_ID"], r["ENTITY_ID"]): r["n"] for r in counts}
     overwrite_tenants(spark, table, frozen, tenants, staged_n)
-    return counts
+    return staged_n
 
 
 def _prepare(spark: SparkSession, data_dir: str) -> Workspace:

@@ -23,7 +23,7 @@ from tierflow.operators.enrich import department_top_salary, enrich, latest_depa
 from tierflow.operators.history import apply_history
 from tierflow.schemas import COMPARED_COLUMNS, EMP_DIMENSION, EMPLOYEE_COLUMNS
 from tierflow.session import Workspace, use_utc, workspace
-from tierflow.sinks.tables import append, create_table, replace_contents, truncate
+from tierflow.sinks.tables import create_table, replace_contents, truncate
 from tierflow.sources.tables import read_table
 
 DIMENSION = "emp_dept"
@@ -82,10 +82,7 @@ def load_silver(spark: SparkSession, ws: Workspace, dim: DataFrame, batch: DataF
     table = ws.table(DIMENSION)
     t0 = _dt.datetime.now(_dt.timezone.utc)
     if quarantine is not None:
-        qtable = ws.table(QUARANTINE)
-        if not spark.catalog.tableExists(qtable):
-            quarantine.limit(0).write.saveAsTable(qtable)
-        append(spark, qtable, quarantine)
+        quarantine.write.mode("append").saveAsTable(ws.table(QUARANTINE))
     change = apply_history(dim, batch, run.now, run.actor, compare=run.compare,
                            delete_flag=run.delete_flag)
     t1 = _dt.datetime.now(_dt.timezone.utc)
@@ -102,7 +99,8 @@ def load_silver(spark: SparkSession, ws: Workspace, dim: DataFrame, batch: DataF
              start=half, end=t2),
     ]
     metrics = step_metrics(spark, steps, run.job_id, run.actor, table)
-    return SilverResult(dimension=table, steps=metrics, summary=run_summary(metrics), counts=c)
+    return SilverResult(dimension=table, steps=metrics.drop("_start", "_end"), summary=run_summary(metrics),
+                        counts=c)
 
 
 def empty_dimension(spark: SparkSession) -> DataFrame:

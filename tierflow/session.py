@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 WAREHOUSE_CONF = "tierflow.warehouse.dir"
@@ -45,9 +46,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     Used where a plan must not be recomputed differently (sampled range
     boundaries, positions within partitions) or would otherwise grow with
     every iteration. Reliable checkpoints survive the loss of executors.
+    Writing a checkpoint runs the plan a second time unless it is cached, so
+    the rows are persisted (spilling to disk) for the duration of the write.
     """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
 
 
 def warehouse_root(spark: SparkSession) -> str:

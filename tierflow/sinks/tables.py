@@ -106,8 +106,18 @@ def overwrite_tenants(spark: SparkSession, table: str, df: DataFrame,
     survive an empty load. Partitions of other tenants are untouched.
     """
     cols = spark.table(table).columns
-    (df.select(*cols).write.option("partitionOverwriteMode", "dynamic")
-     .insertInto(table, overwrite=True))
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key, None)
+    # insertInto takes the overwrite mode from the session, not from writer options.
+    spark.conf.set(key, "dynamic")
+    try:
+        if staged and any(staged.get(t, 0) > 0 for t in tenants):
+            df.select(*cols).write.insertInto(table, overwrite=True)
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
     empty = [t for t in tenants if staged.get(t, 0) == 0]
     if empty:
         specs = ", ".join(f"PARTITION (APP_ID={a}, ENTITY_ID={e})" for a, e in empty)
