@@ -6,7 +6,8 @@ import pytest
 
 from helpers import assert_same_rows, duck
 from tierflow.plans import (audit_reports, audit_sql, bronze, control_jobs, control_sql, feed_reports,
-                            feed_sql, history_reports, history_sql, log_reports, log_sql, silver_sql)
+                            feed_sql, history_reports, history_sql, log_reports, log_sql, rebuild,
+                            silver, silver_sql)
 
 CASES = [
     (bronze.bronze_employee_load, control_sql.BRONZE_EMPLOYEE_LOAD_SQL),
@@ -44,6 +45,10 @@ CASES = [
     (feed_reports.tenant_change_volume_monthly, feed_sql.TENANT_CHANGE_VOLUME_MONTHLY_SQL),
     (feed_reports.latest_change_per_key_report, silver_sql.LATEST_CHANGE_PER_KEY_SQL),
     (feed_reports.enrich_batch, silver_sql.ENRICH_BATCH_SQL),
+    (rebuild.history_rebuild_by_day, silver_sql.HISTORY_REBUILD_BY_DAY_SQL),
+    (bronze.control_after_bronze_load, control_sql.CONTROL_AFTER_BRONZE_LOAD_SQL),
+    (bronze.bronze_load_statistics, control_sql.BRONZE_LOAD_STATISTICS_SQL),
+    (silver.silver_load_step_counts, silver_sql.SILVER_LOAD_STEP_COUNTS_SQL),
     (audit_reports.run_summary_report, audit_sql.RUN_SUMMARY_SQL),
     (audit_reports.latest_write_report, audit_sql.LATEST_WRITE_SQL),
     (audit_reports.load_stats_validation, audit_sql.LOAD_STATS_VALIDATION_SQL),

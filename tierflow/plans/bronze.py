@@ -177,3 +177,22 @@ def bronze_department_load(spark: SparkSession, data_dir: str, now: str = DEFAUL
     return load_bronze(spark, ws, DEPARTMENTS, read_table(spark, data_dir, "department_feed"),
                        read_table(spark, data_dir, "department_deletes"),
                        BronzeRun(utc(now), delete_feed=delete_feed))
+
+
+def control_after_bronze_load(spark: SparkSession, data_dir: str, now: str = DEFAULT_NOW) -> DataFrame:
+    """The control table after an employee bronze load: advanced windows, statuses set."""
+    from tierflow.functions.timecols import utc
+    ws = _prepare(spark, data_dir)
+    load_bronze(spark, ws, EMPLOYEES, read_table(spark, data_dir, "employee_feed"),
+                read_table(spark, data_dir, "employee_deletes"), BronzeRun(utc(now)))
+    return spark.table(ws.table("load_control"))
+
+
+def bronze_load_statistics(spark: SparkSession, data_dir: str, now: str = DEFAULT_NOW) -> DataFrame:
+    """Statistics rows an employee bronze load appends: one per tenant, rows written as inserts."""
+    from tierflow.functions.timecols import utc
+    ws = _prepare(spark, data_dir)
+    load_bronze(spark, ws, EMPLOYEES, read_table(spark, data_dir, "employee_feed"),
+                read_table(spark, data_dir, "employee_deletes"), BronzeRun(utc(now)))
+    return spark.table(ws.table("load_stats")).select(
+        "TASK_NAME", "APP_ID", "ENTITY_ID", "INS_RECORD", "UPD_RECORD", "DEL_RECORD", "REJ_RECORD", "STATUS")

@@ -92,3 +92,24 @@ SELECT c.JOB_NAME, c.APP_ID, c.ENTITY_ID, c.LAST_JOB_STATUS, c.INCR_START_DATE,
   e.d AS last_error_desc
 FROM load_control c LEFT JOIN e ON e.TASK_NAME = c.JOB_NAME AND e.APP_ID = c.APP_ID AND e.ENTITY_ID = c.ENTITY_ID
 WHERE c.LAST_JOB_STATUS <> 'SUCCEEDED'"""
+
+CONTROL_AFTER_BRONZE_LOAD_SQL = f"""
+SELECT JOB_NAME,
+  CASE WHEN starts_with(JOB_NAME, 'stage_employee_') THEN 'SUCCEEDED' ELSE LAST_JOB_STATUS END AS LAST_JOB_STATUS,
+  CASE WHEN starts_with(JOB_NAME, 'stage_employee_') AND LAST_JOB_STATUS = 'SUCCEEDED' THEN INCR_END_DATE
+       ELSE INCR_START_DATE END AS INCR_START_DATE,
+  CASE WHEN starts_with(JOB_NAME, 'stage_employee_') AND LAST_JOB_STATUS = 'SUCCEEDED' THEN {NOW}
+       ELSE INCR_END_DATE END AS INCR_END_DATE,
+  CREATED_DATE_TIME, CREATED_BY,
+  CASE WHEN starts_with(JOB_NAME, 'stage_employee_') THEN DATE '2025-06-01' ELSE UPDATED_DATE_TIME END
+    AS UPDATED_DATE_TIME,
+  UPDATED_BY, APP_ID, ENTITY_ID
+FROM load_control"""
+
+BRONZE_LOAD_STATISTICS_SQL = f"""
+WITH staged AS ({BRONZE_EMPLOYEE_LOAD_SQL}),
+tenants AS (SELECT APP_ID, ENTITY_ID, min(JOB_NAME) AS TASK_NAME FROM load_control
+            WHERE starts_with(JOB_NAME, 'stage_employee_') GROUP BY ALL)
+SELECT t.TASK_NAME, t.APP_ID, t.ENTITY_ID, CAST(count(s.APP_ID) AS INTEGER) AS INS_RECORD, 0 AS UPD_RECORD,
+  0 AS DEL_RECORD, 0 AS REJ_RECORD, 'SUCCEEDED' AS STATUS
+FROM tenants t LEFT JOIN staged s ON s.APP_ID = t.APP_ID AND s.ENTITY_ID = t.ENTITY_ID GROUP BY ALL"""

@@ -177,3 +177,18 @@ def _all_dated(live: DataFrame, deletes: DataFrame) -> DataFrame:
     from tierflow.operators.changes import flag_changes
     dated = F.col("LAST_UPDATED_DT").isNotNull()
     return flag_changes(live.where(dated), deletes.where(dated), EMPLOYEE_COLUMNS)
+
+
+def silver_load_step_counts(spark: SparkSession, data_dir: str, start: str = "2024-01-01 00:00:00",
+                            end: str = "2024-07-01 00:00:00", now: str = DEFAULT_NOW) -> DataFrame:
+    """Counters of the three steps of one history load over the stored dimension."""
+    use_utc(spark)
+    ws = workspace(spark)
+    run = SilverRun(utc(start), utc(end), utc(now))
+    result = run_window_load(spark, data_dir, ws, read_table(spark, data_dir, "emp_history"), run)
+    steps = ["expire", "reversion", "first_version"]
+    rows = [(steps[i], *[r[c] for c in ("num_affected_rows", "num_updated_rows", "num_deleted_rows",
+                                        "num_inserted_rows", "rejected_rows")])
+            for i, r in enumerate(result.steps.collect())]
+    return spark.createDataFrame(rows, "step string, num_affected_rows bigint, num_updated_rows bigint, "
+                                       "num_deleted_rows bigint, num_inserted_rows bigint, rejected_rows bigint")

@@ -125,3 +125,59 @@ LATEST_CHANGE_PER_KEY_SQL = latest_sql(window_rows_sql("2024-01-01 00:00:00", "2
                                        with_count=True)
 
 ENRICH_BATCH_SQL = enriched_sql(latest_sql(window_rows_sql("2024-01-01 00:00:00", "2024-07-01 00:00:00")))
+
+
+def daily_rebuild_sql(first_day: str, last_day: str, actor: str) -> str:
+    """Versions after daily loads of [d, d+1] for every day d in [first_day, last_day]."""
+    ties = ", ".join(f"{c} ASC NULLS FIRST" for c in TIE_COLUMNS)
+    utc_t = "(LAST_UPDATED_DT AT TIME ZONE 'UTC')"
+    start = "(CAST(d + 1 AS TIMESTAMP) AT TIME ZONE 'UTC')"
+    key = "APP_ID, ENTITY_ID, EMPLOYEE_ID"
+    return f"""WITH r AS ({window_rows_sql(None, None)}),
+placed AS (SELECT *, CAST({utc_t} AS DATE) AS d FROM r WHERE EMPLOYEE_ID IS NOT NULL
+           UNION ALL
+           SELECT *, CAST({utc_t} AS DATE) - 1 AS d FROM r
+           WHERE EMPLOYEE_ID IS NOT NULL AND {utc_t} = date_trunc('day', {utc_t})),
+w AS (SELECT * FROM placed WHERE d BETWEEN DATE '{first_day}' AND DATE '{last_day}'),
+l AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY {key}, d
+        ORDER BY LAST_UPDATED_DT DESC, IS_DELETED DESC, SALARY DESC NULLS LAST, {ties}) AS rn FROM w) WHERE rn = 1),
+top AS (SELECT APP_ID, ENTITY_ID, DEPARTMENT_ID, max(SALARY) AS MAX_SALARY FROM employee_feed
+        WHERE DEPARTMENT_ID IS NOT NULL GROUP BY ALL),
+names AS (SELECT APP_ID, ENTITY_ID, DEPARTMENT_ID, DEPARTMENT_NAME FROM (
+            SELECT *, row_number() OVER (PARTITION BY APP_ID, ENTITY_ID, DEPARTMENT_ID
+                ORDER BY LAST_UPDATED_DT DESC NULLS LAST, DEPARTMENT_NAME DESC NULLS LAST) AS rn
+            FROM department_feed) WHERE rn = 1),
+v AS (SELECT l.*, t.MAX_SALARY, n.DEPARTMENT_NAME, {start} AS s,
+        lead({start}) OVER (PARTITION BY l.APP_ID, l.ENTITY_ID, l.EMPLOYEE_ID ORDER BY d) AS e
+      FROM l LEFT JOIN top t ON l.APP_ID = t.APP_ID AND l.ENTITY_ID = t.ENTITY_ID AND l.DEPARTMENT_ID = t.DEPARTMENT_ID
+      LEFT JOIN names n ON l.APP_ID = n.APP_ID AND l.ENTITY_ID = n.ENTITY_ID AND l.DEPARTMENT_ID = n.DEPARTMENT_ID)
+SELECT CAST(row_number() OVER (ORDER BY d, {key}) AS BIGINT) AS EMP_DEPT_ID, EMPLOYEE_ID, FIRST_NAME, LAST_NAME,
+  EMAIL, PHONE_NUMBER, HIRE_DATE, JOB_ID, SALARY, MAX_SALARY, COMMISSION_PCT, MANAGER_ID, DEPARTMENT_ID,
+  DEPARTMENT_NAME, CASE WHEN e IS NULL THEN 'Y' ELSE 'N' END AS ACTIVE_IND, s AS EFFECT_START_DT,
+  e AS EFFECT_END_DT, s AS LAST_CREATED_DT, '{actor}' AS CREATED_BY, e AS LAST_UPDATED_DT,
+  CASE WHEN e IS NOT NULL THEN '{actor}' END AS UPDATED_BY, APP_ID, ENTITY_ID
+FROM v"""
+
+
+HISTORY_REBUILD_BY_DAY_SQL = daily_rebuild_sql("2023-01-01", "2024-12-31", "history_rebuild_by_day")
+
+
+def step_counts_sql(dim: str, start: str, end: str) -> str:
+    """Counters of the expire, re-version and first-version steps of one load."""
+    enr = enriched_sql(latest_sql(window_rows_sql(start, end)))
+    return f"""WITH d AS ({dim}), e AS ({enr}),
+k AS (SELECT e.APP_ID, e.ENTITY_ID, e.EMPLOYEE_ID,
+        (SELECT count(*) FROM d WHERE d.APP_ID = e.APP_ID AND d.ENTITY_ID = e.ENTITY_ID
+           AND d.EMPLOYEE_ID = e.EMPLOYEE_ID) AS nver,
+        (SELECT count(*) FROM d WHERE d.APP_ID = e.APP_ID AND d.ENTITY_ID = e.ENTITY_ID
+           AND d.EMPLOYEE_ID = e.EMPLOYEE_ID AND d.ACTIVE_IND = 'Y') AS nact FROM e)
+SELECT 'expire' AS step, CAST(sum(nact) AS BIGINT) AS num_affected_rows, CAST(sum(nact) AS BIGINT) AS num_updated_rows,
+  CAST(0 AS BIGINT) AS num_deleted_rows, CAST(0 AS BIGINT) AS num_inserted_rows, CAST(0 AS BIGINT) AS rejected_rows FROM k
+UNION ALL
+SELECT 'reversion', count(*) FILTER (WHERE nver > 0), 0, 0, count(*) FILTER (WHERE nver > 0), 0 FROM k
+UNION ALL
+SELECT 'first_version', count(*) FILTER (WHERE nver = 0), 0, 0, count(*) FILTER (WHERE nver = 0), 0 FROM k"""
+
+
+SILVER_LOAD_STEP_COUNTS_SQL = step_counts_sql("SELECT * FROM emp_history", "2024-01-01 00:00:00",
+                                              "2024-07-01 00:00:00")
