@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierflow.operators.control import advance, set_status, task_prefix_rows, tenant_windows
-from tierflow.operators.extract import change_extract
+from tierflow.operators.extract import BROADCAST_WINDOW_ROWS, change_extract
 from tierflow.schemas import (BRONZE_DEPARTMENT, BRONZE_EMPLOYEE, DEPARTMENT_COLUMNS,
                               EMPLOYEE_COLUMNS, LOAD_CONTROL, LOAD_ERRORS, LOAD_STATS, TENANT,
                               VARCHAR_100)
@@ -96,25 +96,31 @@ def load_bronze(spark: SparkSession, ws: Workspace, spec: BronzeSpec, live: Data
     control = spark.table(ws.table("load_control"))
     write_control(spark, ws, advance(control, now, family, mark_running=True))
     control = spark.table(ws.table("load_control"))
-    windows = tenant_windows(control, spec.task_prefix)
-    window_rows = windows.collect()          # one row per tenant of the family
-    if not window_rows:
+    # One row per tenant of the family (its window and task): small, and frozen for the run.
+    windows = cut_lineage(tenant_windows(control, spec.task_prefix))
+    n_tenants = windows.count()
+    if n_tenants == 0:
         raise ValueError(f"no control row for tasks {spec.task_prefix}*: nothing to load")
-    tenants = [(w["APP_ID"], w["ENTITY_ID"]) for w in window_rows]
-    task_of = {(w["APP_ID"], w["ENTITY_ID"]): w["JOB_NAME"] for w in window_rows}
+    window_rows = windows.collect() if n_tenants <= BROADCAST_WINDOW_ROWS else None
     start = _dt.datetime.now(_dt.timezone.utc)
+    ids = [F.lit(run.job_id).alias("JOB_ID"), F.lit(run.job_run_id).alias("JOB_RUN_ID"),
+           F.lit(run.task_run_id).alias("TASK_RUN_ID"), F.lit(run.job_name).alias("JOB_NAME")]
     try:
         staged = change_extract(live, deletes if run.delete_feed else None, windows,
                                 spec.columns, now, window_rows)
-        log.info(f"Executing load of {spec.source} into {table} for {len(tenants)} tenants")
-        counts = write_batch(spark, staged, table, tenants)
+        log.info(f"Executing load of {spec.source} into {table} for {n_tenants} tenants")
+        counts = write_batch(spark, staged, table, windows)
         end = _dt.datetime.now(_dt.timezone.utc)
-        total = sum(counts.values())
+        total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
         log.info(f"Number of rows inserted: {total}")
-        stats = [(run.job_id, run.job_run_id, run.task_run_id, run.job_name,
-                  task_of[(a, e)], table, start, end, counts.get((a, e), 0), 0, 0, 0,
-                  "SUCCEEDED", a, e) for a, e in tenants]
-        append(spark, ws.table("load_stats"), spark.createDataFrame(stats, LOAD_STATS))
+        stats = windows.join(counts, TENANT, "left").select(
+            *ids, F.col("JOB_NAME").alias("TASK_NAME"), F.lit(table).alias("TRGT_TABLE"),
+            F.lit(start).cast("timestamp").alias("START_DATE_TIME"),
+            F.lit(end).cast("timestamp").alias("END_DATE_TIME"),
+            F.coalesce(F.col("n"), F.lit(0)).cast("int").alias("INS_RECORD"),
+            *[F.lit(0).alias(c) for c in ("UPD_RECORD", "DEL_RECORD", "REJ_RECORD")],
+            F.lit("SUCCEEDED").alias("STATUS"), *TENANT)
+        append(spark, ws.table("load_stats"), conform(stats, LOAD_STATS, VARCHAR_100["load_stats"]))
         log.info("Setting job status as SUCCEEDED")
         control = spark.table(ws.table("load_control"))
         write_control(spark, ws, set_status(control, "SUCCEEDED", now, family))
@@ -125,30 +131,35 @@ def load_bronze(spark: SparkSession, ws: Workspace, spec: BronzeSpec, live: Data
         write_control(spark, ws, set_status(control, "FAILED", now, family))
         code = e.getSqlState() if isinstance(e, PySparkException) else None
         message = e.getMessage() if isinstance(e, PySparkException) else str(e)
-        errors = [(run.job_id, run.job_run_id, run.task_run_id, run.job_name,
-                   task_of[(a, e_)], spec.source, _dt.datetime.now(_dt.timezone.utc),
-                   code, message, "Errors", "Exception", a, e_) for a, e_ in tenants]
-        append(spark, ws.table("load_errors"), spark.createDataFrame(errors, LOAD_ERRORS))
+        errors = windows.select(
+            *ids, F.col("JOB_NAME").alias("TASK_NAME"), F.lit(spec.source).alias("SRC_TABLE_NAME"),
+            F.lit(_dt.datetime.now(_dt.timezone.utc)).cast("timestamp").alias("UPDATED_TIME"),
+            F.lit(code).cast("string").alias("ERROR_CODE"), F.lit(message).alias("ERROR_DESC"),
+            F.lit("Errors").alias("ERROR_SEVERITY"), F.lit("Exception").alias("ERROR_TYPE"), *TENANT)
+        append(spark, ws.table("load_errors"), conform(errors, LOAD_ERRORS, VARCHAR_100["load_errors"]))
         raise
     finally:
         write_log(spark, log, ws.path("logs"))
-    # The loaded tenants: one row per control tenant of the family, a bounded broadcast.
-    loaded = F.broadcast(windows.select(*TENANT))
+    # The loaded tenants: one row per control tenant of the family, broadcast when within bound.
+    loaded = windows.select(*TENANT)
+    loaded = F.broadcast(loaded) if window_rows is not None else loaded
     return spark.table(table).join(loaded, TENANT, "left_semi").select(*spec.schema.fieldNames())
 
 
-def write_batch(spark: SparkSession, staged: DataFrame, table: str, tenants: list) -> dict:
-    """Replace the tenants' partitions with the staged rows; return rows written per tenant.
+def write_batch(spark: SparkSession, staged: DataFrame, table: str, windows: DataFrame) -> DataFrame:
+    """Replace the loaded tenants' partitions with the staged rows.
 
-    The batch is checkpointed first: the per-tenant counts (one row per
-    tenant) and the write then read the same frozen rows, and a retried
-    write task cannot see a different extract.
+    Returns the rows written per tenant (one row per non-empty tenant). The
+    batch is checkpointed first: the counts and the write then read the same
+    frozen rows, and a retried write task cannot see a different extract.
+    Tenants of ``windows`` without rows have their partition emptied.
     """
     frozen = cut_lineage(staged)
-    counts = frozen.groupBy(*TENANT).agg(F.count(F.lit(1)).alias("n")).collect()
-    staged_n = {(r["APP_ID"], r["ENTITY_ID"]): r["n"] for r in counts}
-    overwrite_tenants(spark, table, frozen, tenants, staged_n)
-    return staged_n
+    counts = cut_lineage(frozen.groupBy(*TENANT).agg(F.count(F.lit(1)).alias("n")))
+    empty = [(r["APP_ID"], r["ENTITY_ID"]) for r in
+             windows.join(counts, TENANT, "left_anti").select(*TENANT).collect()]
+    overwrite_tenants(spark, table, frozen, has_rows=counts.limit(1).count() > 0, empty=empty)
+    return counts
 
 
 def _prepare(spark: SparkSession, data_dir: str) -> Workspace:

@@ -97,13 +97,14 @@ def append(spark: SparkSession, table: str, df: DataFrame) -> None:
     guarded(spark, table, df.select(*cols)).write.insertInto(table)
 
 
-def overwrite_tenants(spark: SparkSession, table: str, df: DataFrame,
-                      tenants: Sequence[tuple[int, int]], staged: dict[tuple[int, int], int]) -> None:
-    """Replace exactly the partitions of ``tenants`` with the rows of ``df``.
+def overwrite_tenants(spark: SparkSession, table: str, df: DataFrame, has_rows: bool,
+                      empty: Sequence[tuple[int, int]]) -> None:
+    """Replace exactly the loaded tenants' partitions with the rows of ``df``.
 
     Tenants with rows are replaced by one dynamic-overwrite write; tenants
-    whose batch is empty have their partition dropped, so stale rows never
-    survive an empty load. Partitions of other tenants are untouched.
+    whose batch is empty (``empty``) have their partition dropped, so stale
+    rows never survive an empty load. Partitions of other tenants are
+    untouched.
     """
     cols = spark.table(table).columns
     key = "spark.sql.sources.partitionOverwriteMode"
@@ -111,14 +112,13 @@ def overwrite_tenants(spark: SparkSession, table: str, df: DataFrame,
     # insertInto takes the overwrite mode from the session, not from writer options.
     spark.conf.set(key, "dynamic")
     try:
-        if staged and any(staged.get(t, 0) > 0 for t in tenants):
+        if has_rows:
             df.select(*cols).write.insertInto(table, overwrite=True)
     finally:
         if previous is None:
             spark.conf.unset(key)
         else:
             spark.conf.set(key, previous)
-    empty = [t for t in tenants if staged.get(t, 0) == 0]
     if empty:
         specs = ", ".join(f"PARTITION (APP_ID={a}, ENTITY_ID={e})" for a, e in empty)
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")
