@@ -67,13 +67,17 @@ def close_version(now: Column, actor: str, when: Column) -> dict[str, Column]:
 class HistoryChange:
     """Outcome of one history load, before it is written.
 
-    ``dimension`` is the full new dimension; ``decisions`` has one row per
-    batch key with its flags; ``counts`` is a one-row summary of the load.
+    ``dimension`` is the full new dimension, the union of ``kept`` (every
+    earlier version, some of them closed) and ``opened`` (the new versions);
+    ``decisions`` has one row per batch key with its flags; ``counts`` is a
+    summary of the load.
     """
 
     dimension: DataFrame
     decisions: DataFrame
     counts: dict[str, int]
+    kept: DataFrame | None = None
+    opened: DataFrame | None = None
 
 
 def decide(dim: DataFrame, batch: DataFrame, keys: list[str] = EMPLOYEE_KEY,
@@ -144,4 +148,5 @@ def apply_history(dim: DataFrame, batch: DataFrame, now: _dt.datetime | Column,
     opened = stamp_version(decisions.where(F.col("_add")), now_col, actor).drop(
         *[c for c in decisions.columns if c.startswith("_")])
     numbered = assign_keys(opened, key_column, old_max, keys).select(*DIMENSION_COLUMNS)
-    return HistoryChange(dimension=kept.unionByName(numbered), decisions=decisions, counts=counts)
+    return HistoryChange(dimension=kept.unionByName(numbered), decisions=decisions, counts=counts,
+                         kept=kept, opened=numbered)

@@ -21,9 +21,9 @@ from tierflow.operators.audit import run_summary, step_metrics
 from tierflow.operators.changes import latest_change_per_key, window_changes
 from tierflow.operators.enrich import department_top_salary, enrich, latest_department_names
 from tierflow.operators.history import apply_history
-from tierflow.schemas import COMPARED_COLUMNS, EMP_DIMENSION, EMPLOYEE_COLUMNS
+from tierflow.schemas import COMPARED_COLUMNS, EMP_DIMENSION, EMPLOYEE_COLUMNS, EMPLOYEE_KEY
 from tierflow.session import Workspace, use_utc, workspace
-from tierflow.sinks.tables import create_table, replace_contents, truncate
+from tierflow.sinks.tables import create_table, replace_bucketed, truncate
 from tierflow.sources.tables import read_table
 
 DIMENSION = "emp_dept"
@@ -43,6 +43,7 @@ class SilverRun:
     compare: list[str] | None = None
     delete_flag: bool = False
     closed: str = "both"
+    buckets: int | None = None      # hash buckets of a new dimension table
     extra: dict = field(default_factory=dict)
 
 
@@ -86,7 +87,8 @@ def load_silver(spark: SparkSession, ws: Workspace, dim: DataFrame, batch: DataF
     change = apply_history(dim, batch, run.now, run.actor, compare=run.compare,
                            delete_flag=run.delete_flag)
     t1 = _dt.datetime.now(_dt.timezone.utc)
-    replace_contents(spark, ws, table, DIMENSION, change.dimension)
+    replace_bucketed(spark, ws, table, DIMENSION, [change.kept, change.opened], EMPLOYEE_KEY,
+                     run.buckets)
     t2 = _dt.datetime.now(_dt.timezone.utc)
     c = change.counts
     half = t1 + (t2 - t1) / 2
@@ -160,7 +162,7 @@ def silver_truncate_reload(spark: SparkSession, data_dir: str, now: str = DEFAUL
     use_utc(spark)
     ws = workspace(spark)
     table = ws.table(DIMENSION)
-    create_table(spark, table, EMP_DIMENSION)
+    create_table(spark, table, EMP_DIMENSION, bucket_by=EMPLOYEE_KEY)
     truncate(spark, table)
     live = read_table(spark, data_dir, "employee_feed")
     deletes = read_table(spark, data_dir, "employee_deletes")

@@ -10,6 +10,7 @@ replaced per tenant partition; audit tables are appended to.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,11 +35,18 @@ def ddl(schema: T.StructType, varchar: Iterable[str] = ()) -> str:
 
 def create_table(spark: SparkSession, table: str, schema: T.StructType,
                  partition_by: Sequence[str] = (), varchar: Iterable[str] = (),
-                 replace: bool = False) -> None:
-    """Create a Parquet table, dropping an earlier one (schema and rows) if ``replace``."""
+                 replace: bool = False, bucket_by: Sequence[str] = (), buckets: int | None = None) -> None:
+    """Create a Parquet table, dropping an earlier one (schema and rows) if ``replace``.
+
+    ``bucket_by`` stores rows in hash buckets of those columns, so joins on
+    them read the table without a shuffle.
+    """
     if replace:
         spark.sql(f"DROP TABLE IF EXISTS {table}")
     part = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+    if bucket_by:
+        n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        part += f" CLUSTERED BY ({', '.join(bucket_by)}) INTO {n} BUCKETS"
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({ddl(schema, varchar)}) USING parquet{part}")
 
 
@@ -123,3 +131,48 @@ def overwrite_tenants(spark: SparkSession, table: str, df: DataFrame, has_rows:
         specs = ", ".join(f"PARTITION (APP_ID={a}, ENTITY_ID={e})" for a, e in empty)
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")
     spark.catalog.refreshTable(table)
+
+
+def bucket_count(spark: SparkSession, table: str) -> int | None:
+    """Number of buckets of a bucketed table, or None."""
+    if not spark.catalog.tableExists(table):
+        return None
+    for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect():
+        if r["col_name"] == "Num Buckets":
+            return int(r["data_type"])
+    return None
+
+
+def replace_bucketed(spark: SparkSession, ws: Workspace, table: str, name: str,
+                     parts: Sequence[DataFrame], keys: Sequence[str], buckets: int | None = None,
+                     path: str | None = None) -> str:
+    """Replace all rows of ``table`` with ``parts``, stored in hash buckets of ``keys``.
+
+    Every part is hash-partitioned by ``keys`` into the bucket count and
+    written as one file per bucket into one new folder; the table is then
+    repointed to it, so the parts become visible together in one commit.
+    A part that already comes out of a scan bucketed the same way needs no
+    shuffle (Spark drops the redundant repartition), so joins with the stored
+    table and its rewrite leave the large side in place.
+    """
+    n = bucket_count(spark, table) or buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = path or new_version_path(ws, name)
+    staging = ws.table(f"_staging_{uuid.uuid4().hex[:12]}")
+    try:
+        for i, part in enumerate(parts):
+            data = guarded(spark, table, part).repartition(n, *keys)
+            if i == 0:
+                data.write.bucketBy(n, *keys).option("path", path).saveAsTable(staging)
+            else:
+                data.write.insertInto(staging)
+        if spark.catalog.tableExists(table):
+            spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+            spark.catalog.refreshTable(table)
+        else:
+            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spark.table(staging).schema.fields)
+            spark.sql(f"CREATE TABLE {table} ({cols}) USING parquet "
+                      f"CLUSTERED BY ({', '.join(keys)}) INTO {n} BUCKETS LOCATION '{path}'")
+    finally:
+        # The staging entry is external: dropping it removes the name, not the files.
+        spark.sql(f"DROP TABLE IF EXISTS {staging}")
+    return path

@@ -10,6 +10,7 @@ failure gives the same table.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from tierflow.operators.logs import log_records, parse_lines
 from tierflow.plans.silver import DIMENSION
 from tierflow.schemas import EMPLOYEE_COLUMNS, EMPLOYEE_KEY, EMPLOYEE_SOURCE, LOG_LINES, TENANT
 from tierflow.session import Workspace, cut_lineage, use_utc, workspace
-from tierflow.sinks.tables import replace_contents
+from tierflow.sinks.tables import replace_bucketed
 from tierflow.sources.tables import read_table, stream_table
 
 # Hash buckets of the current-state table; an upsert rewrites only the
@@ -179,17 +180,17 @@ def apply_history_batch(spark: SparkSession, ws: Workspace, batch: DataFrame, ba
     enriched = enrich(latest_change_per_key(usable), department_top_salary(live),
                       latest_department_names(departments))
     change = apply_history(spark.table(table), enriched, now, actor)
-    path = ws.path("_data", DIMENSION, "v_" + marker)
-    change.dimension.write.mode("overwrite").parquet(path)
-    spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
-    spark.catalog.refreshTable(table)
+    # Each attempt writes a fresh folder; only the repoint commits it, and it names the batch.
+    replace_bucketed(spark, ws, table, DIMENSION, [change.kept, change.opened], EMPLOYEE_KEY,
+                     path=ws.path("_data", DIMENSION, "v_" + marker + "_" + uuid.uuid4().hex[:8]))
 
 
 def stream_scd2_history(spark: SparkSession, data_dir: str, actor: str = "stream_scd2_history") -> DataFrame:
     """Apply type-2 history per micro-batch of the change streams to the stored dimension."""
     use_utc(spark)
     ws = workspace(spark)
-    replace_contents(spark, ws, ws.table(DIMENSION), DIMENSION, read_table(spark, data_dir, "emp_history"))
+    replace_bucketed(spark, ws, ws.table(DIMENSION), DIMENSION, [read_table(spark, data_dir, "emp_history")],
+                     EMPLOYEE_KEY)
     live = read_table(spark, data_dir, "employee_feed")
     departments = read_table(spark, data_dir, "department_feed")
 
