@@ -73,15 +73,22 @@ def validation_reasons(feed: DataFrame, departments: DataFrame, now) -> DataFram
     return marked.select(*EMPLOYEE_COLUMNS, reasons.alias("reasons"))
 
 
+def validate_feed(feed: DataFrame, departments: DataFrame, now) -> tuple[DataFrame, DataFrame]:
+    """Split feed rows into (accepted rows, unchanged; quarantined rows with reasons)."""
+    checked = validation_reasons(feed, departments, now)
+    return (checked.where(F.size("reasons") == 0).drop("reasons"), checked.where(F.size("reasons") > 0))
+
+
 def feed_validation(spark: SparkSession, data_dir: str, now: str = "2025-01-01 00:00:00") -> DataFrame:
-    """Quarantine feed rows that a history load cannot use or place, with reasons."""
+    """Quarantine feed rows that a history load cannot use or place, with reasons.
+
+    The quarantined rows are written to the quarantine table and returned;
+    accepted rows flow on as a DataFrame (``validate_feed``) without a copy.
+    """
     live, _ = _feeds(spark, data_dir)
     ws = workspace(spark)
-    checked = validation_reasons(live, read_table(spark, data_dir, "department_feed"), ts_lit(now))
-    bad = checked.where(F.size("reasons") > 0)
+    _, bad = validate_feed(live, read_table(spark, data_dir, "department_feed"), ts_lit(now))
     replace_contents(spark, ws, ws.table("employee_quarantine"), "employee_quarantine", bad)
-    replace_contents(spark, ws, ws.table("employee_accepted"), "employee_accepted",
-                     checked.where(F.size("reasons") == 0).drop("reasons"))
     return spark.table(ws.table("employee_quarantine"))
 
 

@@ -15,7 +15,7 @@ from tierflow.operators.versions import (collapse_unchanged, dedupe_active, depa
 from tierflow.plans.silver import DIMENSION
 from tierflow.schemas import DEPARTMENT_KEY, EMPLOYEE_KEY, TENANT
 from tierflow.session import use_utc, workspace
-from tierflow.sinks.tables import replace_contents
+from tierflow.sinks.tables import replace_bucketed, replace_contents
 from tierflow.sources.tables import read_table
 
 
@@ -59,14 +59,15 @@ def history_dedupe_active(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = workspace(spark)
     kept, removed = dedupe_active(_dim(spark, data_dir))
     replace_contents(spark, ws, ws.table("emp_dept_removed_active"), "emp_dept_removed_active", removed)
-    replace_contents(spark, ws, ws.table(DIMENSION), DIMENSION, kept)
+    replace_bucketed(spark, ws, ws.table(DIMENSION), DIMENSION, [kept], EMPLOYEE_KEY)
     return spark.table(ws.table(DIMENSION))
 
 
 def history_collapse_unchanged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge consecutive identical versions; replace the dimension in one commit."""
     ws = workspace(spark)
-    replace_contents(spark, ws, ws.table(DIMENSION), DIMENSION, collapse_unchanged(_dim(spark, data_dir)))
+    replace_bucketed(spark, ws, ws.table(DIMENSION), DIMENSION, [collapse_unchanged(_dim(spark, data_dir))],
+                     EMPLOYEE_KEY)
     return spark.table(ws.table(DIMENSION))
 
 
