@@ -257,14 +257,26 @@ def test_silver_load_quarantines_null_keys_and_reports_steps(spark):
 def test_tenant_not_null_constraint_rejects_later_writes(spark):
     from tierflow.plans.history_reports import tenant_blockers
     from tierflow.schemas import EMP_DIMENSION
-    from tierflow.sinks.tables import NOT_NULL_PROPERTY, replace_contents
+    from tierflow.sinks.tables import not_null_columns, replace_contents, set_not_null
     ws = workspace(spark)
     t = ws.table("emp_dept")
     dim = apply_history(empty_dimension(spark), batch_of(spark, [emp(1)]), T0, "x").dimension
     replace_contents(spark, ws, t, "emp_dept", dim)
     assert tenant_blockers(spark.table(t)).count() == 0
-    spark.sql(f"ALTER TABLE {t} SET TBLPROPERTIES ('{NOT_NULL_PROPERTY}' = 'APP_ID,ENTITY_ID')")
+    set_not_null(spark, t, ["APP_ID", "ENTITY_ID"])
+    assert not_null_columns(spark, t) == ["APP_ID", "ENTITY_ID"]
     bad = spark.table(t).withColumn("APP_ID", F.lit(None).cast("int")).select(*EMP_DIMENSION.fieldNames())
     with pytest.raises(Exception):
         replace_contents(spark, ws, t, "emp_dept", bad)
     assert spark.table(t).where("APP_ID IS NULL").count() == 0
+
+
+def test_not_null_is_refused_while_rows_block_it(spark, sf0001):
+    from tierflow.sinks.tables import not_null_columns, replace_contents, set_not_null
+    from tierflow.sources.tables import read_table
+    ws = workspace(spark)
+    t = ws.table("emp_dept")
+    replace_contents(spark, ws, t, "emp_dept", read_table(spark, sf0001, "emp_history"))
+    with pytest.raises(ValueError):
+        set_not_null(spark, t, ["APP_ID", "ENTITY_ID"])
+    assert not_null_columns(spark, t) == []

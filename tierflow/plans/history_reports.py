@@ -121,7 +121,7 @@ def silver_tenant_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     When no row blocks, the constraint is set as a table property that every
     later write through ``tierflow.sinks.tables`` checks.
     """
-    from tierflow.sinks.tables import NOT_NULL_PROPERTY
+    from tierflow.sinks.tables import set_not_null
     use_utc(spark)
     ws = workspace(spark)
     table = ws.table(DIMENSION)
@@ -132,7 +132,7 @@ def silver_tenant_migration(spark: SparkSession, data_dir: str) -> DataFrame:
         spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({', '.join(f'{c} INT' for c in missing)})")
     blockers = tenant_blockers(spark.table(table))
     if blockers.limit(1).count() == 0:
-        spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{NOT_NULL_PROPERTY}' = 'APP_ID,ENTITY_ID')")
+        set_not_null(spark, table, TENANT)
     return blockers
 
 

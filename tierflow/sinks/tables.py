@@ -72,6 +72,22 @@ def not_null_columns(spark: SparkSession, table: str) -> list[str]:
     return [c for c in value.split(",") if c]
 
 
+def set_not_null(spark: SparkSession, table: str, columns: Sequence[str]) -> None:
+    """Declare ``columns`` never NULL; refused while a stored row has NULL in one of them.
+
+    The declaration is a table property that every later write through this
+    module checks inside its own plan.
+    """
+    cond = None
+    for c in columns:
+        cond = F.col(c).isNull() if cond is None else (cond | F.col(c).isNull())
+    if spark.table(table).where(cond).limit(1).count() > 0:
+        raise ValueError(f"{table} has rows with NULL in {', '.join(columns)}; constraint not set")
+    current = not_null_columns(spark, table)
+    merged = ",".join(dict.fromkeys([*current, *columns]))
+    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{NOT_NULL_PROPERTY}' = '{merged}')")
+
+
 def guarded(spark: SparkSession, table: str, df: DataFrame) -> DataFrame:
     """``df`` with the table's NOT NULL constraints checked while it is written."""
     cols = not_null_columns(spark, table) if spark.catalog.tableExists(table) else []
