@@ -25,6 +25,14 @@ def utc(value: str | _dt.datetime) -> _dt.datetime:
     return _dt.datetime.fromisoformat(value).replace(tzinfo=_dt.timezone.utc)
 
 
+def clock(now: str | _dt.datetime | None = None) -> _dt.datetime:
+    """The run's instant, read once: the given one, or the current time in UTC.
+
+    Jobs take it as a literal so that every statement of a run sees the same now.
+    """
+    return utc(now) if now is not None else _dt.datetime.now(_dt.timezone.utc)
+
+
 def ts_lit(value: str | _dt.datetime) -> Column:
     """A UTC instant as a ``TIMESTAMP`` literal."""
     return F.lit(utc(value)).cast("timestamp")

@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from tierflow.functions.predicates import in_window
 from tierflow.operators.latest import asc_nulls_first, desc_nulls_last, first_per_key
+from tierflow.operators.relational import combine
 from tierflow.schemas import EMPLOYEE_COLUMNS, EMPLOYEE_KEY
 
 
 def flag_changes(live: DataFrame, deletes: DataFrame | None, columns: list[str]) -> DataFrame:
     """Stack live rows (``IS_DELETED`` 'N') and delete rows ('Y'); duplicates stay."""
-    out = live.select(*columns, F.lit("N").alias("IS_DELETED"))
+    frames = [live.select(*columns, F.lit("N").alias("IS_DELETED"))]
     if deletes is not None:
-        out = out.unionByName(deletes.select(*columns, F.lit("Y").alias("IS_DELETED")))
-    return out
+        frames.append(deletes.select(*columns, F.lit("Y").alias("IS_DELETED")))
+    return combine(frames)
 
 
 def window_changes(live: DataFrame, deletes: DataFrame | None, start: Column, end: Column,

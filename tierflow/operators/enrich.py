@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierflow.operators.latest import first_per_key
+from tierflow.operators.relational import group_max, lookup
 from tierflow.schemas import BUSINESS_COLUMNS, DEPARTMENT_KEY
 
 
@@ -15,8 +16,7 @@ def department_top_salary(live: DataFrame) -> DataFrame:
     The aggregate is combined map-side, so its shuffle carries one row per
     department and map partition however skewed the feed is.
     """
-    return (live.where(F.col("DEPARTMENT_ID").isNotNull())
-            .groupBy(*DEPARTMENT_KEY).agg(F.max("SALARY").alias("MAX_SALARY")))
+    return group_max(live.where(F.col("DEPARTMENT_ID").isNotNull()), DEPARTMENT_KEY, "SALARY", "MAX_SALARY")
 
 
 def latest_department_names(departments: DataFrame) -> DataFrame:
@@ -30,11 +30,6 @@ def latest_department_names(departments: DataFrame) -> DataFrame:
                          ["DEPARTMENT_NAME"], largest=True)
 
 
-def lookup(df: DataFrame, other: DataFrame, on: list[str]) -> DataFrame:
-    """Left lookup join: unmatched rows get NULL, NULL keys never match."""
-    return df.join(other, on=on, how="left")
-
-
 def enrich(batch: DataFrame, top_salary: DataFrame, names: DataFrame) -> DataFrame:
     """Add ``MAX_SALARY`` and ``DEPARTMENT_NAME`` to one-row-per-key changes.
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierflow.functions.predicates import in_window
+from tierflow.operators.relational import combine
 from tierflow.schemas import TENANT
 
 # Windows are joined by broadcast only up to this many rows (one per tenant);
@@ -64,5 +65,5 @@ def change_extract(live: DataFrame, deletes: DataFrame | None, windows: DataFram
     out = extract(live, windows, columns, window_rows).withColumn("IS_DELETED", F.lit("N"))
     if deletes is not None:
         dels = extract(deletes, windows, columns, window_rows).withColumn("IS_DELETED", F.lit("Y"))
-        out = out.unionByName(dels).distinct()
+        out = combine([out, dels], distinct=True)
     return out.withColumns({"INGESTION_TIME": now, "INGESTION_ID": F.lit("System")})

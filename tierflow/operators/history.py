@@ -150,3 +150,28 @@ def apply_history(dim: DataFrame, batch: DataFrame, now: _dt.datetime | Column,
     numbered = assign_keys(opened, key_column, old_max, keys).select(*DIMENSION_COLUMNS)
     return HistoryChange(dimension=kept.unionByName(numbered), decisions=decisions, counts=counts,
                          kept=kept, opened=numbered)
+
+
+def expire(dim: DataFrame, batch: DataFrame, now: Column, actor: str,
+           keys: list[str] = EMPLOYEE_KEY) -> DataFrame:
+    """The dimension with the active versions of batch keys closed at ``now``.
+
+    Keys absent from the batch keep their versions unchanged.
+    """
+    closing = batch.select(*keys).distinct().withColumn("_closing", F.lit(True))
+    hit = F.coalesce(F.col("_closing"), F.lit(False)) & is_active()
+    return dim.join(closing, keys, "left").withColumns(close_version(now, actor, hit)).select(*DIMENSION_COLUMNS)
+
+
+def next_versions(dim: DataFrame, batch: DataFrame, now: Column, actor: str,
+                  keys: list[str] = EMPLOYEE_KEY) -> DataFrame:
+    """New active versions for batch keys that already have a version, active or not."""
+    from tierflow.operators.relational import matched_rows
+    return stamp_version(matched_rows(batch, dim.select(*keys).distinct(), keys), now, actor)
+
+
+def first_versions(dim: DataFrame, batch: DataFrame, now: Column, actor: str,
+                   keys: list[str] = EMPLOYEE_KEY) -> DataFrame:
+    """First versions for batch keys never seen in the dimension."""
+    from tierflow.operators.relational import new_rows
+    return stamp_version(new_rows(batch, dim.select(*keys).distinct(), keys), now, actor)

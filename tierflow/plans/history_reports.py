@@ -121,15 +121,14 @@ def silver_tenant_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     When no row blocks, the constraint is set as a table property that every
     later write through ``tierflow.sinks.tables`` checks.
     """
-    from tierflow.sinks.tables import set_not_null
+    from pyspark.sql import types as T
+
+    from tierflow.sinks.tables import add_columns, set_not_null
     use_utc(spark)
     ws = workspace(spark)
     table = ws.table(DIMENSION)
     replace_contents(spark, ws, table, DIMENSION, read_table(spark, data_dir, "emp_history"))
-    present = set(spark.table(table).columns)
-    missing = [c for c in TENANT if c not in present]
-    if missing:
-        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({', '.join(f'{c} INT' for c in missing)})")
+    add_columns(spark, table, [T.StructField(c, T.IntegerType()) for c in TENANT])
     blockers = tenant_blockers(spark.table(table))
     if blockers.limit(1).count() == 0:
         set_not_null(spark, table, TENANT)

@@ -13,7 +13,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -110,6 +110,36 @@ def replace_contents(spark: SparkSession, ws: Workspace, table: str, name: str,
     return path
 
 
+def append_rows(spark: SparkSession, table: str, rows: Sequence[tuple], columns: Sequence[str] | None = None) -> None:
+    """Append literal rows, by position or for the named ``columns`` (others NULL)."""
+    target = spark.table(table).schema
+    names = list(columns) if columns is not None else target.fieldNames()
+    schema = T.StructType([target[n] for n in names])
+    df = spark.createDataFrame(list(rows), schema)
+    missing = [f for f in target.fields if f.name not in names]
+    df = df.select(*names, *[F.lit(None).cast(f.dataType).alias(f.name) for f in missing])
+    append(spark, table, df)
+
+
+def add_columns(spark: SparkSession, table: str, fields: Sequence[T.StructField]) -> list[str]:
+    """Add nullable columns that are absent; existing rows read NULL there. Returns the added names."""
+    present = {c.lower() for c in spark.table(table).columns}
+    new = [f for f in fields if f.name.lower() not in present]
+    if new:
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in new)
+        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({cols})")
+    return [f.name for f in new]
+
+
+def observed(df: DataFrame, name: str, **metrics: Column) -> tuple[DataFrame, Observation]:
+    """``df`` with metrics collected by the job that writes it, at no extra pass.
+
+    ``observation.get`` returns them once the write has run, also for zero rows.
+    """
+    obs = Observation(name)
+    return df.observe(obs, *[m.alias(k) for k, m in metrics.items()]), obs
+
+
 def truncate(spark: SparkSession, table: str) -> None:
     """Remove all rows, keeping the schema."""
     spark.sql(f"TRUNCATE TABLE {table}")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -51,3 +53,23 @@ def delete_table_name(source: str, live_schema: str = "dbo", delete_schema: str
         raise ValueError(f"source {source!r} has no schema part {live_schema!r}")
     parts[-2] = delete_schema
     return ".".join(parts)
+
+
+@dataclass(frozen=True)
+class Namespace:
+    """Where an environment's tables live: ``{catalog}.{layer}[_{region}].{name}``.
+
+    One setting names the catalog for every layer, so control, audit, bronze
+    and silver tables of one environment never point into another's.
+    """
+
+    catalog: str
+
+    def table(self, layer: str, name: str, region: str | None = None) -> str:
+        schema = f"{layer}_{region}" if region else layer
+        return f"{self.catalog}.{schema}.{name}"
+
+
+def read_deletes(spark: SparkSession, source: str, jdbc: dict | None = None) -> DataFrame:
+    """Read the delete feed that sits beside ``source`` (schema ``dbo`` becomes ``del``)."""
+    return read_source(spark, delete_table_name(source), jdbc)
