@@ -96,12 +96,18 @@ def load_bronze(spark: SparkSession, ws: Workspace, spec: BronzeSpec, live: Data
     control = spark.table(ws.table("load_control"))
     write_control(spark, ws, advance(control, now, family, mark_running=True))
     control = spark.table(ws.table("load_control"))
-    # One row per tenant of the family (its window and task): small, and frozen for the run.
-    windows = cut_lineage(tenant_windows(control, spec.task_prefix))
-    n_tenants = windows.count()
-    if n_tenants == 0:
+    # One row per tenant of the family (its window and task), frozen for the run: collected
+    # when within the broadcast bound, checkpointed otherwise.
+    windows = tenant_windows(control, spec.task_prefix)
+    window_rows = windows.limit(BROADCAST_WINDOW_ROWS + 1).collect()
+    if not window_rows:
         raise ValueError(f"no control row for tasks {spec.task_prefix}*: nothing to load")
-    window_rows = windows.collect() if n_tenants <= BROADCAST_WINDOW_ROWS else None
+    if len(window_rows) <= BROADCAST_WINDOW_ROWS:
+        windows = spark.createDataFrame(window_rows, windows.schema)
+    else:
+        window_rows = None
+        windows = cut_lineage(windows)
+    n_tenants = len(window_rows) if window_rows is not None else windows.count()
     start = _dt.datetime.now(_dt.timezone.utc)
     ids = [F.lit(run.job_id).alias("JOB_ID"), F.lit(run.job_run_id).alias("JOB_RUN_ID"),
            F.lit(run.task_run_id).alias("TASK_RUN_ID"), F.lit(run.job_name).alias("JOB_NAME")]
@@ -109,9 +115,8 @@ def load_bronze(spark: SparkSession, ws: Workspace, spec: BronzeSpec, live: Data
         staged = change_extract(live, deletes if run.delete_feed else None, windows,
                                 spec.columns, now, window_rows)
         log.info(f"Executing load of {spec.source} into {table} for {n_tenants} tenants")
-        counts = write_batch(spark, staged, table, windows)
+        counts, total = write_batch(spark, staged, table, windows, small=window_rows is not None)
         end = _dt.datetime.now(_dt.timezone.utc)
-        total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
         log.info(f"Number of rows inserted: {total}")
         stats = windows.join(counts, TENANT, "left").select(
             *ids, F.col("JOB_NAME").alias("TASK_NAME"), F.lit(table).alias("TRGT_TABLE"),
@@ -146,20 +151,30 @@ def load_bronze(spark: SparkSession, ws: Workspace, spec: BronzeSpec, live: Data
     return spark.table(table).join(loaded, TENANT, "left_semi").select(*spec.schema.fieldNames())
 
 
-def write_batch(spark: SparkSession, staged: DataFrame, table: str, windows: DataFrame) -> DataFrame:
+def write_batch(spark: SparkSession, staged: DataFrame, table: str, windows: DataFrame,
+                small: bool = True) -> tuple[DataFrame, int]:
     """Replace the loaded tenants' partitions with the staged rows.
 
-    Returns the rows written per tenant (one row per non-empty tenant). The
-    batch is checkpointed first: the counts and the write then read the same
-    frozen rows, and a retried write task cannot see a different extract.
-    Tenants of ``windows`` without rows have their partition emptied.
+    Returns the rows written per tenant (one row per non-empty tenant) and
+    their total. The batch is checkpointed first: the counts and the write
+    then read the same frozen rows, and a retried write task cannot see a
+    different extract. Tenants of ``windows`` without rows have their
+    partition emptied. With ``small`` the per-tenant counts (bounded like the
+    windows) are collected instead of checkpointed.
     """
     frozen = cut_lineage(staged)
-    counts = cut_lineage(frozen.groupBy(*TENANT).agg(F.count(F.lit(1)).alias("n")))
+    per_tenant = frozen.groupBy(*TENANT).agg(F.count(F.lit(1)).alias("n"))
+    if small:
+        rows = per_tenant.collect()
+        counts = spark.createDataFrame(rows, per_tenant.schema)
+        total = sum(r["n"] for r in rows)
+    else:
+        counts = cut_lineage(per_tenant)
+        total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     empty = [(r["APP_ID"], r["ENTITY_ID"]) for r in
              windows.join(counts, TENANT, "left_anti").select(*TENANT).collect()]
-    overwrite_tenants(spark, table, frozen, has_rows=counts.limit(1).count() > 0, empty=empty)
-    return counts
+    overwrite_tenants(spark, table, frozen, has_rows=total > 0, empty=empty)
+    return counts, total
 
 
 def _prepare(spark: SparkSession, data_dir: str) -> Workspace:
