@@ -52,7 +52,8 @@ def run_summary(steps: DataFrame) -> DataFrame:
     end = F.col("_end") if exact else from_local_text(F.col("INCR_END_DATE"))
     agg = steps.groupBy("JOB_ID", "JOB_NAME", "TRGT_TABLE").agg(
         *[F.sum(c).cast("long").alias(c) for c in COUNTERS],
-        F.sum("duration").alias("duration"),
+        # Durations carry microseconds; rounding the sum to them removes summation-order noise.
+        F.round(F.sum("duration"), 6).alias("duration"),
         F.min(start).alias("_start"),
         F.max(end).alias("_end"),
     )

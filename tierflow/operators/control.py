@@ -114,10 +114,10 @@ def tenant_windows(control: DataFrame, prefix: str) -> DataFrame:
 
 def stale_windows(control: DataFrame, now: Column, days: float) -> DataFrame:
     """Control rows whose end is older than ``days`` before ``now`` or whose window is inverted."""
-    from tierflow.functions.timecols import days_before, seconds_between
+    from tierflow.functions.timecols import days_before
     inverted = F.col("INCR_START_DATE") > F.col("INCR_END_DATE")
     stale = F.col("INCR_END_DATE") < days_before(now, days)
     return control.where(stale | inverted).select(
         "JOB_NAME", "APP_ID", "ENTITY_ID", "LAST_JOB_STATUS", "INCR_START_DATE", "INCR_END_DATE",
-        (seconds_between(F.col("INCR_END_DATE"), now) / F.lit(86400.0)).alias("age_days"),
+        ((F.unix_micros(now) - F.unix_micros("INCR_END_DATE")) / F.lit(86_400_000_000.0)).alias("age_days"),
         inverted.alias("inverted"))

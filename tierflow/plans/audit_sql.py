@@ -20,7 +20,7 @@ RUN_SUMMARY_SQL = f"""
 SELECT JOB_ID, JOB_NAME, TRGT_TABLE, CAST(sum(num_affected_rows) AS BIGINT) AS num_affected_rows,
   CAST(sum(num_updated_rows) AS BIGINT) AS num_updated_rows, CAST(sum(num_deleted_rows) AS BIGINT) AS num_deleted_rows,
   CAST(sum(num_inserted_rows) AS BIGINT) AS num_inserted_rows, CAST(sum(rejected_rows) AS BIGINT) AS rejected_rows,
-  sum(duration) AS duration,
+  round(sum(duration), 6) AS duration,
   {eastern_text(f"min({eastern_instant('INCR_START_DATE')})")} AS INCR_START_DATE,
   {eastern_text(f"max({eastern_instant('INCR_END_DATE')})")} AS INCR_END_DATE
 FROM step_runs GROUP BY ALL"""

@@ -167,7 +167,9 @@ def overwrite_tenants(spark: SparkSession, table: str, df: DataFrame, has_rows:
     spark.conf.set(key, "dynamic")
     try:
         if has_rows:
-            df.select(*cols).write.insertInto(table, overwrite=True)
+            # Rebalance by tenant: adaptive execution merges small tenants and splits a hot
+            # one, so each partition gets few, well-sized files and no task takes a third.
+            df.select(*cols).hint("rebalance", "APP_ID", "ENTITY_ID").write.insertInto(table, overwrite=True)
     finally:
         if previous is None:
             spark.conf.unset(key)
