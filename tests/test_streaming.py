@@ -72,3 +72,26 @@ def test_scd2_stream_keeps_one_active_row_per_batch_key(spark, sf0001):
         F.count_if(F.col("ACTIVE_IND") == "Y").alias("a"))
     assert per_key.count() > 0 and per_key.where("a <> 1").count() == 0
     assert dim.select("EMP_DEPT_ID").distinct().count() == dim.count()
+
+
+def test_history_batch_replay_is_skipped(spark, sf0001):
+    import datetime as dt
+
+    from tierflow.operators.changes import flag_changes
+    from tierflow.plans.silver import DIMENSION
+    from tierflow.schemas import EMPLOYEE_COLUMNS, EMPLOYEE_KEY
+    from tierflow.sinks.tables import replace_bucketed
+    from tierflow.sources.tables import read_table
+    ws = workspace(spark)
+    table = ws.table(DIMENSION)
+    replace_bucketed(spark, ws, table, DIMENSION, [read_table(spark, sf0001, "emp_history")], EMPLOYEE_KEY)
+    live = read_table(spark, sf0001, "employee_feed")
+    batch = flag_changes(live.limit(50), None, EMPLOYEE_COLUMNS)
+    deps = read_table(spark, sf0001, "department_feed")
+    now = dt.datetime(2025, 6, 1, tzinfo=dt.timezone.utc)
+    jobs.apply_history_batch(spark, ws, batch, 7, live, deps, "s", now)
+    after_first = spark.table(table).count()
+    jobs.apply_history_batch(spark, ws, batch, 7, live, deps, "s", now)
+    assert spark.table(table).count() == after_first
+    jobs.apply_history_batch(spark, ws, batch, 8, live, deps, "s", now + dt.timedelta(days=1))
+    assert spark.table(table).count() > after_first
