@@ -29,6 +29,7 @@ def run_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_write_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newest recorded load per target table, with its run identity and row count."""
     return latest_write(_stats(spark, data_dir))
 
 
@@ -83,6 +84,7 @@ def error_code(col: str = "ERROR_CODE"):
 
 
 def error_summary_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load errors per task and SQLSTATE with first and last occurrence and the latest message."""
     use_utc(spark)
     errors = read_table(spark, data_dir, "load_errors").withColumn("code", error_code())
     return errors.groupBy("TASK_NAME", "code").agg(

@@ -54,6 +54,7 @@ def current_departments(feed: DataFrame, deletes: DataFrame) -> DataFrame:
 
 
 def department_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Department lookup as of now: latest version per tenant department, deleted ones left out."""
     use_utc(spark)
     return current_departments(read_table(spark, data_dir, "department_feed"),
                                read_table(spark, data_dir, "department_deletes"))
@@ -93,6 +94,7 @@ def feed_validation(spark: SparkSession, data_dir: str, now: str = "2025-01-01 0
 
 
 def feed_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed rows that occur more than once, identical in every column, with their copies."""
     live, _ = _feeds(spark, data_dir)
     return (live.groupBy(*EMPLOYEE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") > 1))
@@ -112,6 +114,7 @@ def live_delete_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orphan_department_refs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Department ids used by employee changes that the tenant's department feed never defines."""
     live, _ = _feeds(spark, data_dir)
     known = read_table(spark, data_dir, "department_feed").select(*DEPARTMENT_KEY).distinct()
     refs = live.where(F.col("DEPARTMENT_ID").isNotNull()).groupBy(*DEPARTMENT_KEY).agg(
@@ -120,6 +123,7 @@ def orphan_department_refs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tombstone_without_live(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employee keys deleted in the delete feed that never appear in the live feed."""
     live, dels = _feeds(spark, data_dir)
     t = dels.where(F.col("EMPLOYEE_ID").isNotNull()).groupBy(*EMPLOYEE_KEY).agg(
         F.count(F.lit(1)).alias("tombstones"), F.min("LAST_UPDATED_DT").alias("first_deleted"),
@@ -167,6 +171,7 @@ def feed_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tenant_change_volume_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly live and deleted change rows and changed keys per tenant, whatever the stamp."""
     live, dels = _feeds(spark, data_dir)
     rows = flag_changes(live, dels, EMPLOYEE_COLUMNS).where(F.col("LAST_UPDATED_DT").isNotNull())
     return rows.groupBy(*TENANT, utc_month(F.col("LAST_UPDATED_DT")).alias("month")).agg(

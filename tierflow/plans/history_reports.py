@@ -35,22 +35,27 @@ def point_in_time_snapshot(spark: SparkSession, data_dir: str, at: str = "2022-0
 
 
 def employee_version_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Version number per employee key and the gap between each start and the previous end."""
     return timeline(_dim(spark, data_dir))
 
 
 def salary_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each salary change between consecutive versions, with old and new value and difference."""
     return salary_changes(_dim(spark, data_dir))
 
 
 def department_transfer_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each department move between consecutive versions, with old and new department and name."""
     return department_transfers(_dim(spark, data_dir))
 
 
 def department_headcount_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly headcount and payroll per tenant and department, rebuilt from the version history."""
     return monthly_headcount(_dim(spark, data_dir))
 
 
 def history_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys whose history breaks type-2 rules: doubled or missing active rows, overlaps, gaps, flags."""
     return integrity_violations(_dim(spark, data_dir))
 
 
@@ -144,6 +149,7 @@ def tenant_blockers(dim: DataFrame) -> DataFrame:
 
 
 def manager_chain_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Depth and top manager of each current employee's management chain; loops are flagged."""
     from tierflow.operators.hierarchy import chain_depth
     dim = _dim(spark, data_dir)
     cur = _current_complete(dim)
