@@ -29,13 +29,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     under the session's warehouse directory is used and recorded in the
     setting, so every later checkpoint of the session lands in the same place.
     """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured is None:
         configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
         spark.conf.set("spark.checkpoint.dir", configured)
-    if current is None:
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # A remote (Spark Connect) session checkpoints on the server, which reads the setting.
+        return configured
+    if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(configured)
     return configured
 
