@@ -26,3 +26,16 @@ def test_rebuild_equals_daily_loop(spark, odd):
         d = nxt
     cols = dim.columns
     assert rows_of(fast.toPandas(), cols) == rows_of(dim.toPandas(), cols)
+
+
+def test_daily_replay_resumes_after_a_stop(spark, odd):
+    first, mid, last = dt.date(2024, 3, 1), dt.date(2024, 3, 6), dt.date(2024, 3, 12)
+    fast = rebuild.daily_versions(read_table(spark, odd, "employee_feed"), read_table(spark, odd, "employee_deletes"),
+                                  read_table(spark, odd, "department_feed"), first, last, "rebuild")
+    ws = workspace(spark)
+    table = rebuild.replay_daily_loads(spark, odd, ws, first, mid, "rebuild")
+    assert rebuild.applied_through(spark, table) <= mid
+    # A restart over the whole span continues after the last committed day.
+    rebuild.replay_daily_loads(spark, odd, ws, first, last, "rebuild")
+    cols = fast.columns
+    assert rows_of(fast.toPandas(), cols) == rows_of(spark.table(table).toPandas(), cols)

@@ -74,3 +74,56 @@ def history_rebuild_by_day(spark: SparkSession, data_dir: str, first_day: str =
                          _dt.date.fromisoformat(first_day), _dt.date.fromisoformat(last_day), actor)
     replace_contents(spark, ws, ws.table(DIMENSION), DIMENSION, dim)
     return spark.table(ws.table(DIMENSION))
+
+
+DAY_MARKER = "v_day_"
+
+
+def applied_through(spark: SparkSession, table: str) -> _dt.date | None:
+    """Last day a daily replay committed into ``table``, read from its current folder name.
+
+    The day is part of the folder the commit repoints to, so it changes
+    atomically with the data.
+    """
+    if not spark.catalog.tableExists(table):
+        return None
+    location = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()[1]
+    leaf = location.rstrip("/").split("/")[-1]
+    if not leaf.startswith(DAY_MARKER):
+        return None
+    return _dt.date.fromisoformat(leaf[len(DAY_MARKER):len(DAY_MARKER) + 10])
+
+
+def replay_daily_loads(spark: SparkSession, data_dir: str, ws, first_day: _dt.date, last_day: _dt.date,
+                       actor: str = "history_rebuild_by_day") -> str:
+    """Apply day-window loads one by one, committing the dimension after each day.
+
+    A restart resumes at the first day after the last committed one. Days
+    without changes commit nothing. This is the slow, resumable form of
+    ``history_rebuild_by_day``, for replays that must be observable day by day.
+    """
+    import uuid
+
+    from tierflow.functions.timecols import utc
+    from tierflow.operators.history import apply_history
+    from tierflow.plans.silver import employee_changes, enriched_batch
+    from tierflow.schemas import EMP_DIMENSION
+    from tierflow.sinks.tables import create_table, replace_bucketed
+    use_utc(spark)
+    table = ws.table(DIMENSION)
+    create_table(spark, table, EMP_DIMENSION, bucket_by=EMPLOYEE_KEY)
+    live = read_table(spark, data_dir, "employee_feed")
+    deletes = read_table(spark, data_dir, "employee_deletes")
+    departments = read_table(spark, data_dir, "department_feed")
+    done = applied_through(spark, table)
+    day = max(first_day, done + _dt.timedelta(days=1)) if done else first_day
+    while day <= last_day:
+        nxt = day + _dt.timedelta(days=1)
+        usable, _ = employee_changes(live, deletes, utc(day.isoformat()), utc(nxt.isoformat()))
+        change = apply_history(spark.table(table), enriched_batch(usable, live, departments),
+                               utc(nxt.isoformat()), actor)
+        if change.counts["batch_keys"] > 0:
+            path = ws.path("_data", DIMENSION, f"{DAY_MARKER}{day.isoformat()}_{uuid.uuid4().hex[:8]}")
+            replace_bucketed(spark, ws, table, DIMENSION, [change.kept, change.opened], EMPLOYEE_KEY, path=path)
+        day = nxt
+    return table
