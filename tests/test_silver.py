@@ -12,9 +12,12 @@ from tierflow.plans import silver, silver_sql
 @pytest.mark.parametrize("name", ["two_load_history", "silver_emp_dept_load",
                                   "scd2_change_detection", "scd2_close_deleted",
                                   "silver_truncate_reload"])
-def test_history_load_matches_check_sql(spark, sf001, name):
-    got = getattr(silver, name)(spark, sf001)
-    want = duck(sf001, getattr(silver_sql, name.upper() + "_SQL"))
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_history_load_matches_check_sql(spark, folder, name):
+    import os
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    got = getattr(silver, name)(spark, data_dir)
+    want = duck(data_dir, getattr(silver_sql, name.upper() + "_SQL"))
     assert_same_rows(got, want)
 
 
