@@ -16,8 +16,9 @@ from pyspark.sql import types as T
 
 from tierflow.functions.timecols import LOCAL_ZONE
 
-RECORD = T.StructType([T.StructField(n, T.StringType()) for n in
-                       ("timestamp", "level", "message", "job_name", "task_name", "log_file")])
+RECORD = T.StructType([*[T.StructField(n, T.StringType()) for n in ("timestamp", "level", "message")],
+                       T.StructField("line_no", T.IntegerType()),
+                       *[T.StructField(n, T.StringType()) for n in ("log_file", "job_name", "task_name")]])
 
 
 class RunLog:
@@ -42,7 +43,8 @@ class RunLog:
         self._add("ERROR", message)
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
-        rows = [(t, lvl, m, self.job_name, self.task_name, self.log_file) for t, lvl, m in self.records]
+        rows = [(t, lvl, m, i, self.log_file, self.job_name, self.task_name)
+                for i, (t, lvl, m) in enumerate(self.records, start=1)]
         return spark.createDataFrame(rows, RECORD)
 
 
@@ -55,3 +57,14 @@ def write_log(spark: SparkSession, log: RunLog, path: str) -> None:
 def read_log(spark: SparkSession, path: str) -> DataFrame:
     """Read the log dataset with its fixed schema."""
     return spark.read.schema(RECORD).json(path)
+
+
+def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The log dataset as raw lines ``(log_file, line_no, line)``, one JSON object per line.
+
+    This is the shape shipped log files have, so the log reports read a
+    loader's own logs exactly as they read shipped ones.
+    """
+    from pyspark.sql import functions as F
+    return read_log(spark, path).select(
+        "log_file", "line_no", F.to_json(F.struct("timestamp", "level", "message")).alias("line"))
