@@ -280,3 +280,11 @@ def test_not_null_is_refused_while_rows_block_it(spark, sf0001):
     with pytest.raises(ValueError):
         set_not_null(spark, t, ["APP_ID", "ENTITY_ID"])
     assert not_null_columns(spark, t) == []
+
+
+def test_summary_tolerates_malformed_step_times(spark):
+    # A made-up malformed wall time next to a valid one.
+    rows = [(1, 0, 0, 0, 0, "1", "job", "t", "03/11/2024 10:00", "2024-11-03 02:10:00", 1.0),
+            (2, 0, 0, 0, 0, "1", "job", "t", "2024-11-03 01:10:00", "not a time", 2.0)]
+    r = run_summary(spark.createDataFrame(rows, STEP_METRICS)).collect()[0]
+    assert (r.INCR_START_DATE, r.INCR_END_DATE, r.num_affected_rows) == ("2024-11-03 01:10:00", "2024-11-03 02:10:00", 3)

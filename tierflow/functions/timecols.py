@@ -62,9 +62,10 @@ def from_local_text(text: Column, zone: str = LOCAL_ZONE) -> Column:
     """Read wall-clock text of ``zone`` as an instant.
 
     A wall time that occurs twice when clocks go back maps to the earlier
-    instant (the earlier offset), as java.time resolves overlaps.
+    instant (the earlier offset), as java.time resolves overlaps. Text that
+    is not in the format reads as NULL instead of failing the job.
     """
-    return F.to_utc_timestamp(F.to_timestamp(text, WALL_FORMAT), zone)
+    return F.to_utc_timestamp(F.try_to_timestamp(text, F.lit(WALL_FORMAT)), zone)
 
 
 def utc_month(ts: Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 def eastern_instant(text: str) -> str:
     """US/Eastern wall text as an instant; a repeated wall time means the earlier instant."""
-    t = f"strptime({text}, '%Y-%m-%d %H:%M:%S')"
+    t = f"try_strptime({text}, '%Y-%m-%d %H:%M:%S')"
     direct = f"timezone('US/Eastern', {t})"
     shifted = f"(timezone('US/Eastern', {t} - INTERVAL 1 HOUR) + INTERVAL 1 HOUR)"
     return (f"(CASE WHEN timezone('US/Eastern', {shifted}) = {t} THEN least({direct}, {shifted}) "
