@@ -122,7 +122,7 @@ def load_bronze(spark: SparkSession, ws: Workspace, spec: BronzeSpec, live: Data
             *ids, F.col("JOB_NAME").alias("TASK_NAME"), F.lit(table).alias("TRGT_TABLE"),
             F.lit(start).cast("timestamp").alias("START_DATE_TIME"),
             F.lit(end).cast("timestamp").alias("END_DATE_TIME"),
-            F.coalesce(F.col("n"), F.lit(0)).cast("int").alias("INS_RECORD"),
+            F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("INS_RECORD"),
             *[F.lit(0).alias(c) for c in ("UPD_RECORD", "DEL_RECORD", "REJ_RECORD")],
             F.lit("SUCCEEDED").alias("STATUS"), *TENANT)
         append(spark, ws.table("load_stats"), conform(stats, LOAD_STATS, VARCHAR_100["load_stats"]))

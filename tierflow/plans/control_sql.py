@@ -110,6 +110,7 @@ BRONZE_LOAD_STATISTICS_SQL = f"""
 WITH staged AS ({BRONZE_EMPLOYEE_LOAD_SQL}),
 tenants AS (SELECT APP_ID, ENTITY_ID, min(JOB_NAME) AS TASK_NAME FROM load_control
             WHERE starts_with(JOB_NAME, 'stage_employee_') GROUP BY ALL)
-SELECT t.TASK_NAME, t.APP_ID, t.ENTITY_ID, CAST(count(s.APP_ID) AS INTEGER) AS INS_RECORD, 0 AS UPD_RECORD,
-  0 AS DEL_RECORD, 0 AS REJ_RECORD, 'SUCCEEDED' AS STATUS
+SELECT t.TASK_NAME, t.APP_ID, t.ENTITY_ID, CAST(count(s.APP_ID) AS BIGINT) AS INS_RECORD,
+  CAST(0 AS BIGINT) AS UPD_RECORD, CAST(0 AS BIGINT) AS DEL_RECORD, CAST(0 AS BIGINT) AS REJ_RECORD,
+  'SUCCEEDED' AS STATUS
 FROM tenants t LEFT JOIN staged s ON s.APP_ID = t.APP_ID AND s.ENTITY_ID = t.ENTITY_ID GROUP BY ALL"""

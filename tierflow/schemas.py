@@ -59,10 +59,12 @@ LOAD_CONTROL = _struct(
 )
 CONTROL_COLUMNS = LOAD_CONTROL.fieldNames()
 
+# Load statistics as written by the loaders; the four counters are BIGINT so that a tenant batch
+# of more than 2^31 rows is recorded rather than failing the load.
 LOAD_STATS = _struct(
     ("JOB_ID", S), ("JOB_RUN_ID", S), ("TASK_RUN_ID", S), ("JOB_NAME", S), ("TASK_NAME", S),
-    ("TRGT_TABLE", S), ("START_DATE_TIME", TS), ("END_DATE_TIME", TS), ("INS_RECORD", I),
-    ("UPD_RECORD", I), ("DEL_RECORD", I), ("REJ_RECORD", I), ("STATUS", S), ("APP_ID", I),
+    ("TRGT_TABLE", S), ("START_DATE_TIME", TS), ("END_DATE_TIME", TS), ("INS_RECORD", L),
+    ("UPD_RECORD", L), ("DEL_RECORD", L), ("REJ_RECORD", L), ("STATUS", S), ("APP_ID", I),
     ("ENTITY_ID", I),
 )
 
