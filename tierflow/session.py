@@ -60,6 +60,27 @@ def cut_lineage(df: DataFrame) -> DataFrame:
         cached.unpersist()
 
 
+STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_state(spark: SparkSession) -> str:
+    """Keep streaming state in RocksDB (on local disk, checkpointed) unless the session chose a store.
+
+    De-duplication state that must remember every distinct row outgrows
+    executor memory; RocksDB keeps it on disk. A restarted query keeps the
+    provider recorded in its checkpoint.
+    """
+    current = spark.conf.get(STATE_PROVIDER_CONF, None)
+    if current is None or current.endswith("HDFSBackedStateStoreProvider"):
+        try:
+            spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
+            return ROCKSDB_PROVIDER
+        except Exception:
+            return current or ""
+    return current
+
+
 def warehouse_root(spark: SparkSession) -> str:
     """Root folder for tables: ``tierflow.warehouse.dir`` or the session warehouse."""
     root = spark.conf.get(WAREHOUSE_CONF, None)

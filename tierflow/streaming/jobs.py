@@ -22,7 +22,7 @@ from tierflow.operators.latest import first_per_key
 from tierflow.operators.logs import log_records, parse_lines
 from tierflow.plans.silver import DIMENSION
 from tierflow.schemas import EMPLOYEE_COLUMNS, EMPLOYEE_KEY, EMPLOYEE_SOURCE, LOG_LINES, TENANT
-from tierflow.session import Workspace, cut_lineage, use_utc, workspace
+from tierflow.session import Workspace, cut_lineage, use_disk_state, use_utc, workspace
 from tierflow.sinks.tables import replace_bucketed
 from tierflow.sources.tables import read_table, stream_table
 
@@ -51,8 +51,10 @@ def start_bronze_changes(spark: SparkSession, data_dir: str, bronze_path: str, c
 
     Rows equal in the 14 source columns and the flag are kept once however
     late they arrive, so the de-duplication state holds every distinct row
-    ever seen; on large feeds run it with the RocksDB state store provider.
+    ever seen; it is kept in the RocksDB state store unless the session chose
+    another one.
     """
+    use_disk_state(spark)
     rows = flagged_change_stream(spark, data_dir, max_files).dropDuplicates([*EMPLOYEE_COLUMNS, "IS_DELETED"])
     out = rows.withColumns({"INGESTION_TIME": F.current_timestamp(), "INGESTION_ID": F.lit("System")})
     writer = (out.writeStream.format("parquet").option("path", bronze_path)
@@ -135,6 +137,7 @@ def stream_latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def start_log_ingest(spark: SparkSession, data_dir: str, lines_path: str, quarantine_path: str,
                      checkpoint: str, available_now: bool = True, max_files: int | None = None) -> list:
     """Two queries over the log stream: distinct valid lines, and quarantined lines."""
+    use_disk_state(spark)
     lines = stream_table(spark, data_dir, "log_lines", LOG_LINES, max_files).dropDuplicates(["log_file", "line_no", "line"])
     parsed = parse_lines(lines)
     good = parsed.where("_ok").select("log_file", "line_no", "line")
