@@ -95,3 +95,18 @@ def test_history_batch_replay_is_skipped(spark, sf0001):
     assert spark.table(table).count() == after_first
     jobs.apply_history_batch(spark, ws, batch, 8, live, deps, "s", now + dt.timedelta(days=1))
     assert spark.table(table).count() > after_first
+
+
+def test_streams_read_tables_stored_as_folders(spark, odd):
+    # The same tables, each stored as a folder of part files.
+    import tempfile
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for t in ["employee_feed", "employee_deletes", "log_lines"]:
+        spark.read.parquet(f"{odd}/{t}.parquet").repartition(3).write.parquet(f"{folder}/{t}.parquet")
+    assert_same_rows(jobs.stream_latest_per_key(spark, folder), duck(odd, streaming_sql.STREAM_LATEST_PER_KEY_SQL))
+    assert_same_rows(jobs.stream_log_ingest(spark, folder), duck(odd, streaming_sql.STREAM_LOG_INGEST_SQL))
+
+
+def test_empty_state_reads_as_no_rows(spark):
+    ws = workspace(spark)
+    assert jobs.current_state(spark, ws.path("never_written")).count() == 0

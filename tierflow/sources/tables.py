@@ -13,18 +13,34 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, asked of the cluster's file system (False if absent)."""
+    try:
+        jvm = spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory())
+    except Exception:
+        return False
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, schema: T.StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read the files of table ``name`` in ``data_dir`` as a stream.
 
-    Every file whose name matches ``{name}.parquet`` or ``{name}-*.parquet``
-    that lands in the folder is picked up once; the schema is fixed up front,
-    as streams need.
+    A table stored as the folder ``{name}.parquet`` is streamed file by file
+    as files land in it. A table stored as single files beside others is
+    streamed from ``data_dir``, picking up every file named
+    ``{name}.parquet`` or ``{name}-*.parquet`` once. The schema is fixed up
+    front, as streams need.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}{{.parquet,-*.parquet}}")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(data_dir)
+    folder = f"{data_dir.rstrip('/')}/{name}.parquet"
+    if is_directory(spark, folder):
+        return reader.parquet(folder)
+    return reader.option("pathGlobFilter", f"{name}{{.parquet,-*.parquet}}").parquet(data_dir)
 
 
 def read_source(spark: SparkSession, source: str, jdbc: dict | None = None) -> DataFrame:

@@ -98,12 +98,11 @@ def upsert_latest(spark: SparkSession, batch: DataFrame, state_path: str, bucket
     touched = [r[0] for r in win.select("bucket").distinct().collect()]   # at most `buckets` values
     if not touched:
         return
-    try:
+    from tierflow.sources.tables import is_directory
+    if is_directory(spark, state_path):
         old = spark.read.parquet(state_path).where(F.col("bucket").isin(touched))
         merged = _winners(old.drop("bucket").unionByName(win.drop("bucket")))
-    except Exception as e:
-        if "PATH_NOT_FOUND" not in str(e) and "Path does not exist" not in str(e):
-            raise
+    else:
         merged = win.drop("bucket")
     merged = cut_lineage(merged.withColumn("bucket", _bucket(buckets)))
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -122,7 +121,10 @@ def start_latest_per_key(spark: SparkSession, data_dir: str, state_path: str, ch
 
 
 def current_state(spark: SparkSession, state_path: str) -> DataFrame:
-    """Current employee rows: state winners that are not tombstones."""
+    """Current employee rows: state winners that are not tombstones (none before the first batch)."""
+    from tierflow.sources.tables import is_directory
+    if not is_directory(spark, state_path):
+        return spark.createDataFrame([], EMPLOYEE_SOURCE)
     return spark.read.parquet(state_path).where(F.col("IS_DELETED") == "N").select(*EMPLOYEE_COLUMNS)
 
 
