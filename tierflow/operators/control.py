@@ -99,14 +99,14 @@ def next_windows(control: DataFrame, now: Column) -> DataFrame:
                     (F.col("INCR_START_DATE") > F.col("INCR_END_DATE")).alias("selects_nothing")))
 
 
-def task_prefix_rows(control: DataFrame | None, prefix: str) -> Column:
+def task_family(prefix: str) -> Column:
     """Control rows of a task family, named ``{prefix}...``."""
     return F.col("JOB_NAME").startswith(prefix)
 
 
 def tenant_windows(control: DataFrame, prefix: str) -> DataFrame:
     """Per tenant with a control row of the task family: [max start, max end] and its task."""
-    rows = control.where(task_prefix_rows(control, prefix))
+    rows = control.where(task_family(prefix))
     return rows.groupBy(*TENANT).agg(F.max("INCR_START_DATE").alias("window_start"),
                                      F.max("INCR_END_DATE").alias("window_end"),
                                      F.min("JOB_NAME").alias("JOB_NAME"))

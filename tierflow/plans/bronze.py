@@ -25,7 +25,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierflow.operators.control import advance, set_status, task_prefix_rows, tenant_windows
+from tierflow.operators.control import advance, set_status, task_family, tenant_windows
 from tierflow.operators.extract import BROADCAST_WINDOW_ROWS, change_extract
 from tierflow.schemas import (BRONZE_DEPARTMENT, BRONZE_EMPLOYEE, DEPARTMENT_COLUMNS,
                               EMPLOYEE_COLUMNS, LOAD_CONTROL, LOAD_ERRORS, LOAD_STATS, TENANT,
@@ -92,16 +92,18 @@ def load_bronze(spark: SparkSession, ws: Workspace, spec: BronzeSpec, live: Data
                        ("task_name", spec.task_prefix), ("source_table", spec.source),
                        ("target_table", table), ("is_delschema", "Y" if run.delete_feed else "N")]:
         log.info(f"param key {key}: {value}")
-    family = task_prefix_rows(None, spec.task_prefix)
+    family = task_family(spec.task_prefix)
     control = spark.table(ws.table("load_control"))
+    if control.where(family).limit(1).count() == 0:
+        log.error(f"Error message no control row for tasks {spec.task_prefix}*")
+        write_log(spark, log, ws.path("logs"))
+        raise ValueError(f"no control row for tasks {spec.task_prefix}*: nothing to load")
     write_control(spark, ws, advance(control, now, family, mark_running=True))
     control = spark.table(ws.table("load_control"))
     # One row per tenant of the family (its window and task), frozen for the run: collected
     # when within the broadcast bound, checkpointed otherwise.
     windows = tenant_windows(control, spec.task_prefix)
     window_rows = windows.limit(BROADCAST_WINDOW_ROWS + 1).collect()
-    if not window_rows:
-        raise ValueError(f"no control row for tasks {spec.task_prefix}*: nothing to load")
     if len(window_rows) <= BROADCAST_WINDOW_ROWS:
         windows = spark.createDataFrame(window_rows, windows.schema)
     else:
