@@ -288,3 +288,22 @@ def test_summary_tolerates_malformed_step_times(spark):
             (2, 0, 0, 0, 0, "1", "job", "t", "2024-11-03 01:10:00", "not a time", 2.0)]
     r = run_summary(spark.createDataFrame(rows, STEP_METRICS)).collect()[0]
     assert (r.INCR_START_DATE, r.INCR_END_DATE, r.num_affected_rows) == ("2024-11-03 01:10:00", "2024-11-03 02:10:00", 3)
+
+
+def test_step_metrics_report_skipped_and_deleted_keys(spark):
+    t1, t2 = (dt.datetime(2024, m, 1, tzinfo=dt.timezone.utc) for m in (2, 3))
+    ws = workspace(spark)
+    first = load_silver(spark, ws, empty_dimension(spark), batch_of(spark, [emp(1, 100), emp(2, 200)]),
+                        SilverRun(t1, t1, t1))
+    dim = spark.table(first.dimension)
+    same = load_silver(spark, ws, dim, batch_of(spark, [emp(1, 100), emp(2, 250)]),
+                       SilverRun(t2, t2, t2, compare=["SALARY"]))
+    steps = same.steps.collect()
+    assert (steps[0].num_updated_rows, steps[1].num_inserted_rows, steps[1].rejected_rows) == (1, 1, 1)
+    dim = spark.table(same.dimension)
+    t3 = dt.datetime(2024, 4, 1, tzinfo=dt.timezone.utc)
+    gone = load_silver(spark, ws, dim, batch_of(spark, [], deletes=[emp(1, 100, at=T0 + dt.timedelta(days=2))]),
+                       SilverRun(t3, t3, t3, delete_flag=True))
+    steps = gone.steps.collect()
+    assert (steps[0].num_deleted_rows, steps[0].num_updated_rows, steps[1].num_inserted_rows) == (1, 1, 0)
+    assert spark.table(gone.dimension).where("EMPLOYEE_ID = 1 AND ACTIVE_IND = 'Y'").count() == 0
