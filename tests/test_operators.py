@@ -79,3 +79,18 @@ def test_table_helpers(spark):
     assert spark.table(t).count() == 0 and "APP_ID" in spark.table(t).columns
     assert Namespace("hr_dev").table("bronze", "employees", "emea") == "hr_dev.bronze_emea.employees"
     assert Namespace("hr_prod").table("silver", "emp_dept") == "hr_prod.silver.emp_dept"
+
+
+def test_replacing_a_bucketed_table_keeps_its_buckets(spark, sf0001):
+    from tierflow.schemas import EMPLOYEE_KEY
+    from tierflow.sinks.tables import bucket_spec, replace_bucketed, replace_contents
+    from tierflow.sources.tables import read_table
+    ws = workspace(spark)
+    t = ws.table("emp_dept")
+    dim = read_table(spark, sf0001, "emp_history")
+    replace_bucketed(spark, ws, t, "emp_dept", [dim], EMPLOYEE_KEY, buckets=4)
+    assert bucket_spec(spark, t) == (4, EMPLOYEE_KEY)
+    replace_contents(spark, ws, t, "emp_dept", dim.where("ACTIVE_IND = 'Y'"))
+    assert bucket_spec(spark, t) == (4, EMPLOYEE_KEY)
+    assert spark.table(t).count() == dim.where("ACTIVE_IND = 'Y'").count()
+    assert spark.table(t).join(dim.select(*EMPLOYEE_KEY).distinct(), EMPLOYEE_KEY).count() > 0

@@ -99,7 +99,11 @@ def replace_contents(spark: SparkSession, ws: Workspace, table: str, name: str,
     """Replace all rows of ``table`` in one commit; return the new folder.
 
     The rows are written to a new folder, then the table is repointed to it.
+    A bucketed table keeps its layout: its rows are written into its buckets.
     """
+    spec = bucket_spec(spark, table)
+    if spec is not None:
+        return replace_bucketed(spark, ws, table, name, [df], spec[1], spec[0])
     path = new_version_path(ws, name)
     guarded(spark, table, df).write.mode("errorifexists").parquet(path)
     if spark.catalog.tableExists(table):
@@ -181,14 +185,21 @@ def overwrite_tenants(spark: SparkSession, table: str, df: DataFrame, has_rows:
     spark.catalog.refreshTable(table)
 
 
-def bucket_count(spark: SparkSession, table: str) -> int | None:
-    """Number of buckets of a bucketed table, or None."""
+def bucket_spec(spark: SparkSession, table: str) -> tuple[int, list[str]] | None:
+    """(number of buckets, bucket columns) of a bucketed table, or None."""
     if not spark.catalog.tableExists(table):
         return None
-    for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect():
-        if r["col_name"] == "Num Buckets":
-            return int(r["data_type"])
-    return None
+    info = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+    if "Num Buckets" not in info:
+        return None
+    cols = [c.strip().strip("`") for c in info.get("Bucket Columns", "").strip("[]").split(",") if c.strip()]
+    return int(info["Num Buckets"]), cols
+
+
+def bucket_count(spark: SparkSession, table: str) -> int | None:
+    """Number of buckets of a bucketed table, or None."""
+    spec = bucket_spec(spark, table)
+    return spec[0] if spec else None
 
 
 def replace_bucketed(spark: SparkSession, ws: Workspace, table: str, name: str,
