@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tierflow.functions.timecols import ts_lit, utc
 from tierflow.operators.audit import run_summary, step_metrics
-from tierflow.operators.changes import latest_change_per_key, window_changes
+from tierflow.operators.changes import flag_changes, latest_change_per_key, window_changes
 from tierflow.operators.enrich import department_top_salary, enrich, latest_department_names
 from tierflow.operators.history import apply_history
 from tierflow.schemas import COMPARED_COLUMNS, EMP_DIMENSION, EMPLOYEE_COLUMNS, EMPLOYEE_KEY
@@ -168,6 +168,7 @@ def silver_truncate_reload(spark: SparkSession, data_dir: str, now: str = DEFAUL
     departments = read_table(spark, data_dir, "department_feed")
     rows = _all_dated(live, deletes)
     usable = rows.where(F.col("EMPLOYEE_ID").isNotNull())
+    # The batch spans every dated row; the window bounds only document that.
     run = SilverRun(utc("0001-01-01"), utc("9999-12-31"), utc(now), actor)
     result = load_silver(spark, ws, spark.table(table), enriched_batch(usable, live, departments),
                          run, rows.where(F.col("EMPLOYEE_ID").isNull()))
@@ -175,7 +176,7 @@ def silver_truncate_reload(spark: SparkSession, data_dir: str, now: str = DEFAUL
 
 
 def _all_dated(live: DataFrame, deletes: DataFrame) -> DataFrame:
-    from tierflow.operators.changes import flag_changes
+    """Flagged live and delete rows with a change time, however old or new."""
     dated = F.col("LAST_UPDATED_DT").isNotNull()
     return flag_changes(live.where(dated), deletes.where(dated), EMPLOYEE_COLUMNS)
 
