@@ -16,11 +16,16 @@ BROADCAST_WINDOW_ROWS = 100_000
 LITERAL_LIST_LIMIT = 1_000
 
 
-def stamp_ingestion(df: DataFrame, deleted: Column | str, now: Column) -> DataFrame:
-    """Keep all columns and add ``IS_DELETED``, ``INGESTION_TIME`` and ``INGESTION_ID``."""
-    flag = F.lit(deleted) if isinstance(deleted, str) else deleted
-    return df.withColumns({"IS_DELETED": flag, "INGESTION_TIME": now,
-                           "INGESTION_ID": F.lit("System")})
+def stamp_ingestion(df: DataFrame, deleted: Column | str | None, now: Column) -> DataFrame:
+    """Keep all columns and add ``IS_DELETED``, ``INGESTION_TIME`` and ``INGESTION_ID``.
+
+    With ``deleted=None`` the rows already carry their flag and only the
+    ingestion time and id are added.
+    """
+    stamps = {"INGESTION_TIME": now, "INGESTION_ID": F.lit("System")}
+    if deleted is not None:
+        stamps = {"IS_DELETED": F.lit(deleted) if isinstance(deleted, str) else deleted, **stamps}
+    return df.withColumns(stamps)
 
 
 def extract(rows: DataFrame, windows: DataFrame, columns: list[str],
@@ -66,4 +71,4 @@ def change_extract(live: DataFrame, deletes: DataFrame | None, windows: DataFram
     if deletes is not None:
         dels = extract(deletes, windows, columns, window_rows).withColumn("IS_DELETED", F.lit("Y"))
         out = combine([out, dels], distinct=True)
-    return out.withColumns({"INGESTION_TIME": now, "INGESTION_ID": F.lit("System")})
+    return stamp_ingestion(out, None, now)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tierflow.operators.changes import employee_change_order
 from tierflow.operators.enrich import department_top_salary, enrich, latest_department_names
+from tierflow.operators.extract import stamp_ingestion
 from tierflow.operators.history import apply_history
 from tierflow.operators.latest import first_per_key
 from tierflow.operators.logs import log_records, parse_lines
@@ -56,7 +57,7 @@ def start_bronze_changes(spark: SparkSession, data_dir: str, bronze_path: str, c
     """
     use_disk_state(spark)
     rows = flagged_change_stream(spark, data_dir, max_files).dropDuplicates([*EMPLOYEE_COLUMNS, "IS_DELETED"])
-    out = rows.withColumns({"INGESTION_TIME": F.current_timestamp(), "INGESTION_ID": F.lit("System")})
+    out = stamp_ingestion(rows, None, F.current_timestamp())
     writer = (out.writeStream.format("parquet").option("path", bronze_path)
               .option("checkpointLocation", checkpoint).partitionBy(*TENANT).outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer
