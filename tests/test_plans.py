@@ -66,3 +66,33 @@ def test_latest_row_combines_before_the_shuffle(spark, sf001):
     plan = plan_of(feed_reports.latest_change_per_key_report(spark, sf001))
     assert "partial_min" in plan
     assert "ReadSchema" in plan
+
+
+def test_loads_over_the_stored_dimension_do_not_shuffle_it(spark, sf001):
+    import re
+
+    from tierflow.functions.timecols import utc
+    from tierflow.operators.history import apply_history, decide
+    from tierflow.plans import silver
+    from tierflow.schemas import EMPLOYEE_KEY
+    from tierflow.session import workspace
+    ws = workspace(spark)
+    run = silver.SilverRun(utc("2023-01-01"), utc("2023-07-01"), utc("2023-07-01"))
+    first = silver.run_window_load(spark, sf001, ws, read_table(spark, sf001, "emp_history"), run)
+    dim = spark.table(first.dimension)
+    live = read_table(spark, sf001, "employee_feed")
+    usable, _ = silver.employee_changes(live, read_table(spark, sf001, "employee_deletes"),
+                                        utc("2023-07-01"), utc("2024-01-01"))
+    batch = silver.enriched_batch(usable, live, read_table(spark, sf001, "department_feed"))
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        change = apply_history(dim, batch, utc("2024-01-01"), "x")
+        n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        kept = plan_of(change.kept.repartition(n, *EMPLOYEE_KEY))
+        decided = plan_of(decide(dim, change.decisions.select(*batch.columns)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    for plan in (kept, decided):
+        assert "Bucketed: true" in plan
+        assert len(re.findall(r"Exchange hashpartitioning\(APP_ID", plan)) <= 1, plan
