@@ -94,3 +94,18 @@ def test_replacing_a_bucketed_table_keeps_its_buckets(spark, sf0001):
     assert bucket_spec(spark, t) == (4, EMPLOYEE_KEY)
     assert spark.table(t).count() == dim.where("ACTIVE_IND = 'Y'").count()
     assert spark.table(t).join(dim.select(*EMPLOYEE_KEY).distinct(), EMPLOYEE_KEY).count() > 0
+
+
+def test_read_deletes_finds_the_sibling_table(spark):
+    import uuid
+
+    from tierflow.sources.tables import read_deletes, read_source
+    suffix = uuid.uuid4().hex[:8]
+    live_db, del_db = "dbo", "del"
+    for db in (live_db, del_db):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
+    spark.createDataFrame([(1,)], "k int").write.saveAsTable(f"{live_db}.emp_{suffix}")
+    spark.createDataFrame([(2,), (3,)], "k int").write.saveAsTable(f"{del_db}.emp_{suffix}")
+    source = f"spark_catalog.{live_db}.emp_{suffix}"
+    assert read_source(spark, source).count() == 1
+    assert sorted(r.k for r in read_deletes(spark, source).collect()) == [2, 3]
