@@ -30,3 +30,9 @@ def test_cli_rejects_bad_arguments():
         cli.resolve("os:getcwd")
     with pytest.raises(SystemExit):
         cli.parse_params(["no_equals_sign"])
+
+
+def test_cli_prints_row_count_without_output(spark, sf0001, capsys):
+    assert cli.main(["tierflow.plans.control_jobs:window_bounds_report", sf0001, "--show", "2"]) == 0
+    n = cli.resolve("tierflow.plans.control_jobs:window_bounds_report")(spark, sf0001).count()
+    assert f"{n} rows" in capsys.readouterr().out
