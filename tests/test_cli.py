@@ -36,3 +36,8 @@ def test_cli_prints_row_count_without_output(spark, sf0001, capsys):
     assert cli.main(["tierflow.plans.control_jobs:window_bounds_report", sf0001, "--show", "2"]) == 0
     n = cli.resolve("tierflow.plans.control_jobs:window_bounds_report")(spark, sf0001).count()
     assert f"{n} rows" in capsys.readouterr().out
+
+
+def test_cli_reads_lists():
+    from tierflow.plans.control_jobs import control_rewind
+    assert cli.parse_params(["tasks=stage_employee_a41_e2, b"], control_rewind)["tasks"] == ["stage_employee_a41_e2", "b"]

@@ -38,3 +38,12 @@ def test_bronze_load_logs_its_parameters_and_outcome(spark, sf0001):
     assert len(params) == 1
     p = params[0]
     assert (p.job_id, p.is_delschema, p.outcome, p.rows_inserted) == ("77", "Y", "SUCCEEDED", staged.count())
+
+
+def test_only_single_objects_are_records(spark):
+    good = '{"timestamp": "2024-01-01 00:00:00", "level": "INFO", "message": "a"}'
+    # Deliberately damaged lines, made up for the test.
+    lines = [good, good + "\r", good + "\t", good + good, good + " junk}", good + ", " + good, "[" + good + "]", good[:-1]]
+    rows = spark.createDataFrame([("j__t_2024_01_01T00_00_00.log", i, line) for i, line in enumerate(lines)], "log_file string, line_no int, line string")
+    records, bad = log_records(rows)
+    assert sorted(r.line_no for r in records.collect()) == [0, 1, 2] and bad.count() == 5

@@ -52,13 +52,12 @@ def test_extraction_filters_reach_the_scan(spark, sf001):
     now = ts_lit("2025-06-01")
     control = advance(read_table(spark, sf001, "load_control"), now, task_family("stage_employee_"))
     windows = tenant_windows(control, "stage_employee_")
-    rows = windows.collect()
     df = change_extract(read_table(spark, sf001, "employee_feed"), read_table(spark, sf001, "employee_deletes"),
-                        windows, EMPLOYEE_COLUMNS, now, rows)
+                        windows, EMPLOYEE_COLUMNS, now)
     plan = plan_of(df)
     scans = [line for line in plan.splitlines() if line.startswith("PushedFilters") and "LAST_UPDATED_DT" in line]
     assert len(scans) >= 2
-    assert all("GreaterThanOrEqual(LAST_UPDATED_DT" in s and "In(APP_ID" in s for s in scans)
+    assert all("GreaterThanOrEqual(LAST_UPDATED_DT" in s and "GreaterThanOrEqual(APP_ID" in s for s in scans)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 

@@ -11,12 +11,14 @@ from tierflow.functions.timecols import ts_lit, utc
 from tierflow.operators.audit import run_summary, step_metrics
 from tierflow.operators.changes import latest_change_per_key, window_changes
 from tierflow.operators.control import advance, next_windows, rewind, seed_control
+from tierflow.operators.extract import extract
 from tierflow.operators.enrich import department_top_salary, enrich, latest_department_names
 from tierflow.operators.history import apply_history
 from tierflow.plans import bronze
 from tierflow.plans.silver import SilverRun, empty_dimension, load_silver
 from tierflow.schemas import DEPARTMENT_SOURCE, EMPLOYEE_SOURCE, LOAD_CONTROL, STEP_METRICS
 from tierflow.session import cut_lineage, workspace
+from tierflow.sinks.tables import NOT_NULL_PROPERTY
 from tierflow.sources.tables import delete_table_name
 
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
@@ -307,3 +309,50 @@ def test_step_metrics_report_skipped_and_deleted_keys(spark):
     steps = gone.steps.collect()
     assert (steps[0].num_deleted_rows, steps[0].num_updated_rows, steps[1].num_inserted_rows) == (1, 1, 0)
     assert spark.table(gone.dimension).where("EMPLOYEE_ID = 1 AND ACTIVE_IND = 'Y'").count() == 0
+
+
+def test_deletion_closes_a_version_with_equal_values(spark):
+    t1, t2 = (dt.datetime(2024, m, 1, tzinfo=dt.timezone.utc) for m in (2, 3))
+    dim = apply_history(empty_dimension(spark), batch_of(spark, [emp(1, 100)]), t1, "x").dimension.cache()
+    tomb = batch_of(spark, [], deletes=[emp(1, 100, at=T0 + dt.timedelta(days=1))])
+    closed = apply_history(dim, tomb, t2, "x", compare=["SALARY"], delete_flag=True)
+    assert closed.dimension.where("ACTIVE_IND = 'Y'").count() == 0 and closed.counts["closed_deleted"] == 1
+
+
+def test_window_ending_in_a_repeated_hour_loads_every_row(spark, monkeypatch):
+    import time
+    monkeypatch.setenv("TZ", "US/Eastern")
+    time.tzset()
+    try:
+        end = dt.datetime(2024, 11, 3, 6, 30, tzinfo=dt.timezone.utc)
+        windows = spark.range(1).select(F.lit(62).alias("APP_ID"), F.lit(1).alias("ENTITY_ID"), ts_lit("2024-11-01").alias("window_start"),
+                                        ts_lit("2024-11-03 06:30:00").alias("window_end"))
+        rows = frame(spark, [emp(1, at=end - dt.timedelta(minutes=20)), emp(2, at=end + dt.timedelta(minutes=1))])
+        assert [r.EMPLOYEE_ID for r in extract(rows, windows, ["EMPLOYEE_ID"]).collect()] == [1]
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+
+
+def test_error_details_are_short_and_exact(spark, tmp_path):
+    (tmp_path / "part-0.parquet").write_bytes(b"not a table at all")
+    with pytest.raises(Exception) as corrupt:
+        spark.read.schema("a int").parquet(str(tmp_path)).collect()
+    code, message = bronze.error_details(corrupt.value)
+    assert code and len(message) < 1000 and "\tat " not in message
+    with pytest.raises(Exception) as java:
+        spark.sparkContext._jvm.java.lang.Integer.parseInt("x")
+    assert bronze.error_details(java.value) == (None, 'For input string: "x"')
+    assert bronze.error_details(ValueError("plain")) == (None, "plain")
+
+
+def test_tenant_writes_keep_not_null(spark):
+    from tierflow.sinks.tables import overwrite_tenants
+    ws = bronze_workspace(spark, control_rows(spark, []))
+    table = ws.table("bronze_employees")
+    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{NOT_NULL_PROPERTY}' = 'EMPLOYEE_ID')")
+    bad = spark.createDataFrame([], spark.table(table).schema).unionByName(
+        spark.range(1).select(F.lit(62).alias("APP_ID"), F.lit(1).alias("ENTITY_ID")), allowMissingColumns=True)
+    with pytest.raises(Exception):
+        overwrite_tenants(spark, table, bad, True, [])
+    assert spark.table(table).count() == 0

@@ -59,9 +59,9 @@ def test_latest_upsert_is_idempotent(spark, sf0001):
     ws = workspace(spark)
     batch = flag_changes(read_table(spark, sf0001, "employee_feed"), read_table(spark, sf0001, "employee_deletes"),
                          EMPLOYEE_COLUMNS)
-    jobs.upsert_latest(spark, batch, ws.path("st"))
+    jobs.upsert_latest(batch, ws.path("st"))
     first = sorted(jobs.current_state(spark, ws.path("st")).collect())
-    jobs.upsert_latest(spark, batch, ws.path("st"))
+    jobs.upsert_latest(batch, ws.path("st"))
     assert sorted(jobs.current_state(spark, ws.path("st")).collect()) == first
 
 
@@ -110,3 +110,30 @@ def test_streams_read_tables_stored_as_folders(spark, odd):
 def test_empty_state_reads_as_no_rows(spark):
     ws = workspace(spark)
     assert jobs.current_state(spark, ws.path("never_written")).count() == 0
+
+
+def test_failed_folder_check_is_an_error(spark, monkeypatch):
+    from tierflow.sources.tables import is_directory
+    with pytest.raises(Exception):
+        is_directory(spark, "nosuchstore://host/folder")
+
+
+def test_new_history_stream_does_not_skip_its_first_batches(spark, sf0001):
+    import datetime as dt
+
+    from tierflow.operators.changes import flag_changes
+    from tierflow.plans.silver import DIMENSION
+    from tierflow.schemas import EMPLOYEE_COLUMNS, EMPLOYEE_KEY
+    from tierflow.sinks.tables import replace_bucketed
+    from tierflow.sources.tables import read_table
+    ws = workspace(spark)
+    table = ws.table(DIMENSION)
+    replace_bucketed(spark, ws, table, DIMENSION, [read_table(spark, sf0001, "emp_history")], EMPLOYEE_KEY)
+    live, deps = read_table(spark, sf0001, "employee_feed"), read_table(spark, sf0001, "department_feed")
+    batch = flag_changes(live.limit(20), None, EMPLOYEE_COLUMNS)
+    now = dt.datetime(2025, 6, 1, tzinfo=dt.timezone.utc)
+    counts = []
+    for number, stream in ((7, "first"), (0, "second")):
+        jobs.apply_history_batch(spark, ws, batch, number, live, deps, "s", now + dt.timedelta(days=number), stream)
+        counts.append(spark.table(table).count())
+    assert counts[1] > counts[0]

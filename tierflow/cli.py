@@ -26,10 +26,11 @@ def resolve(target: str):
 
 
 def parse_params(items: list[str], job=None) -> dict:
-    """``key=value`` pairs; values take the type of the job parameter's default."""
+    """``key=value`` pairs; values take the type of the job parameter's default, lists are separated by commas."""
     import inspect
-    defaults = {}
+    defaults, lists = {}, set()
     if job is not None:
+        lists = {n for n, p in inspect.signature(job).parameters.items() if str(p.annotation).startswith(("Sequence", "list", "tuple"))}
         defaults = {n: p.default for n, p in inspect.signature(job).parameters.items()
                     if p.default is not inspect.Parameter.empty}
     params = {}
@@ -42,6 +43,8 @@ def parse_params(items: list[str], job=None) -> dict:
             params[key] = value.lower() in ("1", "true", "yes", "y")
         elif isinstance(default, (int, float)):
             params[key] = type(default)(value)
+        elif isinstance(default, (list, tuple)) or key in lists:
+            params[key] = [part.strip() for part in value.split(",")]
         else:
             params[key] = value
     return params

@@ -9,12 +9,6 @@ from tierflow.functions.predicates import in_window
 from tierflow.operators.relational import combine
 from tierflow.schemas import TENANT
 
-# Windows are joined by broadcast only up to this many rows (one per tenant);
-# above it the join shuffles and adaptive execution splits skewed tenants.
-BROADCAST_WINDOW_ROWS = 100_000
-# Longest literal value list added to a scan filter for pruning.
-LITERAL_LIST_LIMIT = 1_000
-
 
 def stamp_ingestion(df: DataFrame, deleted: Column | str | None, now: Column) -> DataFrame:
     """Keep all columns and add ``IS_DELETED``, ``INGESTION_TIME`` and ``INGESTION_ID``.
@@ -28,38 +22,28 @@ def stamp_ingestion(df: DataFrame, deleted: Column | str | None, now: Column) ->
     return df.withColumns(stamps)
 
 
-def extract(rows: DataFrame, windows: DataFrame, columns: list[str],
-            window_rows: list | None = None, closed: str = "both") -> DataFrame:
+def extract(rows: DataFrame, windows: DataFrame, columns: list[str], closed: str = "both") -> DataFrame:
     """Rows of the windows' tenants whose ``LAST_UPDATED_DT`` lies in their window.
 
     ``windows`` has one row per tenant with ``window_start``/``window_end``.
-    When the windows were collected (``window_rows``, a list bounded by the
-    number of tenants), the overall time range and the tenant list are added
-    as literal filters, which reach the Parquet scan and prune partitions.
-    The join itself uses a broadcast of the windows when their row count is
-    within ``BROADCAST_WINDOW_ROWS``.
+    The overall ranges of times and tenants are read first, times as
+    microseconds that no time zone can shift, and filter the scan; the planner chooses how to join the windows.
     """
-    src = rows
-    small = window_rows is not None and len(window_rows) <= BROADCAST_WINDOW_ROWS
-    if window_rows is not None:
-        usable = [w for w in window_rows if w["window_start"] <= w["window_end"]]
-        if not usable:
-            return rows.select(*columns).limit(0)
-        lo = min(w["window_start"] for w in usable)
-        hi = max(w["window_end"] for w in usable)
-        src = src.where(F.col("LAST_UPDATED_DT").between(F.lit(lo), F.lit(hi)))
-        apps = sorted({w["APP_ID"] for w in usable})
-        entities = sorted({w["ENTITY_ID"] for w in usable})
-        if len(apps) <= LITERAL_LIST_LIMIT and len(entities) <= LITERAL_LIST_LIMIT:
-            src = src.where(F.col("APP_ID").isin(apps) & F.col("ENTITY_ID").isin(entities))
-    w = F.broadcast(windows) if small else windows
-    joined = src.alias("r").join(w.alias("w"), on=TENANT, how="inner")
+    usable = windows.where("window_start <= window_end")
+    low, high, *tenants = usable.agg(F.unix_micros(F.min("window_start")), F.unix_micros(F.max("window_end")),
+                                     *[bound(c) for c in TENANT for bound in (F.min, F.max)]).first()
+    if low is None:
+        return rows.select(*columns).limit(0)
+    src = rows.where(F.col("LAST_UPDATED_DT").between(F.timestamp_micros(F.lit(low)), F.timestamp_micros(F.lit(high))))
+    for column, first, last in zip(TENANT, tenants[::2], tenants[1::2]):
+        src = src.where(F.col(column).between(first, last))
+    joined = src.alias("r").join(windows.alias("w"), on=TENANT, how="inner")
     cond = in_window(F.col("r.LAST_UPDATED_DT"), F.col("w.window_start"), F.col("w.window_end"), closed)
     return joined.where(cond).select(*columns)
 
 
 def change_extract(live: DataFrame, deletes: DataFrame | None, windows: DataFrame,
-                   columns: list[str], now: Column, window_rows: list | None = None) -> DataFrame:
+                   columns: list[str], now: Column) -> DataFrame:
     """Live rows flagged 'N', plus delete rows flagged 'Y' when a delete feed is given.
 
     With the delete feed, rows equal in every output column collapse to one
@@ -67,8 +51,8 @@ def change_extract(live: DataFrame, deletes: DataFrame | None, windows: DataFram
     rows stay. Duplicates are removed before the constant audit columns are
     added, so the shuffle carries only source columns and the flag.
     """
-    out = extract(live, windows, columns, window_rows).withColumn("IS_DELETED", F.lit("N"))
+    out = extract(live, windows, columns).withColumn("IS_DELETED", F.lit("N"))
     if deletes is not None:
-        dels = extract(deletes, windows, columns, window_rows).withColumn("IS_DELETED", F.lit("Y"))
+        dels = extract(deletes, windows, columns).withColumn("IS_DELETED", F.lit("Y"))
         out = combine([out, dels], distinct=True)
     return stamp_ingestion(out, None, now)

@@ -101,10 +101,11 @@ def decide(dim: DataFrame, batch: DataFrame, keys: list[str] = EMPLOYEE_KEY,
     out = batch.join(stats, keys, "left")
     known = F.col("_versions").isNotNull()
     active = F.coalesce(F.col("_active"), F.lit(0))
+    tomb = F.coalesce(F.col("IS_DELETED") == "Y", F.lit(False)) if delete_flag else F.lit(False)
     skip = F.lit(False)
     if compare:
-        skip = known & (active >= 1) & (F.coalesce(F.col("_active_changed"), F.lit(0)) == 0)
-    tomb = (F.col("IS_DELETED") == "Y") if delete_flag else F.lit(False)
+        # A deletion usually repeats the last values; it still closes the version.
+        skip = ~tomb & known & (active >= 1) & (F.coalesce(F.col("_active_changed"), F.lit(0)) == 0)
     return (out.withColumn("_known", known).withColumn("_active", active)
             .withColumn("_skip", skip)
             .withColumn("_close", ~skip)

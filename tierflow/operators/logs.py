@@ -29,11 +29,12 @@ def task_name(log_file: Column) -> Column:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Lines with ``_ok`` (a valid record) and the decoded fields."""
-    v = F.expr("try_parse_json(line)")
-    parsed = lines.withColumn("_v", v)
+    parsed = lines.withColumn("_v", F.expr("try_parse_json(line)"))
+    # The parser stops after the first value. Only a line that is a single value also parses inside brackets and as a field.
     ok = (F.col("_v").isNotNull()
           & F.expr("schema_of_variant(_v)").startswith("OBJECT<")
-          & F.rtrim(F.col("line")).endswith("}"))
+          & F.expr("try_parse_json('[' || line || ']')").isNotNull()
+          & F.expr("try_parse_json('{\"x\":' || line || '}')").isNotNull())
     for f in FIELDS:
         ok = ok & (F.expr(f"schema_of_variant(variant_get(_v, '$.{f}'))") == "STRING")
     out = parsed.withColumn("_ok", F.coalesce(ok, F.lit(False)))

@@ -116,9 +116,10 @@ def overlapping_runs(spark: SparkSession, data_dir: str,
     is kept only in the bucket holding the start of its intersection, so it
     comes out once. Only runs sharing a bucket are ever compared.
     """
-    runs = _stats(spark, data_dir).distinct().where(F.col("END_DATE_TIME") >= F.col("START_DATE_TIME"))
-    ident = F.struct("JOB_RUN_ID", "TASK_RUN_ID", "START_DATE_TIME", "END_DATE_TIME", "JOB_ID", "JOB_NAME",
-                     "TRGT_TABLE", "INS_RECORD", "UPD_RECORD", "DEL_RECORD", "REJ_RECORD", "STATUS")
+    identity = ["JOB_RUN_ID", "TASK_RUN_ID", "START_DATE_TIME", "END_DATE_TIME"]
+    runs = (_stats(spark, data_dir).select("TASK_NAME", "APP_ID", "ENTITY_ID", *identity).distinct()
+            .where(F.col("END_DATE_TIME") >= F.col("START_DATE_TIME")))
+    ident = F.struct(*identity)
     b = F.lit(bucket_seconds)
     first = F.floor(F.unix_seconds("START_DATE_TIME") / b)
     last = F.floor(F.unix_seconds("END_DATE_TIME") / b)

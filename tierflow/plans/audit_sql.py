@@ -76,15 +76,14 @@ SELECT coalesce(s.TASK_NAME, e.TASK_NAME) AS TASK_NAME, CAST(coalesce(ok, 0) AS
 FROM s FULL JOIN e ON s.TASK_NAME = e.TASK_NAME"""
 
 OVERLAPPING_RUNS_SQL = """
-WITH r AS (SELECT DISTINCT * FROM load_stats WHERE END_DATE_TIME >= START_DATE_TIME),
+WITH r AS (SELECT DISTINCT TASK_NAME, APP_ID, ENTITY_ID, JOB_RUN_ID, TASK_RUN_ID, START_DATE_TIME, END_DATE_TIME
+      FROM load_stats WHERE END_DATE_TIME >= START_DATE_TIME),
 p AS (SELECT a.TASK_NAME, a.APP_ID, a.ENTITY_ID, a.JOB_RUN_ID AS ja, a.TASK_RUN_ID AS ta, c.JOB_RUN_ID AS jc,
         c.TASK_RUN_ID AS tc, greatest(a.START_DATE_TIME, c.START_DATE_TIME) AS lo,
         least(a.END_DATE_TIME, c.END_DATE_TIME) AS hi
       FROM r a JOIN r c ON a.TASK_NAME = c.TASK_NAME AND a.APP_ID = c.APP_ID AND a.ENTITY_ID = c.ENTITY_ID
-        AND (a.JOB_RUN_ID, a.TASK_RUN_ID, a.START_DATE_TIME, a.END_DATE_TIME, a.JOB_ID, a.JOB_NAME, a.TRGT_TABLE,
-             a.INS_RECORD, a.UPD_RECORD, a.DEL_RECORD, a.REJ_RECORD, a.STATUS)
-          < (c.JOB_RUN_ID, c.TASK_RUN_ID, c.START_DATE_TIME, c.END_DATE_TIME, c.JOB_ID, c.JOB_NAME, c.TRGT_TABLE,
-             c.INS_RECORD, c.UPD_RECORD, c.DEL_RECORD, c.REJ_RECORD, c.STATUS)
+        AND (a.JOB_RUN_ID, a.TASK_RUN_ID, a.START_DATE_TIME, a.END_DATE_TIME)
+          < (c.JOB_RUN_ID, c.TASK_RUN_ID, c.START_DATE_TIME, c.END_DATE_TIME)
         AND greatest(a.START_DATE_TIME, c.START_DATE_TIME) <= least(a.END_DATE_TIME, c.END_DATE_TIME))
 SELECT TASK_NAME, APP_ID, ENTITY_ID,
   CASE WHEN (ja, ta) <= (jc, tc) THEN ja ELSE jc END AS run_a,

@@ -21,12 +21,13 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierflow.operators.control import advance, set_status, task_family, tenant_windows
-from tierflow.operators.extract import BROADCAST_WINDOW_ROWS, change_extract
+from tierflow.operators.extract import change_extract
 from tierflow.schemas import (BRONZE_DEPARTMENT, BRONZE_EMPLOYEE, DEPARTMENT_COLUMNS,
                               EMPLOYEE_COLUMNS, LOAD_CONTROL, LOAD_ERRORS, LOAD_STATS, TENANT,
                               VARCHAR_100)
@@ -80,6 +81,19 @@ def write_control(spark: SparkSession, ws: Workspace, control: DataFrame) -> Non
     replace_contents(spark, ws, ws.table("load_control"), "load_control", df)
 
 
+def error_details(error: Exception) -> tuple[str | None, str]:
+    """SQLSTATE, if there is one, and the message of an error without its stack trace."""
+    java = getattr(error, "java_exception", None) or getattr(error, "_origin", None)
+    if java is None:
+        state = error.getSqlState() if isinstance(error, PySparkException) else None
+        return state, (error.getMessage() if isinstance(error, PySparkException) else None) or str(error)
+    try:
+        state = java.getSqlState()
+    except Py4JError:  # errors of Java itself have no such method
+        state = None
+    return state, java.getMessage() or java.toString()
+
+
 def load_bronze(spark: SparkSession, ws: Workspace, spec: BronzeSpec, live: DataFrame,
                 deletes: DataFrame | None, run: BronzeRun) -> DataFrame:
     """Run one bronze load of ``spec`` over all tenants of its task family."""
@@ -100,24 +114,16 @@ def load_bronze(spark: SparkSession, ws: Workspace, spec: BronzeSpec, live: Data
         raise ValueError(f"no control row for tasks {spec.task_prefix}*: nothing to load")
     write_control(spark, ws, advance(control, now, family, mark_running=True))
     control = spark.table(ws.table("load_control"))
-    # One row per tenant of the family (its window and task), frozen for the run: collected
-    # when within the broadcast bound, checkpointed otherwise.
-    windows = tenant_windows(control, spec.task_prefix)
-    window_rows = windows.limit(BROADCAST_WINDOW_ROWS + 1).collect()
-    if len(window_rows) <= BROADCAST_WINDOW_ROWS:
-        windows = spark.createDataFrame(window_rows, windows.schema)
-    else:
-        window_rows = None
-        windows = cut_lineage(windows)
-    n_tenants = len(window_rows) if window_rows is not None else windows.count()
+    # One row per tenant of the family (its window and task), frozen for the run.
+    windows = cut_lineage(tenant_windows(control, spec.task_prefix))
     start = _dt.datetime.now(_dt.timezone.utc)
     ids = [F.lit(run.job_id).alias("JOB_ID"), F.lit(run.job_run_id).alias("JOB_RUN_ID"),
            F.lit(run.task_run_id).alias("TASK_RUN_ID"), F.lit(run.job_name).alias("JOB_NAME")]
     try:
         staged = change_extract(live, deletes if run.delete_feed else None, windows,
-                                spec.columns, now, window_rows)
-        log.info(f"Executing load of {spec.source} into {table} for {n_tenants} tenants")
-        counts, total = write_batch(spark, staged, table, windows, small=window_rows is not None)
+                                spec.columns, now)
+        log.info(f"Executing load of {spec.source} into {table} for {windows.count()} tenants")
+        counts, total = write_batch(spark, staged, table, windows)
         end = _dt.datetime.now(_dt.timezone.utc)
         log.info(f"Number of rows inserted: {total}")
         stats = windows.join(counts, TENANT, "left").select(
@@ -136,8 +142,7 @@ def load_bronze(spark: SparkSession, ws: Workspace, spec: BronzeSpec, live: Data
         log.info("Setting job status as FAILED")
         control = spark.table(ws.table("load_control"))
         write_control(spark, ws, set_status(control, "FAILED", now, family))
-        code = e.getSqlState() if isinstance(e, PySparkException) else None
-        message = e.getMessage() if isinstance(e, PySparkException) else str(e)
+        code, message = error_details(e)
         errors = windows.select(
             *ids, F.col("JOB_NAME").alias("TASK_NAME"), F.lit(spec.source).alias("SRC_TABLE_NAME"),
             F.lit(_dt.datetime.now(_dt.timezone.utc)).cast("timestamp").alias("UPDATED_TIME"),
@@ -147,32 +152,21 @@ def load_bronze(spark: SparkSession, ws: Workspace, spec: BronzeSpec, live: Data
         raise
     finally:
         write_log(spark, log, ws.path("logs"))
-    # The loaded tenants: one row per control tenant of the family, broadcast when within bound.
-    loaded = windows.select(*TENANT)
-    loaded = F.broadcast(loaded) if window_rows is not None else loaded
-    return spark.table(table).join(loaded, TENANT, "left_semi").select(*spec.schema.fieldNames())
+    return spark.table(table).join(windows.select(*TENANT), TENANT, "left_semi").select(*spec.schema.fieldNames())
 
 
-def write_batch(spark: SparkSession, staged: DataFrame, table: str, windows: DataFrame,
-                small: bool = True) -> tuple[DataFrame, int]:
+def write_batch(spark: SparkSession, staged: DataFrame, table: str, windows: DataFrame) -> tuple[DataFrame, int]:
     """Replace the loaded tenants' partitions with the staged rows.
 
     Returns the rows written per tenant (one row per non-empty tenant) and
     their total. The batch is checkpointed first: the counts and the write
     then read the same frozen rows, and a retried write task cannot see a
     different extract. Tenants of ``windows`` without rows have their
-    partition emptied. With ``small`` the per-tenant counts (bounded like the
-    windows) are collected instead of checkpointed.
+    partition emptied.
     """
     frozen = cut_lineage(staged)
-    per_tenant = frozen.groupBy(*TENANT).agg(F.count(F.lit(1)).alias("n"))
-    if small:
-        rows = per_tenant.collect()
-        counts = spark.createDataFrame(rows, per_tenant.schema)
-        total = sum(r["n"] for r in rows)
-    else:
-        counts = cut_lineage(per_tenant)
-        total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    counts = cut_lineage(frozen.groupBy(*TENANT).agg(F.count(F.lit(1)).alias("n")))
+    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     empty = [(r["APP_ID"], r["ENTITY_ID"]) for r in
              windows.join(counts, TENANT, "left_anti").select(*TENANT).collect()]
     overwrite_tenants(spark, table, frozen, has_rows=total > 0, empty=empty)

@@ -82,8 +82,7 @@ def load_preview_counts(spark: SparkSession, data_dir: str, now: str = DEFAULT_N
             .withColumn("_live", F.lit(1))
             .unionByName(read_table(spark, data_dir, "employee_deletes")
                          .select(*TENANT, "EMPLOYEE_ID", "LAST_UPDATED_DT").withColumn("_live", F.lit(0))))
-    # One row per tenant of the family: a bounded broadcast.
-    joined = rows.join(F.broadcast(windows), TENANT).where(
+    joined = rows.join(windows, TENANT).where(
         in_window(F.col("LAST_UPDATED_DT"), F.col("window_start"), F.col("window_end")))
     counts = joined.groupBy(*TENANT).agg(
         F.sum("_live").alias("live_rows"), F.count_if(F.col("_live") == 0).alias("deleted_rows"),

@@ -173,15 +173,16 @@ def overwrite_tenants(spark: SparkSession, table: str, df: DataFrame, has_rows:
         if has_rows:
             # Rebalance by tenant: adaptive execution merges small tenants and splits a hot
             # one, so each partition gets few, well-sized files and no task takes a third.
-            df.select(*cols).hint("rebalance", "APP_ID", "ENTITY_ID").write.insertInto(table, overwrite=True)
+            guarded(spark, table, df.select(*cols)).hint("rebalance", "APP_ID", "ENTITY_ID").write.insertInto(table, overwrite=True)
     finally:
         if previous is None:
             spark.conf.unset(key)
         else:
             spark.conf.set(key, previous)
     if empty:
-        specs = ", ".join(f"PARTITION (APP_ID={a}, ENTITY_ID={e})" for a, e in empty)
-        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")
+        for at in range(0, len(empty), 1000):
+            specs = ", ".join(f"PARTITION (APP_ID={a}, ENTITY_ID={e})" for a, e in empty[at:at + 1000])
+            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")
     spark.catalog.refreshTable(table)
 
 

@@ -14,14 +14,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a folder, asked of the cluster's file system (False if absent)."""
-    try:
-        jvm = spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory())
-    except Exception:
-        return False
+    """Whether ``path`` is a folder, asked of the cluster's file system (False if absent).
+
+    A failed check raises: taken for "absent", it would make a caller start afresh over existing data.
+    """
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory())
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, schema: T.StructType,

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,6 @@ from tierflow.sources.tables import read_table, stream_table
 
 # Hash buckets of the current-state table; an upsert rewrites only the
 # buckets its batch touches.
-STATE_BUCKETS = 64
 
 
 def flagged_change_stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
@@ -80,40 +80,27 @@ def _winners(rows: DataFrame) -> DataFrame:
         *EMPLOYEE_COLUMNS, "IS_DELETED")
 
 
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64(*EMPLOYEE_KEY), F.lit(buckets)).cast("int")
+def upsert_latest(batch: DataFrame, state_path: str) -> None:
+    """Add one batch's winning row per key to the current-state folder.
 
-
-def upsert_latest(spark: SparkSession, batch: DataFrame, state_path: str, buckets: int = STATE_BUCKETS) -> None:
-    """Merge one batch of changes into the current-state folder.
-
-    The state keeps each key's winning row, tombstones included, so an older
-    change arriving late never resurrects a deleted key. Only the hash
-    buckets the batch touches are read, merged and overwritten; the merge is
-    checkpointed before the overwrite so it never reads files it replaces.
-    Applying the same batch twice leaves the same state.
+    Files already there are never rewritten, so a stop at any moment loses
+    nothing. Tombstones are kept too: an older change that arrives late never
+    resurrects a deleted key. A batch that is applied twice leaves the same
+    state, since readers take the winner of all rows of a key.
     """
     usable = batch.where(F.col("EMPLOYEE_ID").isNotNull() & F.col("LAST_UPDATED_DT").isNotNull())
-    win = _winners(usable).withColumn("bucket", _bucket(buckets))
-    win = cut_lineage(win)
-    touched = [r[0] for r in win.select("bucket").distinct().collect()]   # at most `buckets` values
-    if not touched:
-        return
-    from tierflow.sources.tables import is_directory
-    if is_directory(spark, state_path):
-        old = spark.read.parquet(state_path).where(F.col("bucket").isin(touched))
-        merged = _winners(old.drop("bucket").unionByName(win.drop("bucket")))
-    else:
-        merged = win.drop("bucket")
-    merged = cut_lineage(merged.withColumn("bucket", _bucket(buckets)))
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(state_path))
+    _winners(usable).write.mode("append").parquet(state_path)
+
+
+def compact_latest(spark: SparkSession, state_path: str, new_path: str) -> None:
+    """Write one row per key to a new folder, for a stream to go on with once it is stopped."""
+    _winners(spark.read.parquet(state_path)).write.mode("errorifexists").parquet(new_path)
 
 
 def start_latest_per_key(spark: SparkSession, data_dir: str, state_path: str, checkpoint: str,
                          available_now: bool = True, max_files: int | None = None):
     def each(batch: DataFrame, batch_id: int) -> None:
-        upsert_latest(batch.sparkSession, batch, state_path)
+        upsert_latest(batch, state_path)
 
     writer = (flagged_change_stream(spark, data_dir, max_files).writeStream.foreachBatch(each)
               .option("checkpointLocation", checkpoint))
@@ -126,7 +113,7 @@ def current_state(spark: SparkSession, state_path: str) -> DataFrame:
     from tierflow.sources.tables import is_directory
     if not is_directory(spark, state_path):
         return spark.createDataFrame([], EMPLOYEE_SOURCE)
-    return spark.read.parquet(state_path).where(F.col("IS_DELETED") == "N").select(*EMPLOYEE_COLUMNS)
+    return _winners(spark.read.parquet(state_path)).where(F.col("IS_DELETED") == "N").select(*EMPLOYEE_COLUMNS)
 
 
 def stream_latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,18 +153,21 @@ def stream_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_history_batch(spark: SparkSession, ws: Workspace, batch: DataFrame, batch_id: int,
                         live: DataFrame, departments: DataFrame, actor: str,
-                        now: _dt.datetime | None = None) -> None:
+                        now: _dt.datetime | None = None, stream: str = "") -> None:
     """One micro-batch as one incremental history load.
 
-    The dimension's folder name carries the id of the batch that wrote it,
-    so a batch re-run after a failure that already committed is skipped.
+    The dimension's folder name carries the stream and the batch that wrote
+    it, so a batch re-run after a failure that already committed is skipped.
+    ``stream`` tells streams apart (their checkpoint folder does): each counts
+    its batches from zero.
     """
     from tierflow.operators.changes import latest_change_per_key
     table = ws.table(DIMENSION)
     location = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()[1]
-    marker = f"batch_{batch_id:012d}"
-    if location.rstrip("/").split("/")[-1].startswith("v_batch_") and \
-            location.rstrip("/").split("/")[-1][2:] >= marker:
+    own = f"v_batch_{zlib.crc32(stream.encode()):08x}_"
+    marker = f"{own}{batch_id:012d}"
+    written = location.rstrip("/").split("/")[-1]
+    if written.startswith(own) and written >= marker:
         return
     usable = batch.where(F.col("EMPLOYEE_ID").isNotNull())
     if usable.limit(1).count() == 0:
@@ -188,7 +178,7 @@ def apply_history_batch(spark: SparkSession, ws: Workspace, batch: DataFrame, ba
     change = apply_history(spark.table(table), enriched, now, actor)
     # Each attempt writes a fresh folder; only the repoint commits it, and it names the batch.
     replace_bucketed(spark, ws, table, DIMENSION, [change.kept, change.opened], EMPLOYEE_KEY,
-                     path=ws.path("_data", DIMENSION, "v_" + marker + "_" + uuid.uuid4().hex[:8]))
+                     path=ws.path("_data", DIMENSION, marker + "_" + uuid.uuid4().hex[:8]))
 
 
 def stream_scd2_history(spark: SparkSession, data_dir: str, actor: str = "stream_scd2_history") -> DataFrame:
@@ -200,10 +190,12 @@ def stream_scd2_history(spark: SparkSession, data_dir: str, actor: str = "stream
     live = read_table(spark, data_dir, "employee_feed")
     departments = read_table(spark, data_dir, "department_feed")
 
+    checkpoint = ws.path("_checkpoints", "scd2")
+
     def each(batch: DataFrame, batch_id: int) -> None:
-        apply_history_batch(batch.sparkSession, ws, batch, batch_id, live, departments, actor)
+        apply_history_batch(batch.sparkSession, ws, batch, batch_id, live, departments, actor, stream=checkpoint)
 
     q = (flagged_change_stream(spark, data_dir).writeStream.foreachBatch(each)
-         .option("checkpointLocation", ws.path("_checkpoints", "scd2")).trigger(availableNow=True).start())
+         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     _run(q)
     return spark.table(ws.table(DIMENSION))
