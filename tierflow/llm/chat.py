@@ -6,6 +6,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierflow.llm.common import small_batches
+
 START, END = "<|im_start|>", "<|im_end|>"
 PART_TURNS = 64
 CONTEXT_ROLES = ("system",)
@@ -54,6 +56,7 @@ def rotate_views(turns: DataFrame, conversation: str = "conv_id", turn: str = "t
                 .where(F.col("speaker").isNotNull() & ~F.col("speaker").isin(*context)).distinct())
 
     kind = pa.struct([("text", pa.string()), ("learn_spans", pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())])))])
+    small_batches()
 
     @F.arrow_udf("struct<text:string,learn_spans:array<struct<start:bigint,stop:bigint>>>")
     def view(turns: pa.Array, speakers: pa.Array) -> pa.Array:

@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierflow.llm.common import slices, stage, utf8, whole_text
+from tierflow.llm.common import slices, small_batches, stage, utf8, whole_text
 
 WINDOW = 16
 SHORTEST = 16
@@ -48,6 +48,7 @@ def cut_text(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 def chunk_column(text: F.Column) -> F.Column:
     """Chunks of a text: start and length in characters, and a 128-bit digest."""
     kind = pa.struct([("start", pa.int32()), ("length", pa.int32()), ("digest", pa.binary())])
+    small_batches()
 
     @F.arrow_udf("array<struct<start:int,length:int,digest:binary>>")
     def chunks(texts: pa.Array) -> pa.Array:
@@ -72,6 +73,7 @@ def chunk_column(text: F.Column) -> F.Column:
 def _stretches(shortest: int):
     """Join neighbouring repeated chunks of one text; keep stretches of at least ``shortest`` characters."""
     kind = pa.list_(pa.struct([("start", pa.int32()), ("length", pa.int32()), ("first", pa.int64())]))
+    small_batches()
 
     @F.arrow_udf("array<struct<start:int,length:int,first:bigint>>")
     def stretches(rows: pa.Array) -> pa.Array:
@@ -116,6 +118,8 @@ def repeated_stretches(docs: DataFrame, shortest: int = MIN_REPEAT, text: str =
 
 def _without(text: F.Column, stretches: F.Column) -> F.Column:
     """The text without its repeated stretches; a word that is only partly repeated stays whole."""
+    small_batches()
+
     @F.arrow_udf("string")
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
         result = []

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from tierflow.session import checkpoint_dir
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
+BATCH_ROWS = 500
 
 _staged: list[str] = []
 
@@ -32,6 +33,11 @@ def whole_text(column: str = "text") -> F.Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def small_batches() -> None:
+    """Hand texts to Python in batches of some hundred rows, so that workers need little memory."""
+    SparkSession.active().conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+
+
 def stage(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to the shared folder once and return it read back.
 

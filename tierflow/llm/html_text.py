@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierflow.llm.common import small_batches
+
 TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>""")
 TAG_NAME = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)")
 # After so many tags with unbalanced quotes, a page's tags end at the next ">" whatever the quotes say.
@@ -256,6 +258,8 @@ def render_pages(pages: DataFrame, source: str = "html") -> DataFrame:
     replaced. Unclosed comments and scripts hide the rest of a page, and a
     "<" that begins no tag is text.
     """
+    small_batches()
+
     @F.arrow_udf("string")
     def rendered(sources: pa.Array) -> pa.Array:
         return pa.array([visible_text(x.as_py() or "") for x in sources], pa.string())

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tierflow.llm.common import stage
+from tierflow.llm.common import small_batches, stage
 
 SEQUENCE = 1024
 END_OF_DOCUMENT = 2
@@ -51,6 +51,7 @@ def token_ids(text: str, folder: str | None = None) -> list[int]:
 def _pieces(capacity: int, vocabulary: str | None, with_ids: bool):
     kinds = {"piece": "int", "start": "bigint", "length": "bigint", "ids_crc32": "bigint"}
     kinds |= {"ids": "array<int>"} if with_ids else {}
+    small_batches()
 
     @F.arrow_udf(f"array<struct<{','.join(f'{k}:{v}' for k, v in kinds.items())}>>")
     def pieces(texts: pa.Array) -> pa.Array:
@@ -132,6 +133,7 @@ def _places(plan: list[tuple[list[int], int]]):
         sequence += copies
     length, first, base, offset = np.array(sorted(rows), np.int64).reshape(-1, 4).T
     slots = (length << 48) + first
+    small_batches()
 
     @F.arrow_udf("struct<sequence_id:bigint,offset:bigint>")
     def places(lengths: pa.Array, ranks: pa.Array) -> pa.Array:

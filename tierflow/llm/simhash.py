@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierflow.llm.common import slices, stage
+from tierflow.llm.common import slices, small_batches, stage
 from tierflow.llm.components import connected_components
 
 BITS = 64
@@ -47,6 +47,8 @@ def simhash(text: bytes, words: int = 4) -> int:
 
 def fingerprint_column(text: F.Column, words: int = 4) -> F.Column:
     """The fingerprint of a text column as a signed 64-bit number; a missing text counts as empty."""
+    small_batches()
+
     @F.arrow_udf("bigint")
     def fingerprints(texts: pa.Array) -> pa.Array:
         found = []
@@ -73,6 +75,8 @@ def covering_masks(distance: int) -> list[int]:
 
 def _links_within(distance: int):
     """For the fingerprints of one bucket, links that join exactly those within ``distance`` of each other, at most one each."""
+    small_batches()
+
     @F.arrow_udf("array<struct<a:bigint,b:bigint>>")
     def links(buckets: pa.Array) -> pa.Array:
         rows = []

@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tierflow.llm.common import slices, utf8, whole_text
+from tierflow.llm.common import slices, small_batches, utf8, whole_text
 
 INNER = 4
 PLACES = 8
@@ -82,6 +82,8 @@ def sketch(texts: pa.Array) -> np.ndarray:
 
 def fingerprint(text: Column) -> Column:
     """Fingerprint of a whole text as 320 hexadecimal digits; equal texts have equal ones, a missing text counts as empty."""
+    small_batches()
+
     @F.arrow_udf("string")
     def fingerprints(texts: pa.Array) -> pa.Array:
         found = []
@@ -108,6 +110,7 @@ def likeness(first: Column, second: Column) -> Column:
     def slots(prints: pa.Array) -> np.ndarray:
         digits = np.frombuffer("".join(prints.to_pylist()).encode(), np.uint8).reshape(-1, SLOTS, DIGITS).astype(np.int64)
         return (np.where(digits > 57, digits - 87, digits - 48) << np.arange(4 * DIGITS - 4, -1, -4)).sum(2)
+    small_batches()
 
     @F.arrow_udf("double")
     def values(first: pa.Array, second: pa.Array) -> pa.Array:

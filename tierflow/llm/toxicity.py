@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierflow.llm.common import slices, utf8, whole_text
+from tierflow.llm.common import slices, small_batches, utf8, whole_text
 
 BUCKETS = 1 << 15
 PREFIX = 4
@@ -197,10 +197,12 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, text: str = "t
 
 def score_column(model: TextClassifier, text: F.Column) -> F.Column:
     """Chance, from 0 to 1, that a text is toxic; it depends on the text alone."""
+    small_batches()
+
     @F.arrow_udf("double")
     def scores(texts: pa.Array) -> pa.Array:
         table = model.projected()
-        found = [model.score(piece.column(0), table) for piece in slices(pa.record_batch([texts], ["text"]), limit=1 << 20)]
+        found = [model.score(piece.column(0), table) for piece in slices(pa.record_batch([texts], ["text"]), limit=1 << 18)]
         return pa.array(np.concatenate(found) if found else np.empty(0))
     return scores(text)
 
