@@ -7,7 +7,7 @@ import pytest
 from helpers import assert_same_rows, duck
 from tierflow.plans import (audit_reports, audit_sql, bronze, control_jobs, control_sql, feed_reports,
                             feed_sql, history_reports, history_sql, log_reports, log_sql, rebuild,
-                            silver, silver_sql)
+                            incremental, silver, silver_sql, source_checks, source_checks_sql)
 
 CASES = [
     (bronze.bronze_employee_load, control_sql.BRONZE_EMPLOYEE_LOAD_SQL),
@@ -49,6 +49,11 @@ CASES = [
     (bronze.control_after_bronze_load, control_sql.CONTROL_AFTER_BRONZE_LOAD_SQL),
     (bronze.bronze_load_statistics, control_sql.BRONZE_LOAD_STATISTICS_SQL),
     (silver.silver_load_step_counts, silver_sql.SILVER_LOAD_STEP_COUNTS_SQL),
+    (silver.silver_run_summary, source_checks_sql.SILVER_RUN_SUMMARY_SQL),
+    (incremental.bronze_to_silver_catch_up, source_checks_sql.BRONZE_TO_SILVER_CATCH_UP_SQL),
+    (source_checks.typed_employee_changes, source_checks_sql.TYPED_EMPLOYEE_CHANGES_SQL),
+    (source_checks.source_dimension_reconciliation, source_checks_sql.SOURCE_DIMENSION_RECONCILIATION_SQL),
+    (source_checks.history_tenant_backfill, source_checks_sql.HISTORY_TENANT_BACKFILL_SQL),
     (audit_reports.run_summary_report, audit_sql.RUN_SUMMARY_SQL),
     (audit_reports.latest_write_report, audit_sql.LATEST_WRITE_SQL),
     (audit_reports.load_stats_validation, audit_sql.LOAD_STATS_VALIDATION_SQL),

@@ -19,7 +19,7 @@ from tierflow.schemas import TENANT
 from tierflow.session import cut_lineage
 
 
-def chain_depth(people: DataFrame, max_rounds: int = 64) -> DataFrame:
+def chain_depth(people: DataFrame) -> DataFrame:
     """Depth, top manager and loop flag per (``APP_ID``, ``ENTITY_ID``, ``EMPLOYEE_ID``).
 
     ``people`` has one row per employee key with its ``MANAGER_ID`` text.
@@ -42,17 +42,14 @@ def chain_depth(people: DataFrame, max_rounds: int = 64) -> DataFrame:
     state = cut_lineage(state.join(tops, [*TENANT, "anc"], "left")
                         .withColumn("anc_top", F.coalesce(F.col("anc_top"), F.lit(False))))
     done = resolved_count(state)
-    for _ in range(max_rounds):
+    while True:
         t = state.select(*TENANT, F.col("v").alias("anc"), F.col("anc").alias("anc2"),
                          F.col("dist").alias("dist2"), F.col("anc_top").alias("anc_top2"))
-        step = state.join(t, [*TENANT, "anc"], "left")
-        moving = ~F.col("anc_top")
-        state = cut_lineage(step.select(
-            *TENANT, "v",
-            F.when(moving, F.col("anc2")).otherwise(F.col("anc")).alias("anc"),
-            F.when(moving, F.col("dist") + F.col("dist2")).otherwise(F.col("dist")).alias("dist"),
-            "is_top",
-            F.when(moving, F.col("anc_top2")).otherwise(F.col("anc_top")).alias("anc_top")))
+        # Only open pointers are joined: those that reached a top would all meet at a few managers.
+        moved = state.where(~F.col("anc_top")).join(t, [*TENANT, "anc"]).select(
+            *TENANT, "v", F.col("anc2").alias("anc"), (F.col("dist") + F.col("dist2")).alias("dist"),
+            "is_top", F.col("anc_top2").alias("anc_top"))
+        state = cut_lineage(state.where("anc_top").select(*moved.columns).unionByName(moved))
         now_done = resolved_count(state)
         if now_done == done:
             break

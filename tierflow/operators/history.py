@@ -68,7 +68,8 @@ class HistoryChange:
     """Outcome of one history load, before it is written.
 
     ``dimension`` is the full new dimension, the union of ``kept`` (every
-    earlier version, some of them closed) and ``opened`` (the new versions);
+    earlier version, some of them closed) and ``opened`` (the new versions,
+    also apart as ``reopened``, those of known keys, and ``first``);
     ``decisions`` has one row per batch key with its flags; ``counts`` is a
     summary of the load.
     """
@@ -78,6 +79,8 @@ class HistoryChange:
     counts: dict[str, int]
     kept: DataFrame | None = None
     opened: DataFrame | None = None
+    reopened: DataFrame | None = None
+    first: DataFrame | None = None
 
 
 def decide(dim: DataFrame, batch: DataFrame, keys: list[str] = EMPLOYEE_KEY,
@@ -147,10 +150,11 @@ def apply_history(dim: DataFrame, batch: DataFrame, now: _dt.datetime | Column,
     kept = marked.withColumns(close_version(now_col, actor, hit)).select(*DIMENSION_COLUMNS)
 
     opened = stamp_version(decisions.where(F.col("_add")), now_col, actor).drop(
-        *[c for c in decisions.columns if c.startswith("_")])
-    numbered = assign_keys(opened, key_column, old_max, keys).select(*DIMENSION_COLUMNS)
+        *[c for c in decisions.columns if c.startswith("_") and c != "_known"])
+    marked = assign_keys(opened, key_column, old_max, keys)
+    numbered, reopened, first = (rows.select(*DIMENSION_COLUMNS) for rows in (marked, marked.where("_known"), marked.where("not _known")))
     return HistoryChange(dimension=kept.unionByName(numbered), decisions=decisions, counts=counts,
-                         kept=kept, opened=numbered)
+                         kept=kept, opened=numbered, reopened=reopened, first=first)
 
 
 def expire(dim: DataFrame, batch: DataFrame, now: Column, actor: str,

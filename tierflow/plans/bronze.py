@@ -65,6 +65,7 @@ class BronzeRun:
     task_run_id: str = "0000"
     job_name: str = "hr_stage"
     delete_feed: bool = True
+    task: str | None = None    # run this tenant's task alone
 
 
 def setup_tables(spark: SparkSession, ws: Workspace) -> None:
@@ -96,7 +97,7 @@ def error_details(error: Exception) -> tuple[str | None, str]:
 
 def load_bronze(spark: SparkSession, ws: Workspace, spec: BronzeSpec, live: DataFrame,
                 deletes: DataFrame | None, run: BronzeRun) -> DataFrame:
-    """Run one bronze load of ``spec`` over all tenants of its task family."""
+    """Run one bronze load of ``spec`` over all tenants of its task family, or over the run's one task."""
     use_utc(spark)
     now = F.lit(run.now).cast("timestamp")
     table = ws.table(spec.bronze_table)
@@ -107,6 +108,8 @@ def load_bronze(spark: SparkSession, ws: Workspace, spec: BronzeSpec, live: Data
                        ("target_table", table), ("is_delschema", "Y" if run.delete_feed else "N")]:
         log.info(f"param key {key}: {value}")
     family = task_family(spec.task_prefix)
+    if run.task is not None:
+        family = family & (F.col("JOB_NAME") == run.task)
     control = spark.table(ws.table("load_control"))
     if control.where(family).limit(1).count() == 0:
         log.error(f"Error message no control row for tasks {spec.task_prefix}*")
@@ -115,7 +118,7 @@ def load_bronze(spark: SparkSession, ws: Workspace, spec: BronzeSpec, live: Data
     write_control(spark, ws, advance(control, now, family, mark_running=True))
     control = spark.table(ws.table("load_control"))
     # One row per tenant of the family (its window and task), frozen for the run.
-    windows = cut_lineage(tenant_windows(control, spec.task_prefix))
+    windows = cut_lineage(tenant_windows(control.where(family), spec.task_prefix))
     start = _dt.datetime.now(_dt.timezone.utc)
     ids = [F.lit(run.job_id).alias("JOB_ID"), F.lit(run.job_run_id).alias("JOB_RUN_ID"),
            F.lit(run.task_run_id).alias("TASK_RUN_ID"), F.lit(run.job_name).alias("JOB_NAME")]

@@ -11,6 +11,7 @@ are returned.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +45,8 @@ class SilverRun:
     delete_flag: bool = False
     closed: str = "both"
     buckets: int | None = None      # hash buckets of a new dimension table
+    target: str | None = None       # the dimension's name in the metrics, by default its table
+    clock: Callable[[], _dt.datetime] = lambda: _dt.datetime.now(_dt.timezone.utc)
 
 
 @dataclass
@@ -80,26 +83,22 @@ def load_silver(spark: SparkSession, ws: Workspace, dim: DataFrame, batch: DataF
     """
     use_utc(spark)
     table = ws.table(DIMENSION)
-    t0 = _dt.datetime.now(_dt.timezone.utc)
+    times = [run.clock()]
     if quarantine is not None:
         quarantine.write.mode("append").saveAsTable(ws.table(QUARANTINE))
     change = apply_history(dim, batch, run.now, run.actor, compare=run.compare,
                            delete_flag=run.delete_flag)
-    t1 = _dt.datetime.now(_dt.timezone.utc)
-    replace_bucketed(spark, ws, table, DIMENSION, [change.kept, change.opened], EMPLOYEE_KEY,
-                     run.buckets)
-    t2 = _dt.datetime.now(_dt.timezone.utc)
+    replace_bucketed(spark, ws, table, DIMENSION, [change.kept, change.reopened, change.first], EMPLOYEE_KEY,
+                     run.buckets, after_part=lambda: times.append(run.clock()))
     c = change.counts
-    half = t1 + (t2 - t1) / 2
-    steps = [
-        dict(num_affected_rows=c["closed"], num_updated_rows=c["closed"],
-             num_deleted_rows=c["closed_deleted"], start=t0, end=t1),
+    counters = [
+        dict(num_affected_rows=c["closed"], num_updated_rows=c["closed"], num_deleted_rows=c["closed_deleted"]),
         dict(num_affected_rows=c["reversioned"] + c["skipped"], num_inserted_rows=c["reversioned"],
-             rejected_rows=c["skipped"], start=t1, end=half),
-        dict(num_affected_rows=c["first_versions"], num_inserted_rows=c["first_versions"],
-             start=half, end=t2),
+             rejected_rows=c["skipped"]),
+        dict(num_affected_rows=c["first_versions"], num_inserted_rows=c["first_versions"]),
     ]
-    metrics = step_metrics(spark, steps, run.job_id, run.actor, table)
+    steps = [dict(step, start=start, end=end) for step, start, end in zip(counters, times, times[1:])]
+    metrics = step_metrics(spark, steps, run.job_id, run.actor, run.target or table)
     return SilverResult(dimension=table, steps=metrics.drop("_start", "_end"), summary=run_summary(metrics),
                         counts=c)
 
@@ -194,3 +193,13 @@ def silver_load_step_counts(spark: SparkSession, data_dir: str, start: str = "20
             for i, r in enumerate(result.steps.collect())]
     return spark.createDataFrame(rows, "step string, num_affected_rows bigint, num_updated_rows bigint, "
                                        "num_deleted_rows bigint, num_inserted_rows bigint, rejected_rows bigint")
+
+
+def silver_run_summary(spark: SparkSession, data_dir: str, job_id: str = "1234", target: str = "hr_dev.silver.emp_dept",
+                       times: tuple[str, ...] = ("2025-11-02 05:59:00", "2025-11-02 05:59:30", "2025-11-02 06:00:15.5",
+                                                 "2025-11-02 06:00:20")) -> DataFrame:
+    """The summary of one history load whose steps end at given ``times``, by default while clocks go back."""
+    use_utc(spark)
+    ticks = iter([utc(t) for t in times])
+    run = SilverRun(utc("2024-01-01"), utc("2024-07-01"), utc(DEFAULT_NOW), job_id=job_id, target=target, clock=lambda: next(ticks))
+    return run_window_load(spark, data_dir, workspace(spark), read_table(spark, data_dir, "emp_history"), run).summary

@@ -11,7 +11,7 @@ replaced per tenant partition; audit tables are appended to.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -205,7 +205,7 @@ def bucket_count(spark: SparkSession, table: str) -> int | None:
 
 def replace_bucketed(spark: SparkSession, ws: Workspace, table: str, name: str,
                      parts: Sequence[DataFrame], keys: Sequence[str], buckets: int | None = None,
-                     path: str | None = None) -> str:
+                     path: str | None = None, after_part: Callable[[], None] = lambda: None) -> str:
     """Replace all rows of ``table`` with ``parts``, stored in hash buckets of ``keys``.
 
     Every part is hash-partitioned by ``keys`` into the bucket count and
@@ -213,7 +213,8 @@ def replace_bucketed(spark: SparkSession, ws: Workspace, table: str, name: str,
     repointed to it, so the parts become visible together in one commit.
     A part that already comes out of a scan bucketed the same way needs no
     shuffle (Spark drops the redundant repartition), so joins with the stored
-    table and its rewrite leave the large side in place.
+    table and its rewrite leave the large side in place. ``after_part`` is
+    called when a part has been written.
     """
     n = bucket_count(spark, table) or buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     path = path or new_version_path(ws, name)
@@ -225,6 +226,7 @@ def replace_bucketed(spark: SparkSession, ws: Workspace, table: str, name: str,
                 data.write.bucketBy(n, *keys).option("path", path).saveAsTable(staging)
             else:
                 data.write.insertInto(staging)
+            after_part()
         if spark.catalog.tableExists(table):
             spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
             spark.catalog.refreshTable(table)
