@@ -1,4 +1,4 @@
-"""Incremental loads on lasting tables continue where the last run ended."""
+"""Incremental loads continue where the last run ended; validation passes accepted rows on."""
 
 from __future__ import annotations
 
@@ -6,8 +6,10 @@ import uuid
 
 from pyspark.sql import functions as F
 
+from tierflow.plans import feed_reports
 from tierflow.plans.incremental import incremental_load
 from tierflow.session import workspace
+from tierflow.sources.tables import read_table
 
 
 def test_runs_continue_windows_and_history(spark, sf0001):
@@ -24,3 +26,13 @@ def test_runs_continue_windows_and_history(spark, sf0001):
     april = F.lit("2025-04-01").cast("timestamp")
     assert {r["JOB_NAME"] for r in after.where(F.col("INCR_END_DATE") == april).collect()} == {task}
     assert after.where((F.col("JOB_NAME") == task) & (F.col("INCR_START_DATE") >= april)).isEmpty()
+
+
+def test_validation_stores_accepted_rows_unchanged(spark, sf0001, monkeypatch):
+    ws = workspace(spark)
+    monkeypatch.setattr(feed_reports, "workspace", lambda _: ws)
+    refused = feed_reports.feed_validation(spark, sf0001)
+    accepted, feed = spark.table(ws.table("employee_accepted")), read_table(spark, sf0001, "employee_feed")
+    assert accepted.columns == feed.columns
+    assert accepted.unionByName(refused.select(*feed.columns)).exceptAll(feed).isEmpty()
+    assert accepted.count() + refused.count() == feed.count()

@@ -84,11 +84,12 @@ def feed_validation(spark: SparkSession, data_dir: str, now: str = "2025-01-01 0
     """Quarantine feed rows that a history load cannot use or place, with reasons.
 
     The quarantined rows are written to the quarantine table and returned;
-    accepted rows flow on as a DataFrame (``validate_feed``) without a copy.
+    accepted rows go on unchanged to the table ``employee_accepted``.
     """
     live, _ = _feeds(spark, data_dir)
     ws = workspace(spark)
-    _, bad = validate_feed(live, read_table(spark, data_dir, "department_feed"), ts_lit(now))
+    good, bad = validate_feed(live, read_table(spark, data_dir, "department_feed"), ts_lit(now))
+    replace_contents(spark, ws, ws.table("employee_accepted"), "employee_accepted", good)
     replace_contents(spark, ws, ws.table("employee_quarantine"), "employee_quarantine", bad)
     return spark.table(ws.table("employee_quarantine"))
 
