@@ -127,6 +127,16 @@ def test_leaks_with_other_values_are_found(spark):
     assert sorted(row["doc_id"] for row in decontaminate.remove_leaks(docs, benchmark).collect()) == [3, 4, 5, 6]
 
 
+def test_short_items_and_names_at_sentence_starts_are_found(spark):
+    items = ["Anna has 3 apples and buys 4 more. Anna eats 2", "which planet has the largest known moon", "the old clock strikes again at the ninth hour today"]
+    changed = ["Tom has 5 apples and buys 8 more. Tom eats 6", items[1], items[2].replace("again", "twice")]
+    rows = [(10 * number + ahead, f"{prose(ahead, 20 + ahead)} {text}. {prose(99, 9)}") for number, text in enumerate(changed) for ahead in range(6)]
+    docs = spark.createDataFrame([*rows, (90, "which planet has the largest rings")], "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id bigint, text string")
+    found = {(row["doc"], row["item"]) for row in decontaminate.find_leaks(docs, benchmark).collect()}
+    assert found == {(key, key // 10) for key, _ in rows}
+
+
 def test_packing_places_every_token_once(docs, texts):
     rows = packing.pack(packing.tokenize(docs, with_ids=True)).collect()
     slow = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))

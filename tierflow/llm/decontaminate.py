@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from tierflow.llm.common import stage, whole_text
 
 WINDOW = 8
-STRIDE = 6
 MIN_LITERALS = 4
 MIN_COVERAGE = 0.5
 # Up to this many benchmark windows (24 bytes each) are sent to every executor.
@@ -26,6 +25,9 @@ BROADCAST_WINDOWS = 1_000_000
 NUMBER, NAME, UNIT = "", "", ""
 # What stands between words: blanks, punctuation and symbols of ASCII, Latin-1 and the general blocks.
 SEPARATORS = r"[\x00-/:-@\[-`{-\xbf\xd7\xf7\u2000-\u2bff\u3000-\u303f]+"
+# Words that often begin a sentence or title and are no names.
+OPENERS = ("A|An|And|Are|As|At|But|By|Can|Did|Do|Does|For|From|He|How|I|If|In|Is|It|Let|Of|On|Or|She|That|The|Then|There|These|They|This|"
+           "To|Was|We|Were|What|When|Where|Which|While|Who|Whose|Why|With|You")
 # Measures that may follow a number.
 UNITS = ("mm|cm|m|km|mg|g|kg|t|ml|cl|l|s|min|h|meters|metres|kilometers|kilometres|miles|feet|inches|grams|kilograms|"
          "pounds|ounces|liters|litres|gallons|seconds|minutes|hours|days|weeks|months|years|dollars|cents|euros|percent|"
@@ -38,8 +40,8 @@ def _plain(text: Column) -> Column:
 
 
 def _names(text: Column) -> Column:
-    """A placeholder for each capitalised word that does not begin a sentence."""
-    return F.regexp_replace(text, r" (?<=[\p{L}\p{N},;] )\p{Lu}\p{L}*", " " + NAME)
+    """A placeholder for each capitalised word, also at the start of a sentence, that is no common opening word."""
+    return F.regexp_replace(text, rf"(?=\p{{Lu}})(?<![\p{{L}}\p{{N}}])(?!(?:{OPENERS})(?!\p{{L}}))\p{{Lu}}\p{{L}}*", NAME)
 
 
 def _numbers(text: Column) -> Column:
@@ -65,20 +67,29 @@ def once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _windows(template: Column, stride: int) -> Column:
-    """Hash and place of every ``stride``-th window; NULL for a text shorter than one."""
-    def hashed(words: Column) -> Column:
-        places = F.sequence(F.lit(0), F.greatest(F.size(words) - WINDOW, F.lit(0)), F.lit(stride))
-        windows = F.transform(places, lambda i: F.struct(F.xxhash64(F.slice(words, i + 1, WINDOW)).alias("hash"), i.alias("place")))
-        return F.when(F.size(words) >= WINDOW, windows)
-    return once(template, hashed)
+def _windows(template: Column, widths: list[int]) -> Column:
+    """Hash and place of every window of each width; a text shorter than a width is one window."""
+    def hashed(words: Column, width: int) -> Column:
+        places = F.sequence(F.lit(0), F.greatest(F.size(words) - width, F.lit(0)))
+        return F.transform(places, lambda i: F.struct(F.xxhash64(F.slice(words, i + 1, width)).alias("hash"), i.alias("place")))
+    return once(template, lambda words: F.flatten(F.array(*[hashed(words, width) for width in widths])))
 
 
 def _item_windows(items: DataFrame) -> DataFrame:
-    """All windows of the benchmark that hold enough words of their own."""
-    literals = F.expr(f"size(filter(slice(template, window.place + 1, {WINDOW}), w -> w not in ('{NUMBER}', '{NAME}', '{UNIT}')))")
-    return (items.select("item", "template", F.explode(_windows(F.col("template"), 1)).alias("window"))
-            .where(literals >= MIN_LITERALS).select("item", "window.hash", F.col("window.place").alias("item_place")))
+    """All windows of the benchmark that hold enough words of their own.
+
+    An item of up to ``WINDOW`` words is one window. One of less than two
+    windows also has windows of half its length, so that a changed word in its
+    middle leaves one whole.
+    """
+    n = F.size("template")
+    widths = F.array_distinct(F.array(F.least(n, F.lit(WINDOW)), F.when((n > WINDOW) & (n < 2 * WINDOW), F.floor(n / 2).cast("int"))
+                                      .otherwise(F.least(n, F.lit(WINDOW)))))
+    cut = items.select("item", "template", F.explode(widths).alias("width"))
+    cut = cut.select("*", F.explode(F.sequence(F.lit(0), F.size("template") - F.col("width"))).alias("item_place"))
+    cut = cut.select("item", "width", "item_place", F.expr("slice(template, item_place + 1, width)").alias("window"))
+    literals = F.expr(f"size(filter(window, w -> w not in ('{NUMBER}', '{NAME}', '{UNIT}')))")
+    return cut.where(literals >= MIN_LITERALS).select("item", "width", F.xxhash64("window").alias("hash"), "item_place")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", key: str = "doc_id",
@@ -89,17 +100,20 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", key: s
     and text hash, the item's key, the word where the item begins, the share
     of its words found there, and how many placeholders hold another value.
     An item counts when at least half of its template is there and its values
-    correspond. Every shared run of 13 template words is found; items of
-    fewer than eight words are not searched for. Missing texts count as empty;
-    rows with the same key and text count as one document.
+    correspond. At least eight words must be there, or all of a shorter item.
+    Every shared run of eight template words is found, four of them no
+    placeholders; items with fewer than four such words are not searched for.
+    Missing texts count as empty; rows with the same key and text count as one
+    document.
     """
     items = stage(benchmark.select(F.col(item).alias("item"), whole_text(item_text).alias("item_text")).distinct()
                   .select("item", words_of(F.col("item_text")).alias("words"), template_of(F.col("item_text")).alias("template")),
                   "benchmark")
     known = stage(_item_windows(items), "benchmark-windows")
+    widths = sorted(row["width"] for row in known.select("width").distinct().collect()) or [WINDOW]
     known = F.broadcast(known) if known.count() <= BROADCAST_WINDOWS else known
     keyed = docs.select(F.col(key).alias("doc"), F.xxhash64(whole_text(text)).alias("content"), whole_text(text).alias("body"))
-    listed = (keyed.select("doc", "content", F.explode(_windows(template_of(F.col("body")), STRIDE)).alias("window"))
+    listed = (keyed.select("doc", "content", F.explode(_windows(template_of(F.col("body")), widths)).alias("window"))
               .select("doc", "content", "window.hash", "window.place"))
     meetings = stage(listed.join(known, "hash").select("doc", "content", "item", (F.col("place") - F.col("item_place")).alias("place"))
                      .distinct(), "meetings")
@@ -120,7 +134,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", key: s
     slots = F.expr(f"array_distinct(transform(filter(same, p -> p.kind in ('{NUMBER}', '{NAME}', '{UNIT}')), p -> struct(p.own, p.other)))")
     return (stage(same, "laid").withColumn("slots", slots)
             .withColumn("coverage", F.size("same") / F.col("n"))
-            .where((F.col("coverage") >= MIN_COVERAGE) & F.expr("size(array_distinct(slots.own)) = size(slots)"))
+            .where((F.col("coverage") >= MIN_COVERAGE) & (F.size("same") >= F.least("n", F.lit(WINDOW))) & F.expr("size(array_distinct(slots.own)) = size(slots)"))
             .groupBy("doc", "content", "item")
             .agg(F.max(F.struct("coverage", "place", F.expr("size(filter(slots, s -> s.own <> s.other))").alias("changed"))).alias("best"))
             .select("doc", "content", "item", "best.place", "best.coverage", "best.changed"))
