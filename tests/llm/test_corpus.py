@@ -123,8 +123,17 @@ def test_leaks_with_other_values_are_found(spark):
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
     benchmark = spark.createDataFrame([(7, item), (7, item), (8, None), (9, "too short")], "item_id bigint, text string")
     found = {(row["doc"], row["item"]): row["changed"] for row in decontaminate.find_leaks(docs, benchmark).collect()}
-    assert found == {(1, 7): 0, (2, 7): 4}
-    assert sorted(row["doc_id"] for row in decontaminate.remove_leaks(docs, benchmark).collect()) == [3, 4, 5, 6]
+    assert found == {(1, 7): 0, (2, 7): 4, (3, 7): 1}
+    assert sorted(row["doc_id"] for row in decontaminate.remove_leaks(docs, benchmark).collect()) == [4, 5, 6]
+
+
+def test_values_decide_only_weak_matches(spark):
+    item = "the shop sells 2 apples at 2 dollars each and then gives every single customer a paper bag for free today"
+    weak = " ".join(item.split()[:13]) + " " + prose(5, 7)
+    rows = [(1, item.replace("2", "3", 1).replace("at 2", "at 5")), (2, weak.replace("2", "3", 1).replace("at 2", "at 5")), (3, weak.replace("2", "3"))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([(7, item)], "item_id bigint, text string")
+    assert sorted(row["doc"] for row in decontaminate.find_leaks(docs, benchmark).collect()) == [1, 3]
 
 
 def test_short_items_and_names_at_sentence_starts_are_found(spark):

@@ -3,8 +3,9 @@
 Texts become templates: every number, name and unit turns into a placeholder of
 its kind. Windows of template words are hashed and joined with those of the
 benchmark. Where windows meet, the whole item is laid over the document, word
-by word, and the values in the placeholders must correspond: whatever stands
-for one value of the item must be the same throughout.
+by word. Where most of its own words are there, that settles it. A weaker match
+also needs values that correspond: what stands for one value of the item should
+be the same throughout.
 """
 
 from __future__ import annotations
@@ -19,6 +20,10 @@ from tierflow.llm.common import stage, whole_text
 WINDOW = 8
 MIN_LITERALS = 4
 MIN_COVERAGE = 0.5
+# From this share of an item's own words on, its values may differ in any way.
+SURE_LITERALS = 0.8
+# Below it, so many of the different pairs of values must be the only ones of their item value.
+MIN_CONSISTENT = 0.75
 # Up to this many benchmark windows (24 bytes each) are sent to every executor.
 BROADCAST_WINDOWS = 1_000_000
 
@@ -99,8 +104,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", key: s
     Returns (doc, content, item, place, coverage, changed): the document's key
     and text hash, the item's key, the word where the item begins, the share
     of its words found there, and how many placeholders hold another value.
-    An item counts when at least half of its template is there and its values
-    correspond. At least eight words must be there, or all of a shorter item.
+    An item counts when at least half of its template is there, and either
+    four fifths of its own words or values that mostly correspond. At least eight words must be there, or all of a shorter item.
     Every shared run of eight template words is found, four of them no
     placeholders; items with fewer than four such words are not searched for.
     Missing texts count as empty; rows with the same key and text count as one
@@ -121,20 +126,24 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", key: s
     found = meetings.select(F.col("doc").alias("_doc"), F.col("content").alias("_content")).distinct()
     texts = (keyed.join(found, keyed["doc"].eqNullSafe(found["_doc"]) & (keyed["content"] == found["_content"]), "left_semi")
              .dropDuplicates(["doc", "content"]))
+    kinds = f"'{NUMBER}', '{NAME}', '{UNIT}'"
     laid = (meetings.withColumnsRenamed({"doc": "_doc", "content": "_content", "item": "_item"})
             .join(texts, F.col("_doc").eqNullSafe(F.col("doc")) & (F.col("_content") == F.col("content")))
             .join(items, F.col("_item").eqNullSafe(F.col("item")))
             .select("doc", "content", "item", "place", F.size("words").alias("n"), "words", "template",
+                    F.expr(f"size(filter(template, w -> w not in ({kinds})))").alias("own_words"),
                     words_of(F.col("body")).alias("doc_words"), template_of(F.col("body")).alias("doc_template")))
-    same = laid.select("doc", "content", "item", "place", "n", once(F.struct("doc_words", "doc_template"), lambda doc: F.filter(
+    same = laid.select("doc", "content", "item", "place", "n", "own_words", once(F.struct("doc_words", "doc_template"), lambda doc: F.filter(
         F.transform(F.sequence(F.lit(0), F.col("n") - 1), lambda i: F.struct(
             F.get("template", i).alias("kind"), F.get(doc["doc_template"], F.col("place") + i).alias("doc_kind"),
             F.get("words", i).alias("own"), F.get(doc["doc_words"], F.col("place") + i).alias("other"))),
         lambda pair: pair["kind"] == pair["doc_kind"])).alias("same"))
-    slots = F.expr(f"array_distinct(transform(filter(same, p -> p.kind in ('{NUMBER}', '{NAME}', '{UNIT}')), p -> struct(p.own, p.other)))")
+    slots = F.expr(f"array_distinct(transform(filter(same, p -> p.kind in ({kinds})), p -> struct(p.own, p.other)))")
+    sure = F.expr(f"size(filter(same, p -> p.kind not in ({kinds}))) >= {SURE_LITERALS} * own_words")
+    consistent = F.expr(f"size(filter(slots, s -> size(filter(slots, t -> t.own = s.own)) = 1)) >= {MIN_CONSISTENT} * size(slots)")
     return (stage(same, "laid").withColumn("slots", slots)
             .withColumn("coverage", F.size("same") / F.col("n"))
-            .where((F.col("coverage") >= MIN_COVERAGE) & (F.size("same") >= F.least("n", F.lit(WINDOW))) & F.expr("size(array_distinct(slots.own)) = size(slots)"))
+            .where((F.col("coverage") >= MIN_COVERAGE) & (F.size("same") >= F.least("n", F.lit(WINDOW))) & (sure | consistent))
             .groupBy("doc", "content", "item")
             .agg(F.max(F.struct("coverage", "place", F.expr("size(filter(slots, s -> s.own <> s.other))").alias("changed"))).alias("best"))
             .select("doc", "content", "item", "best.place", "best.coverage", "best.changed"))
