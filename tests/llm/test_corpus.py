@@ -245,6 +245,16 @@ def test_visible_text(source, text):
     assert html_text.visible_text(source or "") == text
 
 
+@pytest.mark.parametrize("source, text", [
+    ('<p title="A hidden gem">Ruby</p>', "Ruby"), ('<p class="nav hidden wide">Home</p>', "Home"), ("<p data-style='display:none'>a</p>", "a"),
+    ("a<p hidden>b</p><p style='color:red; Display : none'>c</p><p style=visibility:hidden>d</p>", "a"),
+    ("Sum <math><mi>x</mi><mo>+</mo><mn>1</mn><annotation>plus</annotation></math>", "Sum x+1"),
+    ("<svg><title/><defs><text>no</text></defs><path d='M0'/><text>label</text></svg>", "label"),
+    ("<p>Pick <select><option>one<option>two</select> now</p>", "Pick\none\ntwo\nnow"), ("<textarea>\nx &amp; <b>y\nz</textarea> end", "x & <b>y\nz end")])
+def test_only_hidden_elements_are_left_out(source, text):
+    assert html_text.visible_text(source) == text
+
+
 def test_empty_tables(spark, empty):
     nothing = [simhash.group_near_duplicates(empty), chunks.remove_repeats(empty), packing.pack(packing.tokenize(empty)),
                sharding.assign_shards(empty, F.octet_length("text")), syncmers.compare_versions(empty, "text", ("lang",)),

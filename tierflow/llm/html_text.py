@@ -23,25 +23,46 @@ TAG_NAME = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)")
 # After so many tags with unbalanced quotes, a page's tags end at the next ">" whatever the quotes say.
 UNBALANCED = 100
 SPACE = re.compile(r"[ \t\n\r\f]+")
-HIDDEN_STYLE = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|style\s*=\s*["']?[^"'>]*(?:display\s*:\s*none|visibility\s*:\s*hidden)""", re.I)
-START_NUMBER = re.compile(r"""\bstart\s*=\s*["']?(-?\d{1,9})""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+)))?""")
+MAY_HIDE = re.compile("hidden|style", re.I)
+START_NUMBER = re.compile(r"\s*([+-]?\d{1,9})")
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style xmp iframe noembed noframes textarea title".split())
-HIDDEN = frozenset("head script style title template noscript noembed noframes iframe object audio video canvas svg math "
-                   "datalist select textarea".split())
+HIDDEN = frozenset("head script style title template noscript noembed noframes iframe object audio video canvas datalist".split())
+# Parts of drawings and formulas that are not shown.
+UNSEEN_PARTS = frozenset("defs desc metadata symbol clippath mask annotation annotation-xml".split())
 # Blocks with an empty line around them, and blocks that only begin a new line.
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl blockquote pre table figure fieldset hr menu".split())
 BLOCKS = SPACED | frozenset("address article aside body center dd details dialog div dt footer form header hgroup html legend li main "
-                            "nav search section summary figcaption caption".split())
+                            "nav search section summary figcaption caption option optgroup".split())
 # A start tag ends these open elements, looked for up to the nearest of the elements that bound them.
 IMPLIED_END = {
     "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
     "tr": ({"tr", "td", "th", "caption"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
     "tbody": ({"thead", "tbody", "tfoot", "caption"}, {"table"}), "thead": ({"tbody", "caption"}, {"table"}),
     "tfoot": ({"thead", "tbody", "caption"}, {"table"}), "body": ({"head"}, set()),
+    "option": ({"option"}, {"select", "datalist", "optgroup"}), "optgroup": ({"option", "optgroup"}, {"select"}),
 }
-SCOPES = frozenset("table td th caption html object".split())
+SCOPES = frozenset("table td th caption html object select".split())
+
+
+def attributes_of(tag: str) -> dict[str, str]:
+    """Attributes of a start tag by lower-cased name; the first of a name counts."""
+    found: dict[str, str] = {}
+    for name, *values in ATTRIBUTE.findall(tag):
+        found.setdefault(name.lower(), html.unescape("".join(values)))
+    return found
+
+
+def hides(tag: str) -> bool:
+    """Whether the attributes of a start tag hide its element."""
+    if not MAY_HIDE.search(tag):
+        return False
+    found = attributes_of(tag)
+    style = {name.strip().lower(): value.lower().replace("!important", "").strip()
+             for name, _, value in (part.partition(":") for part in found.get("style", "").split(";"))}
+    return "hidden" in found or style.get("display") == "none" or style.get("visibility") in ("hidden", "collapse")
 
 
 class Flow:
@@ -62,6 +83,7 @@ class Flow:
             for more in rest:
                 self.end_line(force=True)
                 self._put(more)
+            self.blank = value[-1] in " \n"
             return
         value = SPACE.sub(" ", value)
         if self.blank:
@@ -119,6 +141,10 @@ class Page:
         self.lists: list[list] = []
         self.tables: list[tuple[Flow, list]] = []
 
+    def in_drawing(self) -> bool:
+        """Whether a drawing or formula is open, where a tag can end its own element."""
+        return self.names["svg"] + self.names["math"] > 0
+
     def start(self, name: str, attributes: str) -> None:
         if name in BLOCKS:
             self.close_until({"p"}, SCOPES)
@@ -126,7 +152,7 @@ class Page:
             ends, bounds = IMPLIED_END[name]
             while self.close_until(ends, bounds | {"table"}):
                 pass
-        hide = name in HIDDEN or bool(attributes) and HIDDEN_STYLE.search(attributes) is not None
+        hide = name in HIDDEN or name in UNSEEN_PARTS and self.in_drawing() or bool(attributes) and hides(attributes)
         if name in VOID:
             if not self.hidden and not hide and name in ("br", "hr"):
                 self.flow.end_line(force=name == "br") if name == "br" else self.flow.block(True)
@@ -137,7 +163,7 @@ class Page:
             if name in BLOCKS:
                 self.flow.block(name in SPACED and not (name in ("ul", "ol") and self.lists))
             if name in ("ul", "ol", "menu"):
-                number = START_NUMBER.search(attributes) if name == "ol" else None
+                number = START_NUMBER.match(attributes_of(attributes).get("start", "")) if name == "ol" else None
                 self.lists.append([name, int(number[1]) if number else 1])
                 state = self.flow.indent
             elif name in ("li", "dd", "blockquote"):
@@ -149,7 +175,7 @@ class Page:
                     kind[1] += 1
                     self.flow.mark = mark
                 self.flow.indent += " " * len(mark)
-            elif name == "pre":
+            elif name in ("pre", "textarea"):
                 self.kept += 1
             elif name == "table":
                 self.tables.append((self.flow, []))
@@ -188,7 +214,7 @@ class Page:
             self.lists.pop()
         elif name in ("li", "dd", "blockquote"):
             self.flow.indent, self.flow.mark = state, ""
-        elif name == "pre":
+        elif name in ("pre", "textarea"):
             self.kept -= 1
         elif name in ("td", "th") and state is not None:
             self.tables[-1][1][-1].append(self.flow.result())
@@ -238,9 +264,12 @@ def visible_text(source: str) -> str:
         name = name.lower()
         if not closing:
             page.start(name, attributes)
-            if name in RAW:
+            if attributes.endswith("/") and name not in VOID and page.in_drawing():
+                page.close()
+            elif name in RAW:
                 end = re.compile(f"</{name}[\\s/>]", re.I).search(source, at)
-                page.text(source[at:end.start() if end else len(source)])
+                inside = source[at:end.start() if end else len(source)]
+                page.text(inside.removeprefix("\n") if name == "textarea" else inside)
                 at = end.start() if end else len(source)
         elif name == "br":
             page.start("br", "")
