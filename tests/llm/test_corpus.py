@@ -198,6 +198,13 @@ def test_toxic_words_are_learnt(spark):
     assert all(0 <= row["score"] <= 1 for row in scored) and set(thresholds) == {"en"}
 
 
+def test_rare_languages_get_thresholds_from_rows_outside_the_sample(spark):
+    # Made-up insults in made-up prose.
+    rows = [(i, prose(i, 20) + (" grumpf" if i % 3 == 0 else ""), "en" if i % 8 else "es", int(i % 3 == 0)) for i in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, toxic int")
+    assert set(toxicity.fit(docs.drop("toxic"), docs.select("doc_id", "toxic"), sample=300)[1]) == {"en", "es"}
+
+
 def test_fingerprints_of_edited_texts(docs):
     edited = docs.withColumn("edited", F.concat(F.expr("left(text, length(text) - 30)"), F.lit(prose(77, 6))))
     rows = syncmers.compare_versions(edited.withColumn("same", F.col("text")), "text", ("edited", "same")).collect()

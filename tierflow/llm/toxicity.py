@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierflow.llm.common import slices, small_batches, utf8, whole_text
+from tierflow.llm.common import slices, small_batches, stage, utf8, whole_text
 
 BUCKETS = 1 << 15
 PREFIX = 4
@@ -23,6 +23,8 @@ WIDTHS = (1, 2, 3)
 FILTERS = 8
 DIMENSIONS = 8
 SAMPLE = 6_000
+# Bars of a score histogram for each unit of log odds.
+BARS = 64
 
 _FACTOR = 0x9E3779B97F4A7C15
 _INVERSE = pow(_FACTOR, -1, 1 << 64)
@@ -149,50 +151,72 @@ class TextClassifier:
                 self.embeddings[-1] = 0
 
 
-def best_threshold(scores: np.ndarray, labels: np.ndarray) -> float:
-    """The threshold with the best F1, half way between the scores on its two sides."""
-    order = np.argsort(-scores)
-    hits = np.cumsum(labels[order])
-    f1 = 2 * hits / (np.arange(1, len(scores) + 1) + max(labels.sum(), 1))
-    f1[:-1][scores[order][1:] == scores[order][:-1]] = 0  # equal scores fall on the same side
-    last = int(f1.argmax())
-    below = scores[order][last + 1] if last + 1 < len(scores) else 0.0
-    return float((scores[order][last] + below) / 2)
+def best_threshold(places: np.ndarray, rows: np.ndarray, toxic: np.ndarray) -> float:
+    """The log odds with the best F1, half way between the histogram's bars on its two sides.
+
+    ``places`` are the numbers of the bars, each ``1 / BARS`` wide, and the
+    others count the rows and the toxic ones in each.
+    """
+    order = np.argsort(-places)
+    places, rows, toxic = places[order], rows[order], toxic[order]
+    last = int((2 * np.cumsum(toxic) / (np.cumsum(rows) + max(toxic.sum(), 1))).argmax())
+    below = places[last + 1] + 1 if last + 1 < len(places) else places[last]
+    return float((places[last] + below) / 2 / BARS)
+
+
+def _chance(odds: float) -> float:
+    return float(1 / (1 + np.exp(-odds)))
+
+
+def _calibrate(model: TextClassifier, docs: DataFrame, labels: DataFrame, key: str) -> dict[str, float]:
+    """Set the model's shift and return each language's threshold, from histograms of all labelled rows."""
+    @F.arrow_udf("int")
+    def bar(texts: pa.Array) -> pa.Array:
+        table = model.projected()
+        found = [model.logits(piece.column(0), table) for piece in slices(pa.record_batch([texts], ["text"]), limit=1 << 18)]
+        return pa.array(np.floor(np.concatenate(found).clip(-30, 30) * BARS).astype(np.int32) if found else np.empty(0, np.int32))
+
+    scored = (docs.join(labels, key).select(key, F.struct(bar("_text").alias("bar"), "_lang", "_label").alias("row"))
+              .groupBy(key).agg(F.max("row").alias("row")).select("row.*"))
+    bars = stage(scored.groupBy("_lang", "bar").agg(F.count("*").alias("n"), F.sum("_label").alias("toxic")), "score-bars")
+
+    def arrays(some: pa.Table) -> list[np.ndarray]:
+        return [some[name].to_numpy() for name in ("bar", "n", "toxic")]
+    whole = bars.groupBy("bar").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic")).toArrow()
+    if whole.num_rows and pc.sum(whole["toxic"]).as_py():
+        model.shift = -best_threshold(*arrays(whole))
+    enough = bars.groupBy("_lang").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic")).where("n >= 50 and toxic >= 10")
+    own = bars.join(enough.select("_lang"), "_lang", "left_semi").toArrow()
+    return {name: _chance(best_threshold(*arrays(own.filter(pc.equal(own["_lang"], name)))) + model.shift)
+            for name in sorted(pc.unique(own["_lang"]).to_pylist())}
 
 
 def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, text: str = "text", key: str = "doc_id",
         label: str = "toxic", language: str = "lang") -> tuple[TextClassifier, dict[str, float]]:
-    """Train on at most ``sample`` labelled documents and calibrate thresholds by language.
+    """Train on at most ``sample`` labelled documents and calibrate thresholds by language on all others.
 
-    The sample is taken by a hash of the key. A fifth of it is left out of
-    the training: it sets the scores' scale, so that 0.5 is the best common
-    threshold, and one threshold for each language with at least 50 documents
-    of both kinds together and 10 toxic ones. Rows without key or label are not used.
+    The sample is taken by a hash of the key and leaves out at least a fifth
+    of the labelled documents. All that are left out set the scores' scale, so
+    that 0.5 is the best common threshold, and one threshold for each language
+    with at least 50 documents of both kinds together and 10 toxic ones. Rows
+    without key or label are not used.
     """
-    chosen = (labels.where(F.col(key).isNotNull() & F.col(label).isNotNull()).groupBy(key).agg(F.max(label).alias("_label"))
-              .orderBy(F.xxhash64(key), key).limit(sample))
-    rows = (docs.select(key, whole_text(text).alias("_text"), F.col(language).alias("_lang")).join(F.broadcast(chosen), key)
-            .dropDuplicates([key]).select(F.xxhash64(key).alias("_order"), "_text", "_lang", "_label").toArrow().sort_by("_order"))
+    small_batches()
+    known = stage(labels.where(F.col(key).isNotNull() & F.col(label).isNotNull()).groupBy(key)
+                  .agg(F.max(label).cast("int").alias("_label")), "labels")
+    chosen = known.where(F.pmod(F.xxhash64(key, F.lit(1)), F.lit(5)) != 0).orderBy(F.xxhash64(key), key).limit(sample)
+    chosen = stage(chosen, "training-labels")
+    texts = docs.select(key, whole_text(text).alias("_text"), F.col(language).alias("_lang"))
+    rows = (texts.join(F.broadcast(chosen), key).dropDuplicates([key])
+            .select(F.xxhash64(key).alias("_order"), "_text", "_label").toArrow().sort_by("_order"))
     model = TextClassifier.new()
     wanted = rows["_label"].to_numpy().astype(np.int64)
     if not len(wanted) or wanted.min() == wanted.max():
         model.output[:] = 0
         model.bias = -3.0 if not wanted.any() else 3.0
         return model, {}
-    texts = rows["_text"].combine_chunks()
-    aside = np.arange(len(wanted)) % 5 == 0
-    model.train(texts.filter(pa.array(~aside)), wanted[~aside])
-    held, truth = model.logits(texts.filter(pa.array(aside))).astype(np.float64), wanted[aside]
-    if truth.any():
-        model.shift = -best_threshold(held, truth)
-    scores = 1 / (1 + np.exp(-(held + model.shift)))
-    languages = np.array(rows["_lang"].to_pylist(), object)[aside]
-    thresholds = {}
-    for name in sorted({x for x in languages if x is not None}):
-        own = languages == name
-        if own.sum() >= 50 and truth[own].sum() >= 10:
-            thresholds[name] = best_threshold(scores[own], truth[own])
-    return model, thresholds
+    model.train(rows["_text"].combine_chunks(), wanted)
+    return model, _calibrate(model, texts, known.join(F.broadcast(chosen.select(key)), key, "left_anti"), key)
 
 
 def score_column(model: TextClassifier, text: F.Column) -> F.Column:
