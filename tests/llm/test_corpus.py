@@ -108,6 +108,18 @@ def test_shared_passages_stay_once(docs, texts):
     assert result[11, "own"] == prose(11, 41) and result[130, "own"] is None and result[131, "own"] == ""
 
 
+def test_every_longer_repeat_is_found(spark):
+    passages = [prose(seed, 80)[:230] for seed in range(40)] + ["again " * 50, "ab" * 120, "-" * 240]
+    rows = [(100 * copy + i, f"{prose(500 + 100 * copy + i, 30)} {passage} {prose(900 + 100 * copy + i, 30)}")
+            for copy in (1, 2) for i, passage in enumerate(passages)]
+    found = chunks.repeated_stretches(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {row["doc"] for row in found} >= {200 + i for i in range(len(passages))}
+    text = dict(rows)
+    for row in found:
+        for x in row["stretches"]:
+            assert row["doc"] == x["first"] or text[row["doc"]][x["start"]:x["start"] + 80] in text[x["first"]]
+
+
 def test_cuts_do_not_move_with_text_before():
     text = prose(4, 300).encode()
     cuts = lambda data: {data[i:i + 40] for i in chunks.cut_text(np.frombuffer(data, np.uint8), np.array([0, len(data)])).tolist()}

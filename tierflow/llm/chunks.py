@@ -1,10 +1,10 @@
-"""Repeated passages across documents, found with content-defined chunks.
+"""Repeated passages across documents, found with content-defined cuts.
 
-Texts are cut where a gear rolling hash over the last 16 bytes meets a
-condition, so the cuts depend on nothing but nearby content: text inserted
-further up moves no cut, and a passage is cut alike wherever it stands. Chunks
-are compared by digest. The first place of a chunk in the corpus keeps it;
-stretches of chunks that were seen before are repeats.
+Texts are cut where a gear rolling hash over the last 16 bytes is the smallest
+nearby, so the cuts depend on nothing but nearby content: text inserted further
+up moves no cut, and a passage is cut alike wherever it stands. From every cut,
+the text up to the first cut that makes it long enough is compared by digest.
+The first place of such a span in the corpus keeps it; the others are repeats.
 """
 
 from __future__ import annotations
@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 from tierflow.llm.common import slices, small_batches, stage, utf8, whole_text
 
 WINDOW = 16
-SHORTEST = 16
-CUT_BITS = 5
+REACH = 64
 MIN_REPEAT = 80
 
 # One random 16-bit value for each byte.
@@ -29,49 +28,70 @@ GEAR = np.array([xxhash.xxh32_intdigest(bytes([value])) & 0xFFFF for value in ra
 def cut_text(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Starts of all chunks of the texts that lie end to end in ``data``; each text starts a chunk.
 
-    A cut needs a hash whose top ``CUT_BITS`` bits are zero, no other such
-    place within the ``SHORTEST`` bytes before it, and a character that begins there.
+    A cut follows the last of the smallest hashes among any ``REACH`` in a row,
+    so none of them is without a cut; where content repeats itself, each round has one.
     """
     rolled = GEAR[data]
     for step in (1, 2, 4, 8):
         rolled[step:] += rolled[:-step] << np.uint16(step)
-    hit = rolled < (1 << (16 - CUT_BITS))
     starts = offsets[:-1][np.diff(offsets) > 0]
-    for ahead in range(WINDOW - 1):  # their windows reach back into the text before
-        hit[np.minimum(starts + ahead, len(data) - 1)] = False
-    places = np.flatnonzero(hit)
-    places = places[np.diff(places, prepend=-SHORTEST) >= SHORTEST] + 1
-    places = places[places < len(data)]
-    return np.union1d(places[(data[places] & 0xC0) != 0x80], starts)
-
-
-def chunk_column(text: F.Column) -> F.Column:
-    """Chunks of a text: start and length in characters, and a 128-bit digest."""
-    kind = pa.struct([("start", pa.int32()), ("length", pa.int32()), ("digest", pa.binary())])
+    if len(data) < REACH:
+        return starts
+    least = (rolled.astype(np.int64) << 40) + np.arange(len(data), 0, -1)
+    width = 1
+    while width < REACH:
+        step = min(width, REACH - width)
+        least = np.minimum(least[:-step], least[step:])
+        width += step
+    begins, ends = (np.repeat(x, np.diff(offsets))[:len(least)] for x in (offsets[:-1], offsets[1:]))
+    at = np.arange(len(least))
+    inside = (at >= begins + WINDOW - 1) & (at + REACH <= ends)  # neither hashes nor neighbours of another text
+    places = len(data) - (least[inside] & ((1 << 40) - 1)) + 1
+    places = places[np.diff(places, prepend=-1) != 0]
+    for _ in range(3):  # to where a character begins
+        places = places + ((data[np.minimum(places, len(data) - 1)] & 0xC0) == 0x80)
+    return np.union1d(places[places < len(data)], starts)
+
+
+def span_column(text: F.Column, shortest: int) -> F.Column:
+    """Spans of at least ``shortest`` characters from every cut of a text: start and length in characters, and a 128-bit digest.
+
+    Equal spans in a row, as in a word said over and over, are one; ``more``
+    tells how many characters the last ends after the first.
+    """
+    kind = pa.struct([("start", pa.int32()), ("length", pa.int32()), ("more", pa.int32()), ("digest", pa.binary())])
     small_batches()
 
-    @F.arrow_udf("array<struct<start:int,length:int,digest:binary>>")
-    def chunks(texts: pa.Array) -> pa.Array:
+    @F.arrow_udf("array<struct<start:int,length:int,more:int,digest:binary>>")
+    def spans(texts: pa.Array) -> pa.Array:
         parts = []
         for piece in slices(pa.record_batch([texts], ["text"])):
             data, offsets = utf8(piece.column(0))
             starts = cut_text(data, offsets) if len(data) else np.empty(0, np.int64)
-            ends = np.append(starts[1:], len(data))
+            chars = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))
+            owner = np.searchsorted(offsets, starts, side="right") - 1
+            ends = np.append(starts, len(data))[np.searchsorted(chars[starts], chars[starts] + shortest)]
+            ends = np.minimum(ends, offsets[owner + 1])
+            long = chars[ends] - chars[starts] >= shortest
+            starts, ends, owner = starts[long], ends[long], owner[long]
             raw, digest = data.tobytes(), xxhash.xxh3_128_digest
             digests = [digest(raw[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
-            chars = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))
-            first = np.searchsorted(starts, offsets)
-            begins = chars[offsets[np.searchsorted(offsets, starts, side="right") - 1]]
-            fields = [pa.array((chars[starts] - begins).astype(np.int32)),
-                      pa.array((chars[ends] - chars[starts]).astype(np.int32)), pa.array(digests, pa.binary())]
-            parts.append(pa.ListArray.from_arrays(pa.array(first.astype(np.int32)),
-                                                  pa.StructArray.from_arrays(fields, fields=list(kind))))
+            values = np.frombuffer(b"".join(digests), np.uint64).reshape(-1, 2)
+            new = np.append(True, (values[1:] != values[:-1]).any(1) | (owner[1:] != owner[:-1]) | (starts[1:] > ends[:-1]))[:len(starts)]
+            heads = np.flatnonzero(new)
+            tails = np.append(heads[1:], len(starts))[:len(heads)] - 1
+            begins = chars[offsets[owner[heads]]]
+            fields = [pa.array(x.astype(np.int32)) for x in (
+                chars[starts[heads]] - begins, chars[ends[heads]] - chars[starts[heads]], chars[ends[tails]] - chars[ends[heads]])]
+            first = np.searchsorted(owner[heads], np.arange(len(offsets)))
+            parts.append(pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.StructArray.from_arrays(
+                [*fields, pa.array([digests[i] for i in heads], pa.binary())], fields=list(kind))))
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(kind))
-    return chunks(text)
+    return spans(text)
 
 
 def _stretches(shortest: int):
-    """Join neighbouring repeated chunks of one text; keep stretches of at least ``shortest`` characters."""
+    """Join overlapping and neighbouring repeats of one text; keep stretches of at least ``shortest`` characters."""
     kind = pa.list_(pa.struct([("start", pa.int32()), ("length", pa.int32()), ("first", pa.int64())]))
     small_batches()
 
@@ -79,13 +99,13 @@ def _stretches(shortest: int):
     def stretches(rows: pa.Array) -> pa.Array:
         result = []
         for row in rows:
-            start, length, first = (x.to_numpy(zero_copy_only=False) for x in row.values.flatten())
-            order = np.argsort(start)
-            start, end, first = start[order], (start + length)[order], first[order]
-            heads = np.flatnonzero(np.append(True, start[1:] != end[:-1]))
-            tails = np.append(heads[1:], len(start)) - 1
-            result.append([{"start": int(start[a]), "length": int(end[b] - start[a]), "first": None if first[a] != first[a] else int(first[a])}
-                           for a, b in zip(heads, tails) if end[b] - start[a] >= shortest])
+            found: list[dict] = []
+            for start, end, first in sorted(((x["start"], x["stop"], x["first"]) for x in row.as_py()), key=lambda x: x[:2]):
+                if found and start <= found[-1]["start"] + found[-1]["length"]:
+                    found[-1]["length"] = max(found[-1]["length"], end - found[-1]["start"])
+                else:
+                    found.append({"start": start, "length": end - start, "first": first})
+            result.append([x for x in found if x["length"] >= shortest])
         return pa.array(result, kind)
     return stretches
 
@@ -104,13 +124,17 @@ def repeated_stretches(docs: DataFrame, shortest: int = MIN_REPEAT, text: str =
     the same key and text count as one document; a missing text is empty; rows
     without a key come first.
     """
-    chunks = stage(docs.select(*_identity(key, text), F.explode(chunk_column(F.col(text))).alias("chunk"))
-                   .select("doc", "content", "chunk.*"), "chunks")
+    spans = stage(docs.select(*_identity(key, text), F.explode(span_column(F.col(text), shortest)).alias("span"))
+                  .select("doc", "content", "span.*"), "spans")
     place = F.struct("doc", "content", "start")
-    first = chunks.groupBy("digest").agg(F.min(place).alias("kept"), F.max(place).alias("last"))
-    first = first.where("kept <> last").select("digest", "kept")
-    repeats = chunks.join(first, "digest").where(place != F.col("kept")).select(
-        "doc", "content", F.struct("start", "length", F.col("kept.doc").cast("bigint").alias("first")).alias("chunk"))
+    first = spans.groupBy("digest").agg(F.min(place).alias("kept"), F.max(place).alias("last"), F.max("more").alias("most"))
+    first = first.where("kept <> last or most > 0").select("digest", "kept")
+    # Where a text repeats itself, the kept span stays whole.
+    own = F.col("doc").eqNullSafe(F.col("kept.doc")) & (F.col("content") == F.col("kept.content"))
+    start = F.when(own, F.greatest("start", F.col("kept.start") + F.col("length"))).otherwise(F.col("start"))
+    stop = F.col("start") + F.col("length") + F.col("more")
+    repeats = spans.join(first, "digest").where(start < stop).select(
+        "doc", "content", F.struct(start.alias("start"), stop.alias("stop"), F.col("kept.doc").cast("bigint").alias("first")).alias("chunk"))
     found = repeats.groupBy("doc", "content").agg(F.collect_set("chunk").alias("chunks"))
     return (found.select("doc", "content", _stretches(shortest)("chunks").alias("stretches"))
             .where(F.size("stretches") > 0))
