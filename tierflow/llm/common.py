@@ -61,6 +61,20 @@ def drop_staged(spark: SparkSession) -> int:
     return count
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], members: str = "members") -> DataFrame:
+    """Join rows with the one row of their group, without all rows of a large group meeting in one task.
+
+    ``members`` is the column of ``groups`` that has each group's number of
+    rows. A group with over a thousandth of all rows is joined where its rows
+    are; there are fewer than a thousand of these.
+    """
+    total = groups.agg(F.sum(members)).first()[0] or 0
+    large = F.col(members) * 1000 > total
+    hot = F.broadcast(groups.where(large).drop(members))
+    cold = rows.join(F.broadcast(groups.where(large).select(*keys)), keys, "left_anti").join(groups.where(~large).drop(members), keys)
+    return rows.join(hot, keys).unionByName(cold)
+
+
 def slices(batch: pa.RecordBatch, column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that each piece holds about ``limit`` bytes of text; a longer text is alone in its piece."""
     if not batch.num_rows:

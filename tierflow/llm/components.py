@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierflow.llm.common import stage
+from tierflow.llm.common import join_groups, stage
 
 
-def _lowest(pairs: DataFrame, node: str, other: str) -> DataFrame:
-    return pairs.groupBy(node).agg(F.min(other).alias("low"))
+def _lowest(pairs: DataFrame) -> DataFrame:
+    return stage(pairs.groupBy("a").agg(F.min("b").alias("low"), F.count("*").alias("members")), "lowest")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,19 +19,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     appear. Each round hangs a node's larger neighbours on its smallest one,
     then links its smaller neighbours with each other through the smallest
     (the "star" method), so chains halve and a few rounds suffice. Minima are
-    combined before the shuffle, so a node with very many links costs no more
-    than others; every round is written to the shared folder.
+    combined before the shuffle, and the links of a node with very many stay
+    spread over the tasks; every round is written to the shared folder.
     """
     edges = stage(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
                   "links")
     before = None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        hung = (both.join(_lowest(both, "a", "b"), "a").where("b > a")
-                .select(F.col("b").alias("a"), F.least("a", "low").alias("b")))
-        low = _lowest(hung, "a", "b")
-        joined = hung.join(low, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        edges = stage(joined.unionByName(low.withColumnRenamed("low", "b")).distinct(), "links")
+        hung = stage(join_groups(both, _lowest(both), ["a"]).where("b > a")
+                     .select(F.col("b").alias("a"), F.least("a", "low").alias("b")), "hung-links")
+        low = _lowest(hung)
+        joined = join_groups(hung, low, ["a"]).where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        edges = stage(joined.unionByName(low.select("a", F.col("low").alias("b"))).distinct(), "links")
         now = edges.agg(F.count("*"), F.expr("bit_xor(xxhash64(a, b))"), F.expr("sum(cast(hash(a, b) as bigint))")).first()
         if now == before:
             break
