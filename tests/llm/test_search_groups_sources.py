@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tierflow.llm import lexical_search, minhash, perfect_hash, source_audit
+from tierflow.llm.components import connected_components
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, hash string, members string, n string"
 LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
@@ -95,6 +96,14 @@ def test_groups_equal_all_pairs(docs, rows, sizes):
     assert sorted(map(tuple, found), key=str) == slow_groups(rows)
 
 
+@pytest.mark.parametrize("few", [0, 1000])
+def test_components_of_hubs_chains_and_rings(spark, few):
+    chain, hub, ring = [(i, i + 1) for i in range(40)], [(100, 101 + i) for i in range(50)], [(200 + i, 200 + (i + 1) % 9) for i in range(9)]
+    links = spark.createDataFrame([*chain, *hub, *ring, (300, 300), (7, 3)], "a bigint, b bigint")
+    found = {tuple(row) for row in connected_components(links, few).collect()}
+    assert found == {*((i, 0) for i in range(41)), *((i, 100) for i in range(100, 151)), *((i, 200) for i in range(200, 209))}
+
+
 def test_signatures_estimate_the_common_share():
     draw = np.random.default_rng(1)
     values = np.sort(draw.integers(0, 1 << 63, 3000).astype(np.uint64))

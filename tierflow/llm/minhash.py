@@ -16,6 +16,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +30,8 @@ BANDS, ROWS = 24, 5
 PLACES = BANDS * ROWS
 GROUP_SETS = 256          # candidates that are compared in one task; larger groups are spread
 GROUP_SHINGLES = 1 << 22
-LEADERS = 512             # sets that are sent to all tasks at once, with at most so many shingles together:
+FIRST_LEADERS = 64        # sets that find the core of large groups, and
+LEADERS = 4096            # that are then sent to all tasks at once, with at most so many shingles together:
 LEADER_SHINGLES = 1 << 22
 
 
@@ -159,12 +161,18 @@ def _group_sets(percent: int) -> Callable:
     return run
 
 
-def _links_to(leaders: list[tuple[int, int, np.ndarray]], percent: int) -> Callable:
-    """Links between the sets of a table and given leaders (group, node, shingles) of the same group."""
+def _links_to(leaders: Broadcast, percent: int) -> Callable:
+    """Links that join the sets of a table with all given leaders (group, node, shingles) that they are alike to.
+
+    Each set is linked to one leader, and leaders that sets have in common are
+    linked with each other: no more links than sets and leaders.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values = np.unique(np.concatenate([x[2] for x in leaders.value]))
         placed = [(group, node, np.searchsorted(values, held)) for group, node, held in leaders.value]
+        names = np.array([node for _, node, _ in placed])
+        marked, joined = np.zeros(len(values) + 1, np.int32), np.arange(len(placed))
         for batch in batches:
             if not batch.num_rows:
                 continue
@@ -173,11 +181,18 @@ def _links_to(leaders: list[tuple[int, int, np.ndarray]], percent: int) -> Calla
             starts, flat = np.cumsum(sizes) - sizes, lists.flatten().to_numpy()
             places = np.minimum(np.searchsorted(values, flat), len(values) - 1)
             places[values[places] != flat] = len(values)
-            for group, node, held in placed:
-                marked = np.zeros(len(values) + 1, np.int32)
+            own = np.full(len(nodes), -1)
+            for number, (group, _, held) in enumerate(placed):
+                if not (groups == group).any():
+                    continue
                 marked[held] = 1
-                near = _alike(np.add.reduceat(marked[places], starts), len(held), sizes, percent) & (groups == group) & (nodes != node)
-                yield pa.record_batch([pa.array(nodes[near]), pa.repeat(node, int(near.sum())).cast(pa.int64())], ["a", "b"])
+                near = _alike(np.add.reduceat(marked[places], starts), len(held), sizes, percent) & (groups == group)
+                marked[held] = 0
+                met = np.unique(np.append(joined[own[near & (own >= 0)]], joined[number]))
+                joined[np.isin(joined, met)] = met[0]
+                own[near & (own < 0)] = number
+            yield pa.record_batch([pa.array(nodes[own >= 0]), pa.array(names[own[own >= 0]])], ["a", "b"])
+        yield pa.record_batch([pa.array(names), pa.array(names[joined])], ["a", "b"])
     return run
 
 
@@ -199,7 +214,7 @@ def _group_spread_sets(sets: DataFrame, percent: int, leaders: int, shingles: in
         if core is not None:
             outside = labels.join(core, "root").where("label <> core")
         next_ones = (outside.select("node").withColumn("turn", turn).where(F.col("turn") > last).join(sets, "node")
-                     .orderBy("turn").select("root", "node", "turn", "n").limit(leaders).collect())
+                     .orderBy("turn").select("root", "node", "turn", "n").limit(min(leaders, FIRST_LEADERS) if core is None else leaders).collect())
         if not next_ones:
             return labels.select("node", "label")
         fit = np.searchsorted(np.cumsum([row["n"] for row in next_ones]), shingles)
@@ -247,7 +262,8 @@ def group_similar(docs: DataFrame, words: int = WORDS, percent: int = PERCENT, t
 
     wanted = candidates.select("node", "root", "n", F.col("sample.doc").alias("doc"), F.col("sample.content").alias("content"))
     texts = docs.select(F.col(key).alias("own"), content.alias("own_content"), F.col(text).alias("text"))
-    found = texts.join(wanted, F.col("own").eqNullSafe(F.col("doc")) & (F.col("own_content") == F.col("content")))
+    # Candidates grow with the corpus: their texts come by a shuffle at every size.
+    found = texts.hint("merge").join(wanted, F.col("own").eqNullSafe(F.col("doc")) & (F.col("own_content") == F.col("content")))
     sets = stage(found.select("root", "node", "n", _set_column(F.col("text"), words).alias("shingles")), "shingle-sets")
     labels = (sets.join(large, "root", "left_anti").select("root", "node", "shingles").groupBy("root")
               .applyInArrow(_group_sets(percent), "node bigint, label bigint"))
