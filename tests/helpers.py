@@ -6,7 +6,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ["employee_feed", "employee_deletes", "department_feed", "department_deletes",
-          "load_control", "load_stats", "load_errors", "log_lines", "step_runs", "emp_history"]
+          "load_control", "load_stats", "load_errors", "log_lines", "step_runs", "emp_history", "employee_change_log"]
 
 
 def duck(data_dir: str, sql: str) -> pd.DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from helpers import assert_same_rows, duck
 from tierflow.plans import (audit_reports, audit_sql, bronze, control_jobs, control_sql, feed_reports,
                             feed_sql, history_reports, history_sql, log_reports, log_sql, rebuild,
-                            incremental, silver, silver_sql, source_checks, source_checks_sql)
+                            incremental, silver, silver_sql, source_checks, source_checks_sql, source_time, source_time_sql)
 
 CASES = [
     (bronze.bronze_employee_load, control_sql.BRONZE_EMPLOYEE_LOAD_SQL),
@@ -51,6 +51,8 @@ CASES = [
     (silver.silver_load_step_counts, silver_sql.SILVER_LOAD_STEP_COUNTS_SQL),
     (silver.silver_run_summary, source_checks_sql.SILVER_RUN_SUMMARY_SQL),
     (incremental.bronze_to_silver_catch_up, source_checks_sql.BRONZE_TO_SILVER_CATCH_UP_SQL),
+    (source_time.employee_valid_time_history, source_time_sql.EMPLOYEE_VALID_TIME_HISTORY_SQL),
+    (source_time.late_change_recovery, source_time_sql.LATE_CHANGE_RECOVERY_SQL),
     (source_checks.typed_employee_changes, source_checks_sql.TYPED_EMPLOYEE_CHANGES_SQL),
     (source_checks.source_dimension_reconciliation, source_checks_sql.SOURCE_DIMENSION_RECONCILIATION_SQL),
     (source_checks.history_tenant_backfill, source_checks_sql.HISTORY_TENANT_BACKFILL_SQL),

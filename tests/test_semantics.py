@@ -347,12 +347,12 @@ def test_error_details_are_short_and_exact(spark, tmp_path):
 
 
 def test_tenant_writes_keep_not_null(spark):
-    from tierflow.sinks.tables import overwrite_tenants
+    from tierflow.sinks.tables import write_tenants
     ws = bronze_workspace(spark, control_rows(spark, []))
     table = ws.table("bronze_employees")
     spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{NOT_NULL_PROPERTY}' = 'EMPLOYEE_ID')")
     bad = spark.createDataFrame([], spark.table(table).schema).unionByName(
         spark.range(1).select(F.lit(62).alias("APP_ID"), F.lit(1).alias("ENTITY_ID")), allowMissingColumns=True)
     with pytest.raises(Exception):
-        overwrite_tenants(spark, table, bad, True, [])
+        write_tenants(spark, table, bad, ws.path("refused"))
     assert spark.table(table).count() == 0

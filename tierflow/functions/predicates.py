@@ -8,9 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def for_tenant(df: DataFrame, app_id: int, entity_id: int) -> DataFrame:
-    """Rows of one tenant (application and entity)."""
-    return df.where((F.col("APP_ID") == F.lit(app_id)) & (F.col("ENTITY_ID") == F.lit(entity_id)))
+def for_tenants(tenants: Sequence[tuple[int, int]]) -> Column:
+    """Rows of the given tenants (application and entity); literal lists, so that the filter reaches the scan."""
+    entities: dict[int, list[int]] = {}
+    for app_id, entity_id in tenants:
+        entities.setdefault(app_id, []).append(entity_id)
+    found = F.lit(False)
+    for app_id, ids in entities.items():
+        found = found | ((F.col("APP_ID") == app_id) & F.col("ENTITY_ID").isin(ids))
+    return found
 
 
 def in_window(column: Column, start: Column, end: Column, closed: str = "both") -> Column:

@@ -24,7 +24,7 @@ from tierflow.operators.enrich import department_top_salary, enrich, latest_depa
 from tierflow.operators.history import apply_history
 from tierflow.schemas import COMPARED_COLUMNS, EMP_DIMENSION, EMPLOYEE_COLUMNS, EMPLOYEE_KEY
 from tierflow.session import Workspace, use_utc, workspace
-from tierflow.sinks.tables import create_table, replace_bucketed, truncate
+from tierflow.sinks.tables import create_table, overwrite_partitions, replace_bucketed, truncate
 from tierflow.sources.tables import read_table
 
 DIMENSION = "emp_dept"
@@ -74,22 +74,36 @@ def enriched_batch(usable: DataFrame, live: DataFrame, departments: DataFrame) -
     return enrich(latest, department_top_salary(live), latest_department_names(departments))
 
 
+def quarantine_rows(spark: SparkSession, ws: Workspace, rows: DataFrame, batch: str) -> None:
+    """Keep rows that no history can hold, by batch: a load that is tried again stores them once.
+
+    Rows may carry the batch that staged them in a column ``BATCH``.
+    """
+    table = ws.table(QUARANTINE)
+    if "BATCH" not in rows.columns:
+        rows = rows.withColumn("BATCH", F.lit(batch))
+    if not spark.catalog.tableExists(table):
+        create_table(spark, table, rows.schema, partition_by=["BATCH"])
+    overwrite_partitions(spark, table, rows)
+
+
 def load_silver(spark: SparkSession, ws: Workspace, dim: DataFrame, batch: DataFrame,
-                run: SilverRun, quarantine: DataFrame | None = None) -> SilverResult:
+                run: SilverRun, quarantine: DataFrame | None = None, path: str | None = None) -> SilverResult:
     """Apply an enriched batch to ``dim`` and write the dimension table of ``ws``.
 
-    The write is one commit (new folder, then repoint), so a failure at any
-    step leaves the previous dimension in place.
+    The write is one commit (new folder, by default one of its own choice,
+    then repoint), so a failure at any step leaves the previous dimension in
+    place.
     """
     use_utc(spark)
     table = ws.table(DIMENSION)
     times = [run.clock()]
     if quarantine is not None:
-        quarantine.write.mode("append").saveAsTable(ws.table(QUARANTINE))
+        quarantine_rows(spark, ws, quarantine, f"{run.actor} {run.now.isoformat()}")
     change = apply_history(dim, batch, run.now, run.actor, compare=run.compare,
                            delete_flag=run.delete_flag)
     replace_bucketed(spark, ws, table, DIMENSION, [change.kept, change.reopened, change.first], EMPLOYEE_KEY,
-                     run.buckets, after_part=lambda: times.append(run.clock()))
+                     run.buckets, path, after_part=lambda: times.append(run.clock()))
     c = change.counts
     counters = [
         dict(num_affected_rows=c["closed"], num_updated_rows=c["closed"], num_deleted_rows=c["closed_deleted"]),

@@ -61,14 +61,16 @@ def _run_sql(dim: str, windows: str, now: str) -> str:
     return history_sql(dim, enriched_sql(latest_sql(rows)), now, "silver_emp_dept_load")
 
 
-_BACK, _FIRST, _SECOND = "2024-01-01 00:00:00", "2024-07-01 00:00:00", "2025-01-01 00:00:00"
-_CONTROL = "FROM load_control WHERE starts_with(JOB_NAME, 'stage_employee_') GROUP BY APP_ID, ENTITY_ID"
-_END = f"max(CASE WHEN LAST_JOB_STATUS = 'SUCCEEDED' THEN {ts(_FIRST)} ELSE {ts(_BACK)} END)"
-BRONZE_TO_SILVER_CATCH_UP_SQL = _run_sql(
-    _run_sql("SELECT * FROM emp_history",
-             f"SELECT APP_ID, ENTITY_ID, max(CASE WHEN LAST_JOB_STATUS = 'SUCCEEDED' THEN {ts(_BACK)} ELSE INCR_START_DATE END) AS opens, "
-             f"{_END} AS ends {_CONTROL}", _FIRST),
-    f"SELECT APP_ID, ENTITY_ID, {_END} AS opens, {ts(_SECOND)} AS ends {_CONTROL}", _SECOND)
+def catch_up_sql(back: str, first: str, last: str) -> str:
+    """The dimension after a run at ``first``, with windows rewound to ``back``, and one at ``last`` that applies all later changes."""
+    control = "FROM load_control WHERE starts_with(JOB_NAME, 'stage_employee_') GROUP BY APP_ID, ENTITY_ID"
+    end = f"max(CASE WHEN LAST_JOB_STATUS = 'SUCCEEDED' THEN {ts(first)} ELSE {ts(back)} END)"
+    opens = f"max(CASE WHEN LAST_JOB_STATUS = 'SUCCEEDED' THEN {ts(back)} ELSE INCR_START_DATE END)"
+    begun = _run_sql("SELECT * FROM emp_history", f"SELECT APP_ID, ENTITY_ID, {opens} AS opens, {end} AS ends {control}", first)
+    return _run_sql(begun, f"SELECT APP_ID, ENTITY_ID, {end} AS opens, {ts(last)} AS ends {control}", last)
+
+
+BRONZE_TO_SILVER_CATCH_UP_SQL = catch_up_sql("2024-01-01 00:00:00", "2024-07-01 00:00:00", "2025-01-01 00:00:00")
 
 SILVER_RUN_SUMMARY_SQL = f"""
 WITH b AS ({latest_sql(window_rows_sql("2024-01-01 00:00:00", "2024-07-01 00:00:00"))}),

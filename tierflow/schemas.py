@@ -74,6 +74,13 @@ LOAD_ERRORS = _struct(
     ("ERROR_SEVERITY", S), ("ERROR_TYPE", S), ("APP_ID", I), ("ENTITY_ID", I),
 )
 
+# Batches staged by bronze loads, one row per run and tenant; history loads apply those that they have not yet.
+STAGED_BATCHES = _struct(
+    ("BATCH", L), ("KIND", S), ("APP_ID", I), ("ENTITY_ID", I), ("FOLDER", S), ("STAGED_ROWS", L), ("STAGED_AT", TS),
+)
+# Dimension versions: noted before they are published, confirmed afterwards.
+HISTORY_COMMITS = _struct(("LAST_BATCH", L), ("LOCATION", S), ("CONFIRMED", T.BooleanType()))
+
 # Columns declared VARCHAR(100) in the control and audit tables.
 VARCHAR_100 = {
     "load_control": ["JOB_NAME", "LAST_JOB_STATUS", "CREATED_BY", "UPDATED_BY"],

@@ -4,8 +4,8 @@ Parquet tables have no row-level update, so a table that depends on its own
 previous contents (control table, dimension) is rewritten: the new contents
 go to a fresh folder and the catalog entry is repointed to it with
 ``ALTER TABLE ... SET LOCATION``. Readers see either the old or the new
-version, and a failed write leaves the old data in place. Staging tables are
-replaced per tenant partition; audit tables are appended to.
+version, and a failed write leaves the old data in place. Partitions of staging
+tables are repointed in the same way, tenant by tenant; audit tables are appended to.
 """
 
 from __future__ import annotations
@@ -155,37 +155,54 @@ def append(spark: SparkSession, table: str, df: DataFrame) -> None:
     guarded(spark, table, df.select(*cols)).write.insertInto(table)
 
 
-def overwrite_tenants(spark: SparkSession, table: str, df: DataFrame, has_rows: bool,
-                      empty: Sequence[tuple[int, int]]) -> None:
-    """Replace exactly the loaded tenants' partitions with the rows of ``df``.
-
-    Tenants with rows are replaced by one dynamic-overwrite write; tenants
-    whose batch is empty (``empty``) have their partition dropped, so stale
-    rows never survive an empty load. Partitions of other tenants are
-    untouched.
-    """
-    cols = spark.table(table).columns
+def overwrite_partitions(spark: SparkSession, table: str, df: DataFrame) -> None:
+    """Replace exactly the partitions that ``df`` has rows for; writing the same rows again changes nothing."""
     key = "spark.sql.sources.partitionOverwriteMode"
     previous = spark.conf.get(key, None)
     # insertInto takes the overwrite mode from the session, not from writer options.
     spark.conf.set(key, "dynamic")
     try:
-        if has_rows:
-            # Rebalance by tenant: adaptive execution merges small tenants and splits a hot
-            # one, so each partition gets few, well-sized files and no task takes a third.
-            guarded(spark, table, df.select(*cols)).hint("rebalance", "APP_ID", "ENTITY_ID").write.insertInto(table, overwrite=True)
+        guarded(spark, table, df.select(*spark.table(table).columns)).write.insertInto(table, overwrite=True)
     finally:
         if previous is None:
             spark.conf.unset(key)
         else:
             spark.conf.set(key, previous)
-    if empty:
-        for at in range(0, len(empty), 1000):
-            specs = ", ".join(f"PARTITION (APP_ID={a}, ENTITY_ID={e})" for a, e in empty[at:at + 1000])
-            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")
+
+
+def write_tenants(spark: SparkSession, table: str, df: DataFrame, folder: str) -> None:
+    """Write rows for ``table`` to a new folder, one subfolder per tenant; the table does not show them yet."""
+    # Rebalance by tenant: adaptive execution merges small tenants and splits a hot
+    # one, so each partition gets few, well-sized files and no task takes a third.
+    rows = guarded(spark, table, df.select(*spark.table(table).columns)).hint("rebalance", "APP_ID", "ENTITY_ID")
+    rows.write.mode("errorifexists").partitionBy("APP_ID", "ENTITY_ID").parquet(folder)
+
+
+def point_tenants(spark: SparkSession, table: str, folder: str, tenants: Sequence[tuple[int, int]]) -> None:
+    """Let ``table`` show what ``write_tenants`` wrote for the given tenants, in place of their earlier rows.
+
+    A tenant without rows there becomes empty. Partitions of other tenants
+    and the files of earlier batches are untouched.
+    """
+    present = {row[0] for row in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+    new = []
+    for app_id, entity_id in tenants:
+        name = f"APP_ID={app_id}/ENTITY_ID={entity_id}"
+        place = f"PARTITION (APP_ID={app_id}, ENTITY_ID={entity_id})"
+        if name in present:
+            spark.sql(f"ALTER TABLE {table} {place} SET LOCATION '{folder}/{name}'")
+        else:
+            new.append(f"{place} LOCATION '{folder}/{name}'")
+    if new:
+        spark.sql(f"ALTER TABLE {table} ADD {' '.join(new)}")
     spark.catalog.refreshTable(table)
 
 
+def location(spark: SparkSession, table: str) -> str:
+    """The folder that holds a table's current rows."""
+    return spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()["data_type"].rstrip("/")
+
+
 def bucket_spec(spark: SparkSession, table: str) -> tuple[int, list[str]] | None:
     """(number of buckets, bucket columns) of a bucketed table, or None."""
     if not spark.catalog.tableExists(table):
