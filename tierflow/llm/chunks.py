@@ -59,10 +59,10 @@ def span_column(text: F.Column, shortest: int) -> F.Column:
     Equal spans in a row, as in a word said over and over, are one; ``more``
     tells how many characters the last ends after the first.
     """
-    kind = pa.struct([("start", pa.int32()), ("length", pa.int32()), ("more", pa.int32()), ("digest", pa.binary())])
+    kind = pa.struct([("start", pa.int32()), ("length", pa.int32()), ("more", pa.int32()), ("low", pa.int64()), ("high", pa.int64())])
     small_batches()
 
-    @F.arrow_udf("array<struct<start:int,length:int,more:int,digest:binary>>")
+    @F.arrow_udf("array<struct<start:int,length:int,more:int,low:bigint,high:bigint>>")
     def spans(texts: pa.Array) -> pa.Array:
         parts = []
         for piece in slices(pa.record_batch([texts], ["text"])):
@@ -75,8 +75,7 @@ def span_column(text: F.Column, shortest: int) -> F.Column:
             long = chars[ends] - chars[starts] >= shortest
             starts, ends, owner = starts[long], ends[long], owner[long]
             raw, digest = data.tobytes(), xxhash.xxh3_128_digest
-            digests = [digest(raw[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
-            values = np.frombuffer(b"".join(digests), np.uint64).reshape(-1, 2)
+            values = np.frombuffer(b"".join([digest(raw[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]), np.int64).reshape(-1, 2)
             new = np.append(True, (values[1:] != values[:-1]).any(1) | (owner[1:] != owner[:-1]) | (starts[1:] > ends[:-1]))[:len(starts)]
             heads = np.flatnonzero(new)
             tails = np.append(heads[1:], len(starts))[:len(heads)] - 1
@@ -85,7 +84,7 @@ def span_column(text: F.Column, shortest: int) -> F.Column:
                 chars[starts[heads]] - begins, chars[ends[heads]] - chars[starts[heads]], chars[ends[tails]] - chars[ends[heads]])]
             first = np.searchsorted(owner[heads], np.arange(len(offsets)))
             parts.append(pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.StructArray.from_arrays(
-                [*fields, pa.array([digests[i] for i in heads], pa.binary())], fields=list(kind))))
+                [*fields, pa.array(values[heads, 0]), pa.array(values[heads, 1])], fields=list(kind))))
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(kind))
     return spans(text)
 
@@ -124,16 +123,19 @@ def repeated_stretches(docs: DataFrame, shortest: int = MIN_REPEAT, text: str =
     the same key and text count as one document; a missing text is empty; rows
     without a key come first.
     """
-    spans = stage(docs.select(*_identity(key, text), F.explode(span_column(F.col(text), shortest)).alias("span"))
-                  .select("doc", "content", "span.*"), "spans")
-    place = F.struct("doc", "content", "start")
-    first = spans.groupBy("digest").agg(F.min(place).alias("kept"), F.max(place).alias("last"), F.max("more").alias("most"))
-    first = first.where("kept <> last or most > 0").select("digest", "kept")
+    texts = stage(docs.select(*_identity(key, text), F.monotonically_increasing_id().alias("id"), span_column(F.col(text), shortest).alias("spans")), "spans")
+    listed = texts.select("id", F.explode("spans").alias("span")).select("id", "span.*")
+    # Most spans stand in one place only. They are told by half of their digest, before places are compared.
+    known = listed.groupBy("low").agg(F.count("*").alias("places"), F.max("more").alias("more")).where("places > 1 or more > 0").select("low")
+    spans = stage(listed.join(known.hint("shuffle_hash"), "low").join(texts.select("id", "doc", "content"), "id").drop("id"), "repeated-spans")
+    place, digest = F.struct("doc", "content", "start"), ["low", "high"]
+    first = spans.groupBy(*digest).agg(F.min(place).alias("kept"), F.max(place).alias("last"), F.max("more").alias("most"))
+    first = first.where("kept <> last or most > 0").select(*digest, "kept")
     # Where a text repeats itself, the kept span stays whole.
     own = F.col("doc").eqNullSafe(F.col("kept.doc")) & (F.col("content") == F.col("kept.content"))
     start = F.when(own, F.greatest("start", F.col("kept.start") + F.col("length"))).otherwise(F.col("start"))
     stop = F.col("start") + F.col("length") + F.col("more")
-    repeats = spans.join(first, "digest").where(start < stop).select(
+    repeats = spans.join(first, digest).where(start < stop).select(
         "doc", "content", F.struct(start.alias("start"), stop.alias("stop"), F.col("kept.doc").cast("bigint").alias("first")).alias("chunk"))
     found = repeats.groupBy("doc", "content").agg(F.collect_set("chunk").alias("chunks"))
     return (found.select("doc", "content", _stretches(shortest)("chunks").alias("stretches"))
