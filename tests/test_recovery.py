@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tierflow.operators.periods import merge_equal
-from tierflow.plans import bronze, incremental
+from tierflow.plans import bronze, incremental, named_sources
 from tierflow.plans.silver import DIMENSION, QUARANTINE, empty_dimension
 from tierflow.schemas import DEPARTMENT_SOURCE, EMPLOYEE_SOURCE, LOAD_CONTROL
 from tierflow.session import workspace
@@ -95,6 +95,22 @@ def test_one_tenants_failure_leaves_the_others_loaded(spark, ws, departments):
     assert spark.table(ws.table(bronze.EMPLOYEES.bronze_table)).count() == 3
 
 
+def test_named_sources_are_matched_by_column_name(spark, ws):
+    live = employees(spark, [(1, 1, 1, 100)]).drop("PHONE_NUMBER")
+    tables = {"hr_dev.dbo.employees_a62": live.select(*[F.col(c).cast("string").alias(c.lower()) for c in reversed(live.columns)]),
+              "hr_dev.del.employees_a62": employees(spark, [(2, 2, 1, 200)]).withColumn("NOTE", F.lit("x"))}
+    asked = []
+
+    def read(_, name):
+        asked.append(name)
+        return tables[name]
+    found = named_sources.load_applications(spark, ws, "dev", [62], bronze.BronzeRun(day(5)), read).collect()
+    assert sorted((row["TRGT_TABLE"], row["EMPLOYEE_ID"], row["SALARY"], row["IS_DELETED"]) for row in found) == [
+        ("hr_dev.stage_a62.employees", 1, 100, "N"), ("hr_dev.stage_a62.employees", 2, 200, "Y")]
+    differences = {row["SOURCE"]: (row["MISSING"], row["EXTRA"]) for row in spark.table(ws.table("source_differences")).collect()}
+    assert asked == list(tables) and differences == {asked[0]: (["PHONE_NUMBER"], []), asked[1]: ([], ["NOTE"])}
+
+
 def test_equal_periods_merge_across_months(spark):
     rows = [(1, day(0), day(20), "a"), (1, day(20), day(50), "a"), (1, day(50), day(90), "a"), (1, day(90), day(91), None),
             (1, day(91), day(95), None), (1, day(96), None, None), (2, day(50), None, "a")]
