@@ -17,6 +17,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tierflow.functions.timecols import ts_lit
 from tierflow.operators.changes import employee_change_order, flag_changes
 from tierflow.operators.enrich import department_top_salary, latest_department_names
 from tierflow.operators.keys import assign_keys
@@ -24,7 +25,7 @@ from tierflow.operators.latest import first_per_key
 from tierflow.plans.silver import DIMENSION
 from tierflow.schemas import (BUSINESS_COLUMNS, DEPARTMENT_KEY, DIMENSION_COLUMNS, EMPLOYEE_COLUMNS,
                               EMPLOYEE_KEY)
-from tierflow.session import use_utc, workspace
+from tierflow.session import Workspace, use_utc, workspace
 from tierflow.sinks.tables import replace_contents
 from tierflow.sources.tables import read_table
 
@@ -32,8 +33,9 @@ from tierflow.sources.tables import read_table
 def daily_versions(live: DataFrame, deletes: DataFrame, departments: DataFrame, first_day: _dt.date,
                    last_day: _dt.date, actor: str) -> DataFrame:
     """All versions after daily loads of windows [d, d+1] for d in [first_day, last_day]."""
-    rows = flag_changes(live, deletes, EMPLOYEE_COLUMNS).where(
-        F.col("EMPLOYEE_ID").isNotNull() & F.col("LAST_UPDATED_DT").isNotNull())
+    in_span = F.col("EMPLOYEE_ID").isNotNull() & F.col("LAST_UPDATED_DT").between(
+        ts_lit(first_day.isoformat()), ts_lit((last_day + _dt.timedelta(days=1)).isoformat()))
+    rows = flag_changes(live.where(in_span), deletes.where(in_span), EMPLOYEE_COLUMNS)
     day = F.to_date("LAST_UPDATED_DT")
     midnight = F.col("LAST_UPDATED_DT") == F.to_timestamp(day)
     windows = F.when(midnight, F.array(day, F.date_sub(day, 1))).otherwise(F.array(day))
@@ -63,17 +65,58 @@ def _enrich_with_day(latest: DataFrame, live: DataFrame, departments: DataFrame)
     return out.select(*BUSINESS_COLUMNS, "APP_ID", "ENTITY_ID", "load_day")
 
 
+VERSIONS = "daily_versions"
+PUBLISHED = "tierflow.published_through"
+
+
+def published_through(spark: SparkSession, view: str) -> _dt.date | None:
+    """The last day whose load the dimension shows; None before the first."""
+    if not spark.catalog.tableExists(view):
+        return None
+    properties = {row["key"]: row["value"] for row in spark.sql(f"SHOW TBLPROPERTIES {view}").collect()}
+    return _dt.date.fromisoformat(properties[PUBLISHED])
+
+
+def publish_day(spark: SparkSession, view: str, versions: str, day: _dt.date) -> None:
+    """Let the dimension show what it held after the load of ``day``: one change in the catalog, no data is written.
+
+    Versions of later days are left out, and versions that those would close are still open.
+    """
+    end = f"TIMESTAMP '{day + _dt.timedelta(days=1)} 00:00:00Z'"
+    open_yet = {"ACTIVE_IND": "'Y'", "EFFECT_END_DT": "NULL", "LAST_UPDATED_DT": "NULL", "UPDATED_BY": "NULL"}
+    columns = [f"CASE WHEN EFFECT_END_DT <= {end} THEN {c} ELSE {open_yet[c]} END AS {c}" if c in open_yet else c for c in DIMENSION_COLUMNS]
+    spark.sql(f"CREATE OR REPLACE VIEW {view} TBLPROPERTIES ('{PUBLISHED}' = '{day}') AS "
+              f"SELECT {', '.join(columns)} FROM {versions} WHERE EFFECT_START_DT <= {end}")
+
+
+def rebuild_by_day(spark: SparkSession, ws: Workspace, live: DataFrame, deletes: DataFrame, departments: DataFrame,
+                   first_day: _dt.date, last_day: _dt.date, actor: str) -> DataFrame:
+    """Rebuild the dimension of ``ws`` as daily loads would, and commit it after each day.
+
+    All versions are computed and stored once. The days are then published
+    one by one; a run that was stopped goes on at the first unpublished day.
+    """
+    view, versions = ws.table(DIMENSION), ws.table(VERSIONS)
+    if not spark.catalog.tableExists(versions):
+        found = daily_versions(live, deletes, departments, first_day, last_day, actor)
+        replace_contents(spark, ws, versions, VERSIONS, found)
+    done = published_through(spark, view)
+    day = first_day if done is None else done + _dt.timedelta(days=1)
+    while day <= last_day:
+        publish_day(spark, view, versions, day)
+        day += _dt.timedelta(days=1)
+    return spark.table(view)
+
+
 def history_rebuild_by_day(spark: SparkSession, data_dir: str, first_day: str = "2023-01-01",
-                           last_day: str = "2024-12-31", actor: str = "history_rebuild_by_day") -> DataFrame:
-    """Rebuild the dimension from empty by day-window loads; one commit of the result."""
+                           last_day: str = "2024-12-31", actor: str = "history_rebuild_by_day", database: str | None = None) -> DataFrame:
+    """Rebuild the dimension from empty by day-window loads, each committed on its own.
+
+    With the name of a lasting ``database``, a later call goes on where this one stopped.
+    """
     use_utc(spark)
-    ws = workspace(spark)
-    dim = daily_versions(read_table(spark, data_dir, "employee_feed"),
-                         read_table(spark, data_dir, "employee_deletes"),
-                         read_table(spark, data_dir, "department_feed"),
-                         _dt.date.fromisoformat(first_day), _dt.date.fromisoformat(last_day), actor)
-    replace_contents(spark, ws, ws.table(DIMENSION), DIMENSION, dim)
-    return spark.table(ws.table(DIMENSION))
+    tables = [read_table(spark, data_dir, name) for name in ("employee_feed", "employee_deletes", "department_feed")]
+    return rebuild_by_day(spark, workspace(spark, database), *tables, _dt.date.fromisoformat(first_day), _dt.date.fromisoformat(last_day), actor)
 
 
 DAY_MARKER = "v_day_"
