@@ -8,10 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tierflow.operators.periods import merge_equal
-from tierflow.plans import bronze, incremental, named_sources
+from tierflow.plans import bronze, delta_export, incremental, named_sources
 from tierflow.plans.silver import DIMENSION, QUARANTINE, empty_dimension
 from tierflow.schemas import DEPARTMENT_SOURCE, EMPLOYEE_SOURCE, LOAD_CONTROL
-from tierflow.session import workspace
+from tierflow.session import warehouse_root, workspace
 
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -117,3 +117,29 @@ def test_equal_periods_merge_across_months(spark):
     found = merge_equal(spark.createDataFrame(rows, "k int, s timestamp, e timestamp, v string"), ["k"], "s", "e", ["v"]).collect()
     found = sorted((k, v or "", (s - T0.replace(tzinfo=None)).days, e and (e - T0.replace(tzinfo=None)).days) for k, s, e, v in found)
     assert found == [(1, "", 90, 95), (1, "", 96, None), (1, "a", 0, 90), (2, "a", 50, None)]
+
+
+class Settings:
+    """Stands in for a session of which only the settings are read."""
+
+    def __init__(self, **values):
+        self.conf = {key.replace("_", "."): value for key, value in values.items()}
+
+
+def test_a_cluster_needs_a_shared_folder():
+    with pytest.raises(ValueError, match="tierflow.warehouse.dir"):
+        warehouse_root(Settings(spark_master="yarn", spark_sql_warehouse_dir="file:/home/me/spark-warehouse"))
+    assert warehouse_root(Settings(spark_master="yarn", spark_sql_warehouse_dir="hdfs:/warehouse")) == "hdfs:/warehouse/tierflow"
+    assert warehouse_root(Settings(spark_master="local[8]", spark_sql_warehouse_dir="/tmp/w")) == "/tmp/w/tierflow"
+
+
+def test_exports_follow_each_other(spark, ws, departments):
+    incremental.load_changes(spark, ws, employees(spark, [(1, 1, 1, 100), (2, 1, 1, 200)]), None, departments, day(2))
+    dim = spark.table(ws.table(DIMENSION))
+    with pytest.raises(ValueError):
+        delta_export.export_changes(spark, ws, dim, day(3))
+    first = delta_export.export_changes(spark, ws, dim, day(3), T0).collect()
+    assert sorted((row["EMPLOYEE_ID"], row["operation"]) for row in first) == [(1, "insert"), (2, "insert")]
+    incremental.load_changes(spark, ws, employees(spark, [(1, 1, 4, 150)]), None, departments, day(5))
+    second = delta_export.export_changes(spark, ws, spark.table(ws.table(DIMENSION)), day(6)).collect()
+    assert [(row["EMPLOYEE_ID"], row["operation"], row["changed"]) for row in second] == [(1, "update", ["SALARY", "MAX_SALARY"])]

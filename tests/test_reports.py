@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from helpers import assert_same_rows, duck
-from tierflow.plans import (audit_reports, audit_sql, bronze, control_jobs, control_sql, feed_reports,
+from tierflow.plans import (audit_reports, audit_sql, bronze, control_jobs, control_sql, delta_export, feed_reports,
                             feed_sql, history_reports, history_sql, log_reports, log_sql, rebuild,
                             incremental, silver, silver_sql, source_checks, source_checks_sql, source_time, source_time_sql)
 
@@ -51,6 +51,7 @@ CASES = [
     (silver.silver_load_step_counts, silver_sql.SILVER_LOAD_STEP_COUNTS_SQL),
     (silver.silver_run_summary, source_checks_sql.SILVER_RUN_SUMMARY_SQL),
     (incremental.bronze_to_silver_catch_up, source_checks_sql.BRONZE_TO_SILVER_CATCH_UP_SQL),
+    (delta_export.dimension_delta_export, delta_export.DIMENSION_DELTA_EXPORT_SQL),
     (source_time.employee_valid_time_history, source_time_sql.EMPLOYEE_VALID_TIME_HISTORY_SQL),
     (source_time.late_change_recovery, source_time_sql.LATE_CHANGE_RECOVERY_SQL),
     (source_checks.typed_employee_changes, source_checks_sql.TYPED_EMPLOYEE_CHANGES_SQL),
