@@ -190,16 +190,33 @@ def test_scores_of_word_counts(docs, texts):
 def test_probabilities_of_next_letters_add_up():
     tree = context_mixing.code_tree([0] * 97 + [50, 20, 10] + [0] * 156)
     mixer = context_mixing.Mixer.new()
-    odds = np.random.default_rng(1).integers(-2000, 2000, (context_mixing.CONTEXTS, 1 << context_mixing.SLOT_BITS)).astype(np.int16)
+    draw = np.random.default_rng(1)
+    shape = context_mixing.CONTEXTS, 1 << context_mixing.SLOT_BITS
+    odds = (draw.integers(-500, 500, shape) * 8 + draw.integers(0, context_mixing.LEVELS, shape)).astype(np.int16)
     total = 0.0
     for value in range(256):
-        slots, answer, starts = context_mixing.decisions([b"  ab" + bytes([value])], tree)
-        size = tree[0][value]
+        text = context_mixing.Spelling([b"one ab"])
+        text.data = text.data.copy()
+        text.data[6] = value
+        slots, answer, _ = text.decisions(np.array([1]), tree)
         costs = mixer.costs(*mixer.inputs(odds, slots), answer)
-        total += np.exp(-costs[len(costs) - size:].sum(dtype=np.float64))
+        total += np.exp(-costs[len(costs) - tree[0][value]:].sum(dtype=np.float64))
     assert total == pytest.approx(1, abs=1e-4)
 
 
+def test_equal_pairs_of_words_are_worked_out_once():
+    long = b"x" * (2 * context_mixing.LONGEST + 5)
+    text = context_mixing.Spelling([b"a B a b", b"", b"\t" + long, long + b" a b"])
+    assert text.n_words.tolist() == [5, 1, 2, 4]
+    assert bytes(text.data) == b"a b a b   " + long + b"  " + long + b" a b  "
+    numbers, chosen = context_mixing.distinct(text.pairs)
+    assert numbers[chosen].tolist() == [*range(len(chosen))]
+    before = [None, b"a", b"b", b"a", b"b", None, None, 1, 2, long, None, 1, 2, long, b"a", b"b"]
+    after = [b"a", b"b", b"a", b"b", b"", b"", 1, 2, long, b"", 1, 2, long, b"a", b"b", b""]
+    same = {pair: number for pair, number in zip(zip(before, after), numbers)}
+    assert [same[pair] for pair in zip(before, after)] == numbers.tolist() and len(same) == len(chosen)
+
+
 def test_toxic_words_are_learnt(spark):
     # Made-up insults in made-up prose.
     rows = [(i, prose(i, 40) + (f" grumpf{i % 7} " if i % 4 == 0 else " ") + prose(i + 900, 20), "en", int(i % 4 == 0)) for i in range(900)]
