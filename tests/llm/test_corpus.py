@@ -217,6 +217,12 @@ def test_equal_pairs_of_words_are_worked_out_once():
     assert [same[pair] for pair in zip(before, after)] == numbers.tolist() and len(same) == len(chosen)
 
 
+@pytest.mark.parametrize("text, ids", [("a <|endoftext|> b", [64, 220, 50256, 275]), ("<|endoftext|>" * 2, [50256] * 2),
+                                       ("x<|endoftext|", [87, 27, 91, 437, 1659, 5239, 91])])
+def test_the_special_token_in_a_text_is_one_token(text, ids):
+    assert packing.token_ids(text) == ids
+
+
 def test_toxic_words_are_learnt(spark):
     # Made-up insults in made-up prose.
     rows = [(i, prose(i, 40) + (f" grumpf{i % 7} " if i % 4 == 0 else " ") + prose(i + 900, 20), "en", int(i % 4 == 0)) for i in range(900)]

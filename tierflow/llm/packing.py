@@ -25,6 +25,8 @@ from tierflow.llm.common import small_batches, stage
 SEQUENCE = 1024
 END_OF_DOCUMENT = 2
 VOCABULARY = "byte_bpe_50k"
+# The vocabulary's one special token; it follows the ordinary ones.
+END_OF_TEXT = "<|endoftext|>"
 # The fast encoder's pattern search gives up on runs of about a million blanks.
 BLANKS = re.compile(r"\s{400000}")
 # How the vocabulary splits a text before merging bytes.
@@ -36,16 +38,15 @@ def encoder(folder: str | None = None) -> tiktoken.Encoding:
     """Byte-level BPE from the rank file in ``folder``, by default the one that TOKENIZER_DIR names on each machine."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY + ".tiktoken"), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(VOCABULARY, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(VOCABULARY, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
 def token_ids(text: str, folder: str | None = None) -> list[int]:
-    """Token ids of a text; the names of special tokens in it are ordinary text."""
+    """Token ids of a text; the name of the special token in it is that token."""
     if len(text) >= 400_000 and BLANKS.search(text):
         slow = Tokenizer.from_file(os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY + ".json"))
-        slow.encode_special_tokens = True
         return slow.encode(text, add_special_tokens=False).ids
-    return encoder(folder).encode_ordinary(text)
+    return encoder(folder).encode(text, allowed_special="all")
 
 
 def _pieces(capacity: int, vocabulary: str | None, with_ids: bool):
