@@ -99,6 +99,17 @@ def test_listed_fingerprints_are_never_broadcast(spark, monkeypatch):
         assert "Broadcast" not in df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_every_training_text_teaches_the_mixer(spark, monkeypatch):
+    # Made-up words, all different, in one task.
+    docs = spark.range(0, 180, 1, 1).selectExpr("id as doc_id", "array_join(transform(sequence(1, 1000), x -> hex(xxhash64(id, x))), ' ') as text")
+    learnt = []
+    monkeypatch.setattr(context_mixing.Mixer, "average", classmethod(lambda cls, state: learnt.append(state[0]) or cls.new()))
+    spelled = context_mixing._word_counts(docs)[1]
+    tree = context_mixing.code_tree(spelled)
+    context_mixing._learn_contexts(docs, tree)
+    assert learnt == [sum(n * int(size) for n, size in zip(spelled, tree[0]))]
+
+
 def test_masks_leave_out_any_four_bits():
     masks = simhash.covering_masks(4)
     draw = random.Random(1)

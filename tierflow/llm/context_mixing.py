@@ -12,9 +12,9 @@ All contexts depend on a word and the one before it only. Equal pairs of
 neighbouring words therefore cost the same, and each is worked out once for
 many texts at a time, then counted as often as it occurs.
 
-Every training text is counted. A task reads its texts in growing portions. It
-predicts blocks spread evenly over a portion from the portions before it, moves
-the mixer towards their answers, and counts the whole portion.
+Every training text is counted and teaches the mixer. A task reads its texts in
+blocks of words. It predicts each block from those before it, moves the mixer
+towards the answers, and counts the block.
 """
 
 from __future__ import annotations
@@ -46,8 +46,6 @@ GATES = LEVELS ** (CONTEXTS - 1)
 BINS = 33
 # Added to each answer's count.
 PRIOR = np.float32(0.4)
-# So many blocks of words of each portion teach the mixer before the portion is counted.
-LESSONS = 64
 # Decisions between two steps of the mixer.
 STEP = 1 << 14
 # Bytes of words whose decisions are worked out together, so that they fit the processor's cache.
@@ -287,19 +285,13 @@ def _learn_contexts(docs: DataFrame, tree: tuple) -> tuple[np.ndarray, Mixer]:
         for _, texts in _portions(batches, FIRST_PORTION):
             numbers, pairs = distinct(texts.pairs)
             times = np.bincount(numbers).astype(np.uint32)
-            blocks = [*_blocks(texts.size[pairs])]
-            for some in blocks[::-(-len(blocks) // LESSONS)]:
+            for some in _blocks(texts.size[pairs]):
                 slots, answer, begins = texts.decisions(pairs[some], tree)
                 no, yes = zip(*(table.reshape(-1, 2)[slot].astype(np.float32).T for table, slot in zip(tables, slots)))
                 uses = np.repeat(times[some], np.diff(begins, append=len(answer)))
                 mixer.learn([*map(_log_odds, no, yes)], Mixer.gate([*map(_level, no, yes)]), answer, uses, seen, curve)
-            numbers, words = distinct(texts.parts)
-            for chosen, n, wanted in ((pairs, times, OF_PAIRS), (words, np.bincount(numbers).astype(np.uint32), OF_WORDS)):
-                for some in _blocks(texts.size[chosen]):
-                    slots, answer, begins = texts.decisions(chosen[some], tree, wanted)
-                    uses = np.repeat(n[some], np.diff(begins, append=len(answer)))
-                    for context, slot in zip(wanted, slots):
-                        np.add.at(tables[context], slot * np.uint32(2) + answer, uses)  # equal types take the fast way
+                for table, slot in zip(tables, slots):
+                    np.add.at(table, slot * np.uint32(2) + answer, uses)  # equal types take the fast way
         parts = tables.reshape(-1, 2 * PART_SLOTS)
         for at in range(0, len(parts), 64):
             used = [i for i in range(at, at + 64) if parts[i].any()]
