@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tierflow.operators.periods import merge_equal
-from tierflow.plans import bronze, delta_export, incremental, named_sources
+from tierflow.plans import bronze, delta_export, incremental, named_sources, source_time
 from tierflow.plans.silver import DIMENSION, QUARANTINE, empty_dimension
 from tierflow.schemas import DEPARTMENT_SOURCE, EMPLOYEE_SOURCE, LOAD_CONTROL
 from tierflow.session import warehouse_root, workspace
@@ -119,6 +119,19 @@ def test_equal_periods_merge_across_months(spark):
     assert found == [(1, "", 90, 95), (1, "", 96, None), (1, "a", 0, 90), (2, "a", 50, None)]
 
 
+def test_a_run_of_equal_periods_ends_with_its_last_one(spark):
+    rows = [(1, day(0), day(40), "a"), (1, day(40), day(80), "a"), (1, day(80), day(120), "a"), (2, day(0), day(5), "b"), (2, day(5), None, "b")]
+    found = merge_equal(spark.createDataFrame(rows, "k int, s timestamp, e timestamp, v string"), ["k"], "s", "e", ["v"]).collect()
+    assert sorted((k, (s - T0.replace(tzinfo=None)).days, e and (e - T0.replace(tzinfo=None)).days) for k, s, e, _ in found) == [(1, 0, 120), (2, 0, None)]
+
+
+def test_employee_periods_are_found_without_storing_rows(spark, monkeypatch):
+    monkeypatch.setattr(source_time, "cut_lineage", None)
+    live = employees(spark, [(1, 1, 1, 100), (1, 1, 40, 200), (1, 1, 40, 200)])
+    found = source_time.employee_periods(live, employees(spark, [(1, 1, 90, 0)])).collect()
+    assert sorted((row["SALARY"], row["VALID_FROM"] < row["VALID_TO"]) for row in found) == [(100, True), (200, True)]
+
+
 class Settings:
     """Stands in for a session of which only the settings are read."""
 

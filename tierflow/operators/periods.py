@@ -4,25 +4,35 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierflow.session import cut_lineage
 
 
-def with_neighbours(rows: DataFrame, keys: Sequence[str], at: str, columns: Sequence[str]) -> DataFrame:
-    """Add ``previous`` and ``next``: ``at`` and ``columns`` of the neighbouring rows of the same key, NULL at either end.
+def in_months(rows: DataFrame, keys: Sequence[str], at: str) -> DataFrame:
+    """Bring the rows of each key's calendar months together, so that ``with_neighbours`` need not move them again."""
+    return rows.withColumn("_month", F.date_trunc("month", at)).repartition(*keys, "_month")
 
-    ``at`` is unique per key. Windows run within a key's calendar months, so a
-    key with very many rows is spread; months are then linked through their
-    first and last rows.
+
+def with_neighbours(rows: DataFrame, keys: Sequence[str], at: str, before: Sequence[str] = (), after: Sequence[str] = (),
+                    instants: DataFrame | None = None) -> DataFrame:
+    """Add ``previous`` and ``next``: ``at`` of the neighbouring rows of the same key, NULL at either end.
+
+    ``previous`` also holds the columns ``before``, and ``next`` the columns
+    ``after``. ``at`` is unique per key. Windows run within a key's calendar
+    months, so a key with very many rows is spread; months are then linked
+    through their first and last rows. Where no other columns are asked for,
+    these may come from ``instants``, a plainer table with the same keys and times.
     """
-    rows = rows.withColumn("_month", F.date_trunc("month", at))
-    held = F.struct(at, *columns)
+    if "_month" not in rows.columns:
+        rows = rows.withColumn("_month", F.date_trunc("month", at))
+    earlier, later = F.struct(at, *before), F.struct(at, *after)
     month, months = Window.partitionBy(*keys, "_month").orderBy(at), Window.partitionBy(*keys).orderBy("_month")
-    ends = rows.groupBy(*keys, "_month").agg(F.min(held).alias("_first"), F.max(held).alias("_last"))
+    ends = (rows if instants is None else instants.withColumn("_month", F.date_trunc("month", at))).groupBy(*keys, "_month").agg(
+        F.min(later).alias("_first"), F.max(earlier).alias("_last"))
     links = ends.select(*keys, "_month", F.lag("_last").over(months).alias("_before"), F.lead("_first").over(months).alias("_after"))
-    near = rows.withColumns({"previous": F.lag(held).over(month), "next": F.lead(held).over(month)}).join(links, [*keys, "_month"])
+    near = rows.withColumns({"previous": F.lag(earlier).over(month), "next": F.lead(later).over(month)}).join(links, [*keys, "_month"])
     return near.withColumns({"previous": F.coalesce("previous", "_before"), "next": F.coalesce("next", "_after")}).drop("_month", "_before", "_after")
 
 
@@ -32,13 +42,11 @@ def merge_equal(periods: DataFrame, keys: Sequence[str], start: str, end: str, v
     Periods are ``[start, end)``, with a NULL end for one that lasts. A key's
     periods must not overlap.
     """
-    state = F.struct(*values)
-
-    def goes_on(side: str, touching: Column) -> Column:
-        return F.coalesce(touching & F.struct(*[F.col(f"{side}.{c}").alias(c) for c in values]).eqNullSafe(state), F.lit(False))
-    near = with_neighbours(periods, keys, start, [end, *values])
-    edges = near.select(*periods.columns, (~goes_on("previous", F.col(f"previous.{end}") == F.col(start))).alias("_opens"),
-                        (~goes_on("next", F.col(f"next.{start}") == F.col(end))).alias("_ends")).where("_opens or _ends")
-    # Of a longer run only its first and last periods are left, one after the other.
-    found = with_neighbours(cut_lineage(edges), keys, start, [end]).where("_opens")
-    return found.withColumn(end, F.when(F.col("_ends"), F.col(end)).otherwise(F.col(f"next.{end}"))).select(*periods.columns)
+    equal = F.struct(*[F.col(f"previous.{c}").alias(c) for c in values]).eqNullSafe(F.struct(*values))
+    opens = ~F.coalesce((F.col(f"previous.{end}") == F.col(start)) & equal, F.lit(False))
+    near = with_neighbours(periods, keys, start, before=[end, *values]).withColumn("_opens", opens)
+    # Of each run its first period is left, and of each key the last one. Each tells where the run before it, or its own, ends.
+    edges = near.where(F.col("_opens") | F.col("next").isNull()).select(
+        *periods.columns, "_opens", F.when(F.col("_opens"), F.col(f"previous.{end}")).otherwise(F.col(end)).alias("_until"))
+    found = with_neighbours(cut_lineage(edges), keys, start, after=["_until"]).where("_opens")
+    return found.withColumn(end, F.when(F.col("next").isNull(), F.col(end)).otherwise(F.col("next._until"))).select(*periods.columns)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tierflow.functions.timecols import ts_lit, utc
 from tierflow.operators.changes import employee_change_order, flag_changes
 from tierflow.operators.latest import first_per_key
-from tierflow.operators.periods import merge_equal, with_neighbours
+from tierflow.operators.periods import in_months, merge_equal, with_neighbours
 from tierflow.schemas import DEPARTMENT_KEY, EMPLOYEE_COLUMNS, EMPLOYEE_KEY, TENANT
 from tierflow.session import cut_lineage, use_utc, workspace
 from tierflow.sources.tables import read_table
@@ -29,8 +29,9 @@ def employee_periods(live: DataFrame, deletes: DataFrame) -> DataFrame:
     for column in EMPLOYEE_KEY:
         usable = usable & F.col(column).isNotNull()
     changes = flag_changes(live.where(usable), deletes.where(usable), EMPLOYEE_COLUMNS)
-    states = cut_lineage(first_per_key(changes, [*EMPLOYEE_KEY, "LAST_UPDATED_DT"], employee_change_order(), ["IS_DELETED", "SALARY", *[c for c in VALUES if c != "SALARY"]]))
-    return with_neighbours(states, EMPLOYEE_KEY, "LAST_UPDATED_DT", []).where("IS_DELETED = 'N'").select(
+    states = first_per_key(in_months(changes, EMPLOYEE_KEY, "LAST_UPDATED_DT"), [*EMPLOYEE_KEY, "_month", "LAST_UPDATED_DT"],
+                           employee_change_order(), ["IS_DELETED", "SALARY", *[c for c in VALUES if c != "SALARY"]])
+    return with_neighbours(states, EMPLOYEE_KEY, "LAST_UPDATED_DT", instants=changes).where("IS_DELETED = 'N'").select(
         *EMPLOYEE_KEY, *VALUES, F.col("LAST_UPDATED_DT").alias("VALID_FROM"), F.col("next.LAST_UPDATED_DT").alias("VALID_TO"))
 
 
@@ -38,7 +39,7 @@ def department_periods(departments: DataFrame) -> DataFrame:
     """What each department was called, from one version to the next; unnamed before its first one (NULL NAMED_FROM)."""
     versions = (departments.where("LAST_UPDATED_DT is not null and DEPARTMENT_ID is not null").groupBy(*DEPARTMENT_KEY, "LAST_UPDATED_DT")
                 .agg(F.max("DEPARTMENT_NAME").alias("DEPARTMENT_NAME")))
-    named = with_neighbours(versions, DEPARTMENT_KEY, "LAST_UPDATED_DT", []).select(
+    named = with_neighbours(versions, DEPARTMENT_KEY, "LAST_UPDATED_DT").select(
         *DEPARTMENT_KEY, "DEPARTMENT_NAME", F.col("LAST_UPDATED_DT").alias("NAMED_FROM"), F.col("next.LAST_UPDATED_DT").alias("NAMED_TO"))
     before = versions.groupBy(*DEPARTMENT_KEY).agg(F.min("LAST_UPDATED_DT").alias("NAMED_TO"))
     return named.unionByName(before, allowMissingColumns=True)
