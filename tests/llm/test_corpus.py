@@ -236,6 +236,24 @@ def test_equal_pairs_of_words_are_worked_out_once():
     assert [same[pair] for pair in zip(before, after)] == numbers.tolist() and len(same) == len(chosen)
 
 
+def test_words_are_looked_up_once_for_all_words_before(monkeypatch):
+    text = context_mixing.Spelling([b"one two one one", b"two two three", b"three " + b"x" * (context_mixing.LONGEST + 9)] * 2)
+    tree = context_mixing.code_tree(text.letters().tolist())
+    draw = np.random.default_rng(2)
+    shape = context_mixing.CONTEXTS, 1 << context_mixing.SLOT_BITS
+    odds = (draw.integers(-500, 500, shape) * 8 + draw.integers(0, context_mixing.LEVELS, shape)).astype(np.int16)
+    mixer, pairs = context_mixing.Mixer.new(), context_mixing.distinct(text.pairs)[1]
+    alone = []
+    for pair in pairs:
+        slots, answer, _ = text.decisions(np.array([pair]), tree)
+        alone.append(mixer.costs(*mixer.inputs(odds, slots), answer).sum(dtype=np.float64))
+    looked_up, look_up = [], context_mixing.Spelling.word_decisions
+    monkeypatch.setattr(context_mixing, "PAIR_BLOCK", 8)
+    monkeypatch.setattr(context_mixing.Spelling, "word_decisions", lambda self, parts, tree: looked_up.extend(self.parts[parts]) or look_up(self, parts, tree))
+    assert context_mixing._pair_costs(text, pairs, tree, odds, mixer) == pytest.approx(alone)
+    assert len(looked_up) == len(set(looked_up)) == len(set(text.parts)) < len(pairs)
+
+
 @pytest.mark.parametrize("text, ids", [("a <|endoftext|> b", [64, 220, 50256, 275]), ("<|endoftext|>" * 2, [50256] * 2),
                                        ("x<|endoftext|", [87, 27, 91, 437, 1659, 5239, 91])])
 def test_the_special_token_in_a_text_is_one_token(text, ids):

@@ -1,8 +1,8 @@
 """How predictable a text is: a context-mixing model of its bits, and a word-count model beside it.
 
 A text is its lower-cased words, each ended by a blank, and an empty word as
-its end. Each byte is a path of yes/no decisions in a code tree, so common
-letters take few. Every decision is predicted from four hashed contexts: the
+its end. Each byte is a path of yes/no decisions in a code tree, one tree for
+each letter before, so common letters take few. Every decision is predicted from four hashed contexts: the
 word's last three and last five letters, the word so far, and the word so far
 with the one before. A gated mixer weighs the predictions by how often and how
 clearly their contexts were answered, and a last table corrects the mixture
@@ -10,11 +10,13 @@ where it is off.
 
 All contexts depend on a word and the one before it only. Equal pairs of
 neighbouring words therefore cost the same, and each is worked out once for
-many texts at a time, then counted as often as it occurs.
+many texts at a time, then counted as often as it occurs. What depends on a
+word alone is looked up once for all pairs that end in it.
 
 Every training text is counted and teaches the mixer. A task reads its texts in
-blocks of words. It predicts each block from those before it, moves the mixer
-towards the answers, and counts the block.
+blocks of different words, each with all pairs that end in it. It predicts each
+block from those before it, moves the mixer towards the answers, and counts the
+block.
 """
 
 from __future__ import annotations
@@ -43,6 +45,7 @@ PART_SLOTS = 1 << 13
 LEVELS = 6
 # The levels of all contexts but the shortest choose the mixer's weights.
 GATES = LEVELS ** (CONTEXTS - 1)
+GATE_STEPS = (0, *(LEVELS ** i for i in range(CONTEXTS - 1)))
 BINS = 33
 # Added to each answer's count.
 PRIOR = np.float32(0.4)
@@ -50,6 +53,8 @@ PRIOR = np.float32(0.4)
 STEP = 1 << 14
 # Bytes of words whose decisions are worked out together, so that they fit the processor's cache.
 BLOCK = 1 << 14
+# Decisions of pairs that are worked out together.
+PAIR_BLOCK = 1 << 16
 # Bytes of text whose equal pairs of words are found together.
 FIRST_PORTION, PORTION = 1 << 18, 1 << 23
 # Longer words are read in parts of so many bytes.
@@ -64,11 +69,32 @@ _PAIR = np.uint64(0xD6E8FEB86659FD93)
 
 
 def code_tree(counts: list[int]) -> tuple[np.ndarray, ...]:
-    """A Huffman code for bytes: each one's number of decisions, where its path begins, and all paths' nodes, places and answers.
+    """Huffman codes for bytes: each one's number of decisions, where its path begins, and all paths' nodes, places and answers.
 
-    Four decisions in a row share a node and have places beside each other, so
-    that one access to memory serves them all.
+    ``counts`` holds 256 numbers for one code, or 256 times as many for a code
+    after each byte. Four decisions in a row share a node and have places
+    beside each other, so that one access to memory serves them all.
     """
+    codes: dict[tuple[int, ...], np.ndarray] = {}
+    sizes, begins, steps, total = [], [], [], 0
+    for at in range(0, len(counts), 256):
+        own = tuple(counts[at:at + 256])
+        if own not in codes:
+            paths = _paths(own)
+            size = np.array([len(path) for path in paths])
+            codes[own] = size, total + np.cumsum(size) - size
+            steps += [step for path in paths for step in path]
+            total = len(steps)
+        size, begin = codes[own]
+        sizes.append(size)
+        begins.append(begin)
+    nodes, places, answers = np.array(steps).T
+    return (np.concatenate(sizes).astype(np.int32), np.concatenate(begins).astype(np.int32), nodes.astype(np.uint32) * np.uint32(0x9E3779B1), places.astype(np.uint32),
+            answers.astype(np.uint8))
+
+
+def _paths(counts: tuple[int, ...]) -> list[list[tuple[int, int, int]]]:
+    """The path of each byte in the Huffman code for such counts: node, place and answer of every decision."""
     heap = [(count + 1, value, value) for value, count in enumerate(counts)]
     heapq.heapify(heap)
     above, node = {}, 256
@@ -87,9 +113,7 @@ def code_tree(counts: list[int]) -> tuple[np.ndarray, ...]:
         for depth, (node, answer) in enumerate(reversed(upwards)):
             path.append((path[-1][0], 2 * path[-1][1] + 1 + path[-1][2], answer) if depth % 4 else (node, 0, answer))
         paths.append(path)
-    size = np.array([len(path) for path in paths])
-    nodes, places, answers = np.array([step for path in paths for step in path]).T
-    return size.astype(np.int32), (np.cumsum(size) - size).astype(np.int32), nodes.astype(np.uint32), places.astype(np.uint32), answers.astype(np.uint8)
+    return paths
 
 
 def _blocks(sizes: np.ndarray, limit: int = BLOCK) -> Iterator[slice]:
@@ -129,6 +153,15 @@ class Spelling:
         for long in np.flatnonzero(parts > 1):
             self.words[long] = xxhash.xxh3_64_intdigest(self.data[begin[long]:blanks[long]]) - (1 << 63)
 
+    def letters(self) -> np.ndarray:
+        """How often each byte comes after each byte, a blank standing before the first."""
+        counts, before = np.zeros(1 << 16, np.int64), 32
+        for at in range(0, len(self.data), PAIR_BLOCK):
+            some = self.data[at:at + PAIR_BLOCK].astype(np.int64)
+            counts += np.bincount(some + 256 * np.append(before, some[:-1]), minlength=1 << 16)
+            before = some[-1]
+        return counts
+
     def _hashes(self, some: slice) -> np.ndarray:
         begin, size = self.start[some], self.size[some]
         within = np.arange(size.sum()) - np.repeat(begin - begin[0], size)
@@ -136,8 +169,14 @@ class Spelling:
         hashes = np.add.reduceat((letters + np.uint64(1)) * _POWERS[within], begin - begin[0])
         return (hashes ^ hashes >> np.uint64(32)) * np.uint64(0xFF51AFD7ED558CCD)
 
-    def decisions(self, parts: np.ndarray, tree: tuple, wanted: range = range(CONTEXTS)) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-        """For all decisions of some parts: the slot in each wanted context's table, the answer, and where each part's begin."""
+    def decisions(self, parts: np.ndarray, tree: tuple) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+        """For all decisions of some parts: the slot in each context's table, the answer, and where each part's begin."""
+        slots, found = self.word_decisions(parts, tree)
+        (_, _, pair_slots, begins), = found.after(np.arange(len(parts)), self.before[parts], len(found.answer) + 1)
+        return [*slots, pair_slots], found.answer, begins
+
+    def word_decisions(self, parts: np.ndarray, tree: tuple) -> tuple[list[np.ndarray], Decisions]:
+        """The decisions of some parts, and their slots in the tables of the contexts that depend on a word alone."""
         sizes, path, nodes, places, answers = tree
         size = self.size[parts].astype(np.int32)
         first = np.cumsum(size, dtype=np.int32) - size
@@ -146,26 +185,66 @@ class Spelling:
         data = self.data[np.repeat(self.start[parts] - first, size) + place]
 
         last, letters = np.zeros(len(data), np.uint64), []
-        for back in range(1, LETTERS[-1] + 1 if wanted[0] < len(LETTERS) else 1):
+        for back in range(1, LETTERS[-1] + 1):
             last[back:] |= np.where(within[back:] >= back, data[:-back], 0).astype(np.uint64) << np.uint64(8 * back - 8)
             if back in LETTERS:
                 letters.append(last * _PAIR + np.uint64(back))
         sums = np.cumsum((data + np.uint64(1)) * _POWERS[within])
         sums = np.concatenate((np.zeros(1, np.uint64), sums[:-1]))
         word = sums - np.repeat(sums[first], size)
-        contexts = [((x ^ x >> np.uint64(31)) * _POWERS[0] >> np.uint64(32)).astype(np.uint32)
-                    for x in [*letters, *([word] if OF_WORDS[-1] in wanted else []),
-                              *([word * _PAIR + np.repeat(self.before[parts], size)] if OF_PAIRS[0] in wanted else [])]]
+        contexts = [((x ^ x >> np.uint64(31)) * _POWERS[0] >> np.uint64(32)).astype(np.uint32) for x in (*letters, word)]
 
-        steps = sizes[data]
+        letter = data.astype(np.int32)
+        if len(sizes) > 256:
+            letter[1:] += 256 * data[:-1].astype(np.int32)
+            letter[first] = data[first] + np.int32(256 * 32)
+        steps = sizes[letter]
         ends = np.cumsum(steps, dtype=np.int32)
         place = np.repeat(place, steps)
-        step = np.arange(len(place), dtype=np.int32) + np.repeat(path[data] - ends + steps, steps)
-        node = np.take(nodes * np.uint32(0x9E3779B1), step, mode="clip")
+        step = np.arange(len(place), dtype=np.int32) + np.repeat(path[letter] - ends + steps, steps)
+        node = np.take(nodes, step, mode="clip")
         beside = np.take(places, step, mode="clip")
-        slots = [(((np.take(context, place, mode="clip") + node) * np.uint32(0x85EBCA77) >> np.uint32(32 - SLOT_BITS)) + beside)
-                 & np.uint32((1 << SLOT_BITS) - 1) for context in contexts]
-        return slots, np.take(answers, step, mode="clip"), (ends - steps)[first]
+        hashes = [np.take(context, place, mode="clip") + node for context in contexts]
+        return [_slots(x, beside) for x in hashes], Decisions(hashes[-1], beside, np.take(answers, step, mode="clip"), (ends - steps)[first])
+
+    def by_word(self, pairs: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Blocks of different words: a part for each, the places in ``pairs`` of all that end in them, and the word of each of these."""
+        numbers, words = distinct(self.parts[pairs])
+        order, ends = np.argsort(numbers, kind="stable"), np.append(0, np.cumsum(np.bincount(numbers)))
+        for some in _blocks(self.size[pairs[words]]):
+            own = order[ends[some.start]:ends[some.stop]]
+            yield pairs[words[some]], own, numbers[own] - some.start
+
+
+def _slots(hashes: np.ndarray, beside: np.ndarray) -> np.ndarray:
+    return ((hashes * np.uint32(0x85EBCA77) >> np.uint32(32 - SLOT_BITS)) + beside) & np.uint32((1 << SLOT_BITS) - 1)
+
+
+@dataclass
+class Decisions:
+    """Decisions of some words: a hash of the word so far and the node, the place at the node, the answer, and where each word's begin."""
+
+    hashes: np.ndarray
+    beside: np.ndarray
+    answer: np.ndarray
+    begins: np.ndarray
+
+    def sizes(self) -> np.ndarray:
+        return np.diff(self.begins, append=len(self.answer)).astype(np.int32)
+
+    def after(self, words: np.ndarray, before: np.ndarray, limit: int = PAIR_BLOCK) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
+        """The decisions of words after others, in blocks of about ``limit``.
+
+        For each block: which of the pairs, the places of their decisions here,
+        the slots in the table of pairs, and where each pair's begin.
+        """
+        sizes, before = self.sizes()[words], (before >> np.uint64(32)).astype(np.uint32)
+        for some in _blocks(sizes, limit):
+            size = sizes[some]
+            begins = np.cumsum(size, dtype=np.int32) - size
+            places = np.arange(size.sum(), dtype=np.int32) + np.repeat(self.begins[words[some]] - begins, size)
+            hashes = np.take(self.hashes, places, mode="clip") + np.repeat(before[some], size)
+            yield some, places, _slots(hashes, np.take(self.beside, places, mode="clip")), begins
 
 
 def distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -210,6 +289,24 @@ def _level(no: np.ndarray, yes: np.ndarray) -> np.ndarray:
     return np.where(both, np.int16(4), (n > 0).astype(np.int16) + (n > 2)) + (n > 15)
 
 
+def _states(no: np.ndarray, yes: np.ndarray) -> np.ndarray:
+    """The log odds of answers (times 256) with their level in the three lowest bits."""
+    return (np.rint(_log_odds(no, yes) * 256).astype(np.int16) * 8 + _level(no, yes)).astype(np.int16)
+
+
+# The states of all counts below 256.
+_OF_SMALL = _states(np.tile(np.arange(256, dtype=np.float32), 256), np.repeat(np.arange(256, dtype=np.float32), 256))
+
+
+def _counted(table: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    """The states of some slots in a table of counts, each slot's no before its yes."""
+    counts = np.take(table.view("<u8"), slots, mode="clip")
+    states = np.take(_OF_SMALL, ((counts >> np.uint64(24) | counts) & np.uint64(0xFFFF)).view(np.int64), mode="clip")
+    large = np.flatnonzero(counts & np.uint64(0xFFFFFF00FFFFFF00))
+    states[large] = _states(*counts[large].view("<u4").reshape(-1, 2).T.astype(np.float32))
+    return states
+
+
 @dataclass
 class Mixer:
     """Weights of the predictions for each gate, and the corrected log odds for each gate and range of the mixture."""
@@ -237,13 +334,14 @@ class Mixer:
         return np.concatenate(([seen.sum()], self.weights.ravel() * seen.sum(), seen))
 
     @staticmethod
-    def inputs(table: np.ndarray, slots: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
-        found = [np.take(odds, slot, mode="clip") for odds, slot in zip(table, slots)]
-        return [(x >> 3).astype(np.float32) * np.float32(1 / 256) for x in found], Mixer.gate([x & 7 for x in found])
+    def inputs(table: np.ndarray, slots: list[np.ndarray], contexts: range = range(CONTEXTS)) -> tuple[list[np.ndarray], np.ndarray]:
+        return Mixer.read([np.take(table[i], slot, mode="clip") for i, slot in zip(contexts, slots)], contexts)
 
     @staticmethod
-    def gate(levels: list[np.ndarray]) -> np.ndarray:
-        return sum(level * np.int16(LEVELS ** i) for i, level in enumerate(levels[1:])).astype(np.int32)
+    def read(states: list[np.ndarray], contexts: range) -> tuple[list[np.ndarray], np.ndarray]:
+        """The log odds of some contexts, and their share in the number of the gate."""
+        gate = sum((x & 7) * np.int16(GATE_STEPS[i]) for i, x in zip(contexts, states))
+        return [(x >> 3).astype(np.float32) * np.float32(1 / 256) for x in states], gate.astype(np.int32)
 
     def mix(self, inputs: list[np.ndarray], gate: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Log odds of a yes before the correction, and the cell that corrects them."""
@@ -273,6 +371,20 @@ class Mixer:
         return np.log(np.exp(np.where(answer, -final, final)) + np.float32(1))
 
 
+def _pair_costs(texts: Spelling, pairs: np.ndarray, tree: tuple, table: np.ndarray, mixer: Mixer) -> np.ndarray:
+    """Natural logarithm of the improbability of some parts, each after the one before it."""
+    costs = np.empty(len(pairs))
+    for parts, own, words in texts.by_word(pairs):
+        slots, found = texts.word_decisions(parts, tree)
+        inputs, gate = Mixer.inputs(table, slots, OF_WORDS)
+        for some, places, slot, begins in found.after(words, texts.before[pairs[own]]):
+            more, level = Mixer.inputs(table, [slot], OF_PAIRS)
+            each = mixer.costs([*(np.take(x, places, mode="clip") for x in inputs), *more], np.take(gate, places, mode="clip") + level,
+                               np.take(found.answer, places, mode="clip"))
+            costs[own[some]] = np.add.reduceat(each, begins, dtype=np.float64)
+    return costs
+
+
 def _learn_contexts(docs: DataFrame, tree: tuple) -> tuple[np.ndarray, Mixer]:
     """The mixer and, for every slot, the log odds of its answers (times 256) with its level in the three lowest bits.
 
@@ -285,13 +397,19 @@ def _learn_contexts(docs: DataFrame, tree: tuple) -> tuple[np.ndarray, Mixer]:
         for _, texts in _portions(batches, FIRST_PORTION):
             numbers, pairs = distinct(texts.pairs)
             times = np.bincount(numbers).astype(np.uint32)
-            for some in _blocks(texts.size[pairs]):
-                slots, answer, begins = texts.decisions(pairs[some], tree)
-                no, yes = zip(*(table.reshape(-1, 2)[slot].astype(np.float32).T for table, slot in zip(tables, slots)))
-                uses = np.repeat(times[some], np.diff(begins, append=len(answer)))
-                mixer.learn([*map(_log_odds, no, yes)], Mixer.gate([*map(_level, no, yes)]), answer, uses, seen, curve)
+            for parts, own, words in texts.by_word(pairs):
+                slots, found = texts.word_decisions(parts, tree)
+                inputs, gate = Mixer.read([*map(_counted, tables, slots)], OF_WORDS)
+                for some, places, slot, begins in found.after(words, texts.before[pairs[own]]):
+                    more, level = Mixer.read([_counted(tables[-1], slot)], OF_PAIRS)
+                    answer = np.take(found.answer, places, mode="clip")
+                    uses = np.repeat(times[own[some]], np.diff(begins, append=len(places)))
+                    mixer.learn([*(np.take(x, places, mode="clip") for x in inputs), *more], np.take(gate, places, mode="clip") + level,
+                                answer, uses, seen, curve)
+                    np.add.at(tables[-1], slot * np.uint32(2) + answer, uses)  # equal types take the fast way
+                uses = np.repeat(np.bincount(words, times[own]).astype(np.uint32), found.sizes())
                 for table, slot in zip(tables, slots):
-                    np.add.at(table, slot * np.uint32(2) + answer, uses)  # equal types take the fast way
+                    np.add.at(table, slot * np.uint32(2) + found.answer, uses)
         parts = tables.reshape(-1, 2 * PART_SLOTS)
         for at in range(0, len(parts), 64):
             used = [i for i in range(at, at + 64) if parts[i].any()]
@@ -306,8 +424,7 @@ def _learn_contexts(docs: DataFrame, tree: tuple) -> tuple[np.ndarray, Mixer]:
                 total[part] = total.get(part, 0) + np.frombuffer(zlib.decompress(counts.as_py()), kind).astype(np.float64)
         for part, counts in total.items():
             if part != MIXER:
-                no, yes = counts.reshape(-1, 2).T
-                counts = (np.rint(_log_odds(no, yes) * 256).astype(np.int16) * 8 + _level(no, yes)).astype(np.int16)
+                counts = _states(*counts.reshape(-1, 2).T)
             yield pa.record_batch([pa.array([part], pa.int32()), pa.array([counts.tobytes()], pa.binary())], ["part", "odds"])
 
     summed = (_as_bytes(docs).mapInArrow(count, "part int, counts binary").repartition(F.col("part"))
@@ -322,20 +439,21 @@ def _learn_contexts(docs: DataFrame, tree: tuple) -> tuple[np.ndarray, Mixer]:
 
 
 def _word_counts(docs: DataFrame) -> tuple[DataFrame, list[int]]:
-    """(word, n) over all texts, a 64-bit hash of each word and its count, and how often each byte is spelled.
+    """(word, n) over all texts, a 64-bit hash of each word and its count, and how often each byte is spelled after each byte.
 
     Every text has one end, which counts as a word.
     """
     def count(batches):
         for _, texts in _portions(batches):
             numbers, words = pd.factorize(texts.words)
-            spelled = sum(np.bincount(texts.data[at:at + BLOCK], minlength=256) for at in range(0, len(texts.data), BLOCK))
-            yield pa.record_batch([pa.array(np.arange(len(words) + 256) >= len(words)), pa.array(np.concatenate((words, np.arange(256)))),
-                                   pa.array(np.concatenate((np.bincount(numbers), spelled)))], ["is_byte", "word", "n"])
-    counted = _as_bytes(docs).mapInArrow(count, "is_byte boolean, word bigint, n bigint").where("n > 0")
+            spelled = texts.letters()
+            after = np.flatnonzero(spelled)
+            yield pa.record_batch([pa.array(np.arange(len(words) + len(after)) >= len(words)), pa.array(np.concatenate((words, after))),
+                                   pa.array(np.concatenate((np.bincount(numbers), spelled[after])))], ["is_byte", "word", "n"])
+    counted = _as_bytes(docs).mapInArrow(count, "is_byte boolean, word bigint, n bigint")
     counted = stage(counted.groupBy("is_byte", "word").agg(F.sum("n").alias("n")), "words")
     found = {x["word"]: x["n"] for x in counted.where("is_byte").collect()}
-    return counted.where("not is_byte").drop("is_byte"), [found.get(value, 0) for value in range(256)]
+    return counted.where("not is_byte").drop("is_byte"), [found.get(value, 0) for value in range(1 << 16)]
 
 
 def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id") -> DataFrame:
@@ -365,11 +483,7 @@ def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id") -> DataF
         known, known_logs = logs.value
         for rest, texts in _portions(batches):
             numbers, chosen = distinct(texts.pairs)
-            costs = []
-            for some in _blocks(texts.size[chosen]):
-                slots, answer, begins = texts.decisions(chosen[some], tree)
-                costs.append(np.add.reduceat(mixer.costs(*Mixer.inputs(table.value, slots), answer), begins, dtype=np.float64))
-            total = np.add.reduceat(np.concatenate(costs)[numbers], texts.first_part)
+            total = np.add.reduceat(_pair_costs(texts, chosen, tree, table.value, mixer)[numbers], texts.first_part)
             sizes = np.diff(texts.start[texts.first_part], append=len(texts.data))
 
             numbers, own = pd.factorize(texts.words)
