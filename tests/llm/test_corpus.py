@@ -254,6 +254,24 @@ def test_words_are_looked_up_once_for_all_words_before(monkeypatch):
     assert len(looked_up) == len(set(looked_up)) == len(set(text.parts)) < len(pairs)
 
 
+def test_predictions_of_a_word_are_mixed_once_for_all_words_before(monkeypatch):
+    text = context_mixing.Spelling([b"one two one one two two three two"] * 2)
+    tree = context_mixing.code_tree(text.letters().tolist())
+    odds = np.zeros((context_mixing.CONTEXTS, 1 << context_mixing.SLOT_BITS), np.int16)
+    mixed, mix = [], context_mixing.Mixer.mix
+    monkeypatch.setattr(context_mixing.Mixer, "mix", lambda self, inputs, gate: mixed.append(len(gate)) or mix(self, inputs, gate))
+    context_mixing._pair_costs(text, context_mixing.distinct(text.pairs)[1], tree, odds, context_mixing.Mixer.new())
+    assert sum(mixed) == len(text.word_decisions(context_mixing.distinct(text.parts)[1], tree)[1].answer)
+
+
+def test_the_final_table_tells_how_often_each_answer_came():
+    cells = np.zeros((context_mixing.ROWS, context_mixing.COLUMNS, 2))
+    cells[7, 9] = 30_000, 10_000
+    mixer = context_mixing.Mixer.average(context_mixing.Mixer.new().state(cells.ravel()))
+    costs = mixer.costs(np.array([7, 7], np.int32), np.array([9, 9], np.int32), np.array([0, 1], np.uint8))
+    assert np.exp(-costs) == pytest.approx([0.75, 0.25], abs=1e-3)
+
+
 @pytest.mark.parametrize("text, ids", [("a <|endoftext|> b", [64, 220, 50256, 275]), ("<|endoftext|>" * 2, [50256] * 2),
                                        ("x<|endoftext|", [87, 27, 91, 437, 1659, 5239, 91])])
 def test_the_special_token_in_a_text_is_one_token(text, ids):

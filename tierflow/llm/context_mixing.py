@@ -4,14 +4,15 @@ A text is its lower-cased words, each ended by a blank, and an empty word as
 its end. Each byte is a path of yes/no decisions in a code tree, one tree for
 each letter before, so common letters take few. Every decision is predicted from four hashed contexts: the
 word's last three and last five letters, the word so far, and the word so far
-with the one before. A gated mixer weighs the predictions by how often and how
-clearly their contexts were answered, and a last table corrects the mixture
-where it is off.
+with the one before. A gated mixer weighs the first three by how often and how
+clearly their contexts were answered. A final table joins the mixture with the
+fourth: it has counted the answers for each range of the mixture and each state
+of the fourth context.
 
 All contexts depend on a word and the one before it only. Equal pairs of
 neighbouring words therefore cost the same, and each is worked out once for
 many texts at a time, then counted as often as it occurs. What depends on a
-word alone is looked up once for all pairs that end in it.
+word alone is looked up and mixed once for all pairs that end in it.
 
 Every training text is counted and teaches the mixer. A task reads its texts in
 blocks of different words, each with all pairs that end in it. It predicts each
@@ -38,19 +39,21 @@ from tierflow.llm.common import slices, small_batches, stage, whole_text
 # The letters before, of the same word, that each context of letters holds.
 LETTERS = (3, 5)
 CONTEXTS = len(LETTERS) + 2
-# All but the last context depend on a word alone.
-OF_WORDS, OF_PAIRS = range(CONTEXTS - 1), range(CONTEXTS - 1, CONTEXTS)
 SLOT_BITS = 22
 PART_SLOTS = 1 << 13
 LEVELS = 6
-# The levels of all contexts but the shortest choose the mixer's weights.
-GATES = LEVELS ** (CONTEXTS - 1)
-GATE_STEPS = (0, *(LEVELS ** i for i in range(CONTEXTS - 1)))
-BINS = 33
+# The levels of the contexts of words, but for the shortest, choose the mixer's weights.
+GATES = LEVELS ** (CONTEXTS - 2)
+GATE_STEPS = (0, *(LEVELS ** i for i in range(CONTEXTS - 2)))
+# The final table has a row for each level of the word so far and range of the mixture, and a column for each state of the pair.
+BINS, PAIR_BINS = 65, 33
+ROWS, COLUMNS = LEVELS * BINS, LEVELS * PAIR_BINS
 # Added to each answer's count.
 PRIOR = np.float32(0.4)
 # Decisions between two steps of the mixer.
 STEP = 1 << 14
+# The weights correct the same errors together, so each takes such a part of the step that would suit it alone.
+SHARE = 0.1
 # Bytes of words whose decisions are worked out together, so that they fit the processor's cache.
 BLOCK = 1 << 14
 # Decisions of pairs that are worked out together.
@@ -307,68 +310,100 @@ def _counted(table: np.ndarray, slots: np.ndarray) -> np.ndarray:
     return states
 
 
+def _ranges(odds: np.ndarray, bins: int) -> np.ndarray:
+    """The number of the range that some log odds are in, of so many between -8 and 8."""
+    return np.rint((odds.clip(-8, 8) + np.float32(8)) * np.float32((bins - 1) / 16)).astype(np.int32)
+
+
+_ALL_STATES = np.arange(1 << 16, dtype=np.uint16).view(np.int16)
+# The final table's column for each state of a pair's context.
+_COLUMN_OF = (_ALL_STATES & 7).clip(max=LEVELS - 1).astype(np.int32) * PAIR_BINS + _ranges((_ALL_STATES >> 3) / np.float32(256), PAIR_BINS)
+
+
+def _columns(states: np.ndarray) -> np.ndarray:
+    return np.take(_COLUMN_OF, states.view(np.uint16), mode="clip")
+
+
 @dataclass
 class Mixer:
-    """Weights of the predictions for each gate, and the corrected log odds for each gate and range of the mixture."""
+    """Weights of the words' predictions for each gate, and what each answer costs for each mixture of them and state of the pair."""
 
     weights: np.ndarray
-    correction: np.ndarray
+    final: np.ndarray
 
     @classmethod
     def new(cls) -> Mixer:
-        return cls(np.full((CONTEXTS, GATES), 0.4, np.float32), np.tile(np.linspace(-8, 8, BINS, dtype=np.float32), GATES))
+        return cls(np.full((CONTEXTS - 1, GATES), 0.4, np.float32), cls.costs_of(np.zeros(ROWS * COLUMNS * 2)))
 
     @classmethod
     def average(cls, learnt: np.ndarray) -> Mixer:
         """One mixer of those that learnt side by side, from the sum of their ``state``; each counts by how much it has read."""
-        mixer, size = cls.new(), CONTEXTS * GATES
+        mixer = cls.new()
         if learnt[0]:
-            mixer.weights = (learnt[1:size + 1] / learnt[0]).astype(np.float32).reshape(CONTEXTS, GATES)
-            no, yes = learnt[size + 1:].reshape(-1, 2).T
-            # As if each cell had confirmed the mixture 20 times before.
-            prior = 1 / (1 + np.exp(-mixer.correction.astype(np.float64)))
-            mixer.correction = np.log((yes + 20 * prior) / (no + 20 * (1 - prior))).astype(np.float32)
+            size = mixer.weights.size
+            mixer.weights = (learnt[1:size + 1] / learnt[0]).astype(np.float32).reshape(mixer.weights.shape)
+            mixer.final = cls.costs_of(learnt[size + 1:])
         return mixer
 
+    @staticmethod
+    def costs_of(seen: np.ndarray) -> np.ndarray:
+        """Natural logarithm of the improbability of a no and a yes in each cell, as if each had confirmed its predictions twice before."""
+        of_words, of_pair = np.linspace(-8, 8, BINS), np.linspace(-8, 8, PAIR_BINS)
+        odds = np.tile(of_words, LEVELS)[:, None] + 0.4 * np.tile(of_pair, LEVELS) * (np.arange(COLUMNS) >= PAIR_BINS)
+        yes = 1 / (1 + np.exp(-odds.ravel()))
+        counts = seen.reshape(-1, 2) + 2 * np.stack((1 - yes, yes), 1)
+        return -np.log(counts / counts.sum(1, keepdims=True)).astype(np.float32).ravel()
+
     def state(self, seen: np.ndarray) -> np.ndarray:
         return np.concatenate(([seen.sum()], self.weights.ravel() * seen.sum(), seen))
 
-    @staticmethod
-    def inputs(table: np.ndarray, slots: list[np.ndarray], contexts: range = range(CONTEXTS)) -> tuple[list[np.ndarray], np.ndarray]:
-        return Mixer.read([np.take(table[i], slot, mode="clip") for i, slot in zip(contexts, slots)], contexts)
+    def inputs(self, table: np.ndarray, slots: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """The final table's rows and columns for some decisions."""
+        return self.rows(table, slots[:-1]), _columns(np.take(table[-1], slots[-1], mode="clip"))
+
+    def rows(self, table: np.ndarray, slots: list[np.ndarray]) -> np.ndarray:
+        inputs, gate = self.read([np.take(odds, slot, mode="clip") for odds, slot in zip(table, slots)])
+        return self.row(self.mix(inputs, gate), gate)
 
     @staticmethod
-    def read(states: list[np.ndarray], contexts: range) -> tuple[list[np.ndarray], np.ndarray]:
-        """The log odds of some contexts, and their share in the number of the gate."""
-        gate = sum((x & 7) * np.int16(GATE_STEPS[i]) for i, x in zip(contexts, states))
-        return [(x >> 3).astype(np.float32) * np.float32(1 / 256) for x in states], gate.astype(np.int32)
+    def read(states: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
+        """The log odds of the contexts of words, and the number of the gate."""
+        gate = sum((x & 7) * np.int16(step) for step, x in zip(GATE_STEPS, states))
+        return [(x >> 3).astype(np.float32) * np.float32(1 / 256) for x in states], gate.astype(np.intp)
+
+    def mix(self, inputs: list[np.ndarray], gate: np.ndarray) -> np.ndarray:
+        """Log odds of a yes by the words alone."""
+        return sum(np.take(weight, gate, mode="clip") * x for weight, x in zip(self.weights, inputs)).clip(-12, 12)
 
-    def mix(self, inputs: list[np.ndarray], gate: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Log odds of a yes before the correction, and the cell that corrects them."""
-        mixed = sum(np.take(weight, gate, mode="clip") * x for weight, x in zip(self.weights, inputs)).clip(-12, 12)
-        return mixed, gate * BINS + np.rint((mixed.clip(-8, 8) + 8) * ((BINS - 1) / 16)).astype(np.int32)
+    @staticmethod
+    def row(mixed: np.ndarray, gate: np.ndarray) -> np.ndarray:
+        return (gate // GATE_STEPS[-1]).astype(np.int32) * np.int32(BINS) + _ranges(mixed, BINS)
 
-    def learn(self, inputs: list[np.ndarray], gate: np.ndarray, answer: np.ndarray, times: np.ndarray, seen: np.ndarray,
-              curve: np.ndarray) -> None:
-        """Predict decisions that occur some times each, then move the weights towards the answers and count them for the correction.
+    def learn(self, inputs: list[np.ndarray], gate: np.ndarray, answer: np.ndarray, times: np.ndarray, curve: np.ndarray) -> np.ndarray:
+        """Predict decisions that occur some times each, then move the weights towards the answers; returns the final table's rows.
 
         ``curve`` gathers how sharply each weight's cost bends, which sets its step.
         """
+        rows = np.empty(len(gate), np.int32)
         for at in range(0, len(gate), STEP):
-            own, some, truth, n = gate[at:at + STEP], [x[at:at + STEP] for x in inputs], answer[at:at + STEP], times[at:at + STEP]
-            mixed, cell = self.mix(some, own)
+            own, some, truth, n = gate[at:at + STEP], [x[at:at + STEP] for x in inputs], answer[at:at + STEP], times[at:at + STEP].astype(np.float32)
+            mixed = self.mix(some, own)
+            rows[at:at + STEP] = self.row(mixed, own)
             chance = 1 / (1 + np.exp(-mixed))
             error, bend = (truth - chance) * n, chance * (1 - chance) * n
             for weight, total, x in zip(self.weights, curve, some):
                 total += np.bincount(own, bend * x * x, GATES)
-                weight += (np.bincount(own, error * x, GATES) / total).astype(np.float32)
-            seen += np.bincount(cell * 2 + truth, n, seen.size)
+                weight += (SHARE * np.bincount(own, error * x, GATES) / total).astype(np.float32)
+        return rows
 
-    def costs(self, inputs: list[np.ndarray], gate: np.ndarray, answer: np.ndarray) -> np.ndarray:
+    def costs(self, rows: np.ndarray, columns: np.ndarray, answer: np.ndarray) -> np.ndarray:
         """Natural logarithm of each answer's improbability."""
-        mixed, cell = self.mix(inputs, gate)
-        final = (mixed + np.take(self.correction, cell, mode="clip")) / 2
-        return np.log(np.exp(np.where(answer, -final, final)) + np.float32(1))
+        return np.take(self.final, _cells(rows, columns, answer), mode="clip")
+
+
+def _cells(rows: np.ndarray, columns: np.ndarray, answer: np.ndarray) -> np.ndarray:
+    """Where the final table has some answers."""
+    return (rows * np.int32(COLUMNS) + columns) * np.int32(2) + answer
 
 
 def _pair_costs(texts: Spelling, pairs: np.ndarray, tree: tuple, table: np.ndarray, mixer: Mixer) -> np.ndarray:
@@ -376,11 +411,10 @@ def _pair_costs(texts: Spelling, pairs: np.ndarray, tree: tuple, table: np.ndarr
     costs = np.empty(len(pairs))
     for parts, own, words in texts.by_word(pairs):
         slots, found = texts.word_decisions(parts, tree)
-        inputs, gate = Mixer.inputs(table, slots, OF_WORDS)
+        rows = mixer.rows(table, slots)
         for some, places, slot, begins in found.after(words, texts.before[pairs[own]]):
-            more, level = Mixer.inputs(table, [slot], OF_PAIRS)
-            each = mixer.costs([*(np.take(x, places, mode="clip") for x in inputs), *more], np.take(gate, places, mode="clip") + level,
-                               np.take(found.answer, places, mode="clip"))
+            columns = _columns(np.take(table[-1], slot, mode="clip"))
+            each = mixer.costs(np.take(rows, places, mode="clip"), columns, np.take(found.answer, places, mode="clip"))
             costs[own[some]] = np.add.reduceat(each, begins, dtype=np.float64)
     return costs
 
@@ -393,23 +427,21 @@ def _learn_contexts(docs: DataFrame, tree: tuple) -> tuple[np.ndarray, Mixer]:
     """
     def count(batches):
         tables = np.zeros((CONTEXTS, 2 << SLOT_BITS), np.uint32)
-        mixer, seen, curve = Mixer.new(), np.zeros(GATES * BINS * 2), np.full((CONTEXTS, GATES), 20.0)
+        mixer, seen, curve = Mixer.new(), np.zeros(ROWS * COLUMNS * 2), np.full((CONTEXTS - 1, GATES), 20.0)
         for _, texts in _portions(batches, FIRST_PORTION):
             numbers, pairs = distinct(texts.pairs)
             times = np.bincount(numbers).astype(np.uint32)
             for parts, own, words in texts.by_word(pairs):
                 slots, found = texts.word_decisions(parts, tree)
-                inputs, gate = Mixer.read([*map(_counted, tables, slots)], OF_WORDS)
-                for some, places, slot, begins in found.after(words, texts.before[pairs[own]]):
-                    more, level = Mixer.read([_counted(tables[-1], slot)], OF_PAIRS)
-                    answer = np.take(found.answer, places, mode="clip")
-                    uses = np.repeat(times[own[some]], np.diff(begins, append=len(places)))
-                    mixer.learn([*(np.take(x, places, mode="clip") for x in inputs), *more], np.take(gate, places, mode="clip") + level,
-                                answer, uses, seen, curve)
-                    np.add.at(tables[-1], slot * np.uint32(2) + answer, uses)  # equal types take the fast way
                 uses = np.repeat(np.bincount(words, times[own]).astype(np.uint32), found.sizes())
+                rows = mixer.learn(*mixer.read([*map(_counted, tables, slots)]), found.answer, uses, curve)
                 for table, slot in zip(tables, slots):
-                    np.add.at(table, slot * np.uint32(2) + found.answer, uses)
+                    np.add.at(table, slot * np.uint32(2) + found.answer, uses)  # equal types take the fast way
+                for some, places, slot, begins in found.after(words, texts.before[pairs[own]]):
+                    answer, columns = np.take(found.answer, places, mode="clip"), _columns(_counted(tables[-1], slot))
+                    uses = np.repeat(times[own[some]], np.diff(begins, append=len(places)))
+                    seen += np.bincount(_cells(np.take(rows, places, mode="clip"), columns, answer), uses, seen.size)
+                    np.add.at(tables[-1], slot * np.uint32(2) + answer, uses)
         parts = tables.reshape(-1, 2 * PART_SLOTS)
         for at in range(0, len(parts), 64):
             used = [i for i in range(at, at + 64) if parts[i].any()]
@@ -473,7 +505,7 @@ def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id") -> DataF
     tree = code_tree(spelled)
     context = docs.sparkSession.sparkContext
     odds, mixer = _learn_contexts(learnt, tree)
-    table = context.broadcast(odds)
+    model = context.broadcast((odds, mixer))
 
     n, v = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     common = words.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toPandas().sort_values("word")
@@ -483,7 +515,7 @@ def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id") -> DataF
         known, known_logs = logs.value
         for rest, texts in _portions(batches):
             numbers, chosen = distinct(texts.pairs)
-            total = np.add.reduceat(_pair_costs(texts, chosen, tree, table.value, mixer)[numbers], texts.first_part)
+            total = np.add.reduceat(_pair_costs(texts, chosen, tree, *model.value)[numbers], texts.first_part)
             sizes = np.diff(texts.start[texts.first_part], append=len(texts.data))
 
             numbers, own = pd.factorize(texts.words)
