@@ -268,7 +268,7 @@ def test_the_final_table_tells_how_often_each_answer_came():
     cells = np.zeros((context_mixing.ROWS, context_mixing.COLUMNS, 2))
     cells[7, 9] = 30_000, 10_000
     mixer = context_mixing.Mixer.average(context_mixing.Mixer.new().state(cells.ravel()))
-    costs = mixer.costs(np.array([7, 7], np.int32), np.array([9, 9], np.int32), np.array([0, 1], np.uint8))
+    costs = mixer.costs(np.full(2, 7 * 2 * context_mixing.COLUMNS), np.full(2, 2 * 9), np.array([0, 1]))
     assert np.exp(-costs) == pytest.approx([0.75, 0.25], abs=1e-3)
 
 

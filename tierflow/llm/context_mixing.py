@@ -316,8 +316,8 @@ def _ranges(odds: np.ndarray, bins: int) -> np.ndarray:
 
 
 _ALL_STATES = np.arange(1 << 16, dtype=np.uint16).view(np.int16)
-# The final table's column for each state of a pair's context.
-_COLUMN_OF = (_ALL_STATES & 7).clip(max=LEVELS - 1).astype(np.int32) * PAIR_BINS + _ranges((_ALL_STATES >> 3) / np.float32(256), PAIR_BINS)
+# Where a row of the final table has the two answers for each state of a pair's context.
+_COLUMN_OF = 2 * ((_ALL_STATES & 7).clip(max=LEVELS - 1).astype(np.int32) * PAIR_BINS + _ranges((_ALL_STATES >> 3) / np.float32(256), PAIR_BINS))
 
 
 def _columns(states: np.ndarray) -> np.ndarray:
@@ -358,7 +358,7 @@ class Mixer:
         return np.concatenate(([seen.sum()], self.weights.ravel() * seen.sum(), seen))
 
     def inputs(self, table: np.ndarray, slots: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        """The final table's rows and columns for some decisions."""
+        """Where the final table's rows begin for some decisions, and the places within the rows."""
         return self.rows(table, slots[:-1]), _columns(np.take(table[-1], slots[-1], mode="clip"))
 
     def rows(self, table: np.ndarray, slots: list[np.ndarray]) -> np.ndarray:
@@ -377,7 +377,7 @@ class Mixer:
 
     @staticmethod
     def row(mixed: np.ndarray, gate: np.ndarray) -> np.ndarray:
-        return (gate // GATE_STEPS[-1]).astype(np.int32) * np.int32(BINS) + _ranges(mixed, BINS)
+        return ((gate // GATE_STEPS[-1]).astype(np.int32) * np.int32(BINS) + _ranges(mixed, BINS)) * np.int32(2 * COLUMNS)
 
     def learn(self, inputs: list[np.ndarray], gate: np.ndarray, answer: np.ndarray, times: np.ndarray, curve: np.ndarray) -> np.ndarray:
         """Predict decisions that occur some times each, then move the weights towards the answers; returns the final table's rows.
@@ -398,12 +398,7 @@ class Mixer:
 
     def costs(self, rows: np.ndarray, columns: np.ndarray, answer: np.ndarray) -> np.ndarray:
         """Natural logarithm of each answer's improbability."""
-        return np.take(self.final, _cells(rows, columns, answer), mode="clip")
-
-
-def _cells(rows: np.ndarray, columns: np.ndarray, answer: np.ndarray) -> np.ndarray:
-    """Where the final table has some answers."""
-    return (rows * np.int32(COLUMNS) + columns) * np.int32(2) + answer
+        return np.take(self.final, rows + answer + columns, mode="clip")
 
 
 def _pair_costs(texts: Spelling, pairs: np.ndarray, tree: tuple, table: np.ndarray, mixer: Mixer) -> np.ndarray:
@@ -411,10 +406,10 @@ def _pair_costs(texts: Spelling, pairs: np.ndarray, tree: tuple, table: np.ndarr
     costs = np.empty(len(pairs))
     for parts, own, words in texts.by_word(pairs):
         slots, found = texts.word_decisions(parts, tree)
-        rows = mixer.rows(table, slots)
+        cells = mixer.rows(table, slots) + found.answer
         for some, places, slot, begins in found.after(words, texts.before[pairs[own]]):
             columns = _columns(np.take(table[-1], slot, mode="clip"))
-            each = mixer.costs(np.take(rows, places, mode="clip"), columns, np.take(found.answer, places, mode="clip"))
+            each = np.take(mixer.final, np.take(cells, places, mode="clip") + columns, mode="clip")
             costs[own[some]] = np.add.reduceat(each, begins, dtype=np.float64)
     return costs
 
@@ -434,14 +429,14 @@ def _learn_contexts(docs: DataFrame, tree: tuple) -> tuple[np.ndarray, Mixer]:
             for parts, own, words in texts.by_word(pairs):
                 slots, found = texts.word_decisions(parts, tree)
                 uses = np.repeat(np.bincount(words, times[own]).astype(np.uint32), found.sizes())
-                rows = mixer.learn(*mixer.read([*map(_counted, tables, slots)]), found.answer, uses, curve)
+                cells = mixer.learn(*mixer.read([*map(_counted, tables, slots)]), found.answer, uses, curve) + found.answer
                 for table, slot in zip(tables, slots):
                     np.add.at(table, slot * np.uint32(2) + found.answer, uses)  # equal types take the fast way
                 for some, places, slot, begins in found.after(words, texts.before[pairs[own]]):
-                    answer, columns = np.take(found.answer, places, mode="clip"), _columns(_counted(tables[-1], slot))
+                    cell = np.take(cells, places, mode="clip")
                     uses = np.repeat(times[own[some]], np.diff(begins, append=len(places)))
-                    seen += np.bincount(_cells(np.take(rows, places, mode="clip"), columns, answer), uses, seen.size)
-                    np.add.at(tables[-1], slot * np.uint32(2) + answer, uses)
+                    seen += np.bincount(cell + _columns(_counted(tables[-1], slot)), uses, seen.size)
+                    np.add.at(tables[-1], slot * np.uint32(2) + (cell & 1).view(np.uint32), uses)  # the lowest bit is the answer
         parts = tables.reshape(-1, 2 * PART_SLOTS)
         for at in range(0, len(parts), 64):
             used = [i for i in range(at, at + 64) if parts[i].any()]
