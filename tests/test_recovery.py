@@ -5,10 +5,13 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from helpers import assert_same_rows, duck
 from pyspark.sql import functions as F
+from test_plans import plan_of
 
+from tierflow.operators import periods
 from tierflow.operators.periods import merge_equal
-from tierflow.plans import bronze, delta_export, incremental, named_sources, source_time
+from tierflow.plans import bronze, delta_export, incremental, named_sources, source_time, source_time_sql
 from tierflow.plans.silver import DIMENSION, QUARANTINE, empty_dimension
 from tierflow.schemas import DEPARTMENT_SOURCE, EMPLOYEE_SOURCE, LOAD_CONTROL
 from tierflow.session import warehouse_root, workspace
@@ -156,3 +159,16 @@ def test_exports_follow_each_other(spark, ws, departments):
     incremental.load_changes(spark, ws, employees(spark, [(1, 1, 4, 150)]), None, departments, day(5))
     second = delta_export.export_changes(spark, ws, spark.table(ws.table(DIMENSION)), day(6)).collect()
     assert [(row["EMPLOYEE_ID"], row["operation"], row["changed"]) for row in second] == [(1, "update", ["SALARY", "MAX_SALARY"])]
+
+
+def test_histories_of_few_changes_are_moved_once(spark, sf0001):
+    plan = plan_of(source_time.employee_valid_time_history(spark, sf0001))
+    assert plan.count("Arguments: hashpartitioning") == 1 and "SortMergeJoin" not in plan, plan
+
+
+def test_busy_employees_have_the_same_history(spark, sf0001, odd, monkeypatch):
+    monkeypatch.setattr(periods, "BUSY_ROWS", 5)
+    for folder in (sf0001, odd):
+        found = source_time.employee_valid_time_history(spark, folder)
+        assert "Union" in plan_of(found)
+        assert_same_rows(found, duck(folder, source_time_sql.EMPLOYEE_VALID_TIME_HISTORY_SQL))

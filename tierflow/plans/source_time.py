@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tierflow.functions.timecols import ts_lit, utc
 from tierflow.operators.changes import employee_change_order, flag_changes
 from tierflow.operators.latest import first_per_key
-from tierflow.operators.periods import in_months, merge_equal, with_neighbours
+from tierflow.operators.periods import busy_keys, in_months, merge_equal, with_neighbours
 from tierflow.schemas import DEPARTMENT_KEY, EMPLOYEE_COLUMNS, EMPLOYEE_KEY, TENANT
 from tierflow.session import cut_lineage, use_utc, workspace
 from tierflow.sources.tables import read_table
@@ -19,19 +19,21 @@ from tierflow.sources.tables import read_table
 VALUES = [c for c in EMPLOYEE_COLUMNS if c not in (*EMPLOYEE_KEY, "LAST_UPDATED_DT")]
 
 
-def employee_periods(live: DataFrame, deletes: DataFrame) -> DataFrame:
+def employee_periods(live: DataFrame, deletes: DataFrame, spread: bool = True) -> DataFrame:
     """What each employee's row was, from one change to the next: key, values, VALID_FROM and VALID_TO.
 
     Of several changes at one instant the one that a history load would take
-    counts. A deletion ends the period before it and opens none.
+    counts. A deletion ends the period before it and opens none. ``spread``
+    is for employees with so many changes that one task should not hold them.
     """
     usable = F.col("LAST_UPDATED_DT").isNotNull()
     for column in EMPLOYEE_KEY:
         usable = usable & F.col(column).isNotNull()
     changes = flag_changes(live.where(usable), deletes.where(usable), EMPLOYEE_COLUMNS)
-    states = first_per_key(in_months(changes, EMPLOYEE_KEY, "LAST_UPDATED_DT"), [*EMPLOYEE_KEY, "_month", "LAST_UPDATED_DT"],
+    together = [*EMPLOYEE_KEY, "_month"] if spread else EMPLOYEE_KEY
+    states = first_per_key(in_months(changes, EMPLOYEE_KEY, "LAST_UPDATED_DT", spread), [*together, "LAST_UPDATED_DT"],
                            employee_change_order(), ["IS_DELETED", "SALARY", *[c for c in VALUES if c != "SALARY"]])
-    return with_neighbours(states, EMPLOYEE_KEY, "LAST_UPDATED_DT", instants=changes).where("IS_DELETED = 'N'").select(
+    return with_neighbours(states, EMPLOYEE_KEY, "LAST_UPDATED_DT", instants=changes, spread=spread).where("IS_DELETED = 'N'").select(
         *EMPLOYEE_KEY, *VALUES, F.col("LAST_UPDATED_DT").alias("VALID_FROM"), F.col("next.LAST_UPDATED_DT").alias("VALID_TO"))
 
 
@@ -45,10 +47,9 @@ def department_periods(departments: DataFrame) -> DataFrame:
     return named.unionByName(before, allowMissingColumns=True)
 
 
-def valid_time_history(live: DataFrame, deletes: DataFrame, departments: DataFrame) -> DataFrame:
-    """One row per employee and longest period in which neither the employee's values nor the department's name change."""
-    names = department_periods(departments).alias("d")
-    own = employee_periods(live, deletes).alias("e")
+def named_history(live: DataFrame, deletes: DataFrame, names: DataFrame, spread: bool) -> DataFrame:
+    """``valid_time_history`` of employees who all have few changes, or with ``spread`` of any, given the ``department_periods``."""
+    own, names = employee_periods(live, deletes, spread).alias("e"), names.alias("d")
     same = [F.col(f"e.{c}") == F.col(f"d.{c}") for c in DEPARTMENT_KEY]
     meets = [F.col("d.NAMED_FROM").isNull() | F.col("e.VALID_TO").isNull() | (F.col("d.NAMED_FROM") < F.col("e.VALID_TO")),
              F.col("d.NAMED_TO").isNull() | (F.col("d.NAMED_TO") > F.col("e.VALID_FROM"))]
@@ -56,7 +57,24 @@ def valid_time_history(live: DataFrame, deletes: DataFrame, departments: DataFra
     parts = own.join(names, [*same, *meets], "left").select(
         *[F.col(f"e.{c}") for c in (*EMPLOYEE_KEY, *VALUES)], "d.DEPARTMENT_NAME",
         F.greatest("e.VALID_FROM", "d.NAMED_FROM").alias("VALID_FROM"), F.least("e.VALID_TO", "d.NAMED_TO").alias("VALID_TO"))
-    return merge_equal(cut_lineage(parts), EMPLOYEE_KEY, "VALID_FROM", "VALID_TO", [*VALUES, "DEPARTMENT_NAME"])
+    return merge_equal(cut_lineage(parts) if spread else parts, EMPLOYEE_KEY, "VALID_FROM", "VALID_TO", [*VALUES, "DEPARTMENT_NAME"], spread)
+
+
+def valid_time_history(live: DataFrame, deletes: DataFrame, departments: DataFrame) -> DataFrame:
+    """One row per employee and longest period in which neither the employee's values nor the department's name change.
+
+    An employee's changes are put in order in one task. Only those of busy
+    keys, such as service records, are spread over tasks, which moves and
+    stores their rows several times.
+    """
+    # Stored, the names have a known size, so that the join with them need not move the employees' rows if it is small.
+    names = cut_lineage(department_periods(departments))
+    busy = cut_lineage(busy_keys(live.select(*EMPLOYEE_KEY).unionByName(deletes.select(*EMPLOYEE_KEY)), EMPLOYEE_KEY))
+    if busy.isEmpty():
+        return named_history(live, deletes, names, spread=False)
+    few = [feed.join(F.broadcast(busy), EMPLOYEE_KEY, "left_anti") for feed in (live, deletes)]
+    many = [cut_lineage(feed.join(F.broadcast(busy), EMPLOYEE_KEY, "left_semi")) for feed in (live, deletes)]
+    return named_history(*few, names, spread=False).unionByName(named_history(*many, names, spread=True))
 
 
 def employee_valid_time_history(spark: SparkSession, data_dir: str) -> DataFrame:
