@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from test_plans import plan_of
 
 from tierflow.operators import periods
+from tierflow.operators.enrich import stored_top_salaries
 from tierflow.operators.periods import merge_equal
 from tierflow.plans import bronze, delta_export, incremental, named_sources, source_time, source_time_sql
-from tierflow.plans.silver import DIMENSION, QUARANTINE, empty_dimension
+from tierflow.plans.silver import DIMENSION, QUARANTINE, empty_dimension, enriched_batch
 from tierflow.schemas import DEPARTMENT_SOURCE, EMPLOYEE_SOURCE, LOAD_CONTROL
 from tierflow.session import warehouse_root, workspace
+from tierflow.sources.tables import read_table
 
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -149,6 +151,17 @@ def test_a_cluster_needs_a_shared_folder():
     assert warehouse_root(Settings(spark_master="local[8]", spark_sql_warehouse_dir="/tmp/w")) == "/tmp/w/tierflow"
 
 
+def test_stored_top_salaries_stand_for_the_whole_feed(spark, sf0001):
+    live, changes, departments = (read_table(spark, sf0001, name) for name in ("employee_feed", "employee_deletes", "department_feed"))
+    changes = changes.where("EMPLOYEE_ID is not null").withColumn("IS_DELETED", F.lit("Y"))
+    stored = enriched_batch(changes, stored_top_salaries(live), departments)
+    plan = plan_of(stored)
+    assert "employee_deletes" in plan and "employee_feed" not in plan, plan
+    columns = ["APP_ID", "ENTITY_ID", "EMPLOYEE_ID", "DEPARTMENT_ID", "MAX_SALARY", "DEPARTMENT_NAME"]
+    found = stored.select(*columns).collect()
+    assert found and sorted(map(str, found)) == sorted(map(str, enriched_batch(changes, live, departments).select(*columns).collect()))
+
+
 def test_exports_follow_each_other(spark, ws, departments):
     incremental.load_changes(spark, ws, employees(spark, [(1, 1, 1, 100), (2, 1, 1, 200)]), None, departments, day(2))
     dim = spark.table(ws.table(DIMENSION))

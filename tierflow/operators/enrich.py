@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tierflow.operators.latest import first_per_key
 from tierflow.operators.relational import group_max, lookup
 from tierflow.schemas import BUSINESS_COLUMNS, DEPARTMENT_KEY
+from tierflow.session import cut_lineage
 
 
 def department_top_salary(live: DataFrame) -> DataFrame:
@@ -19,6 +20,15 @@ def department_top_salary(live: DataFrame) -> DataFrame:
     return group_max(live.where(F.col("DEPARTMENT_ID").isNotNull()), DEPARTMENT_KEY, "SALARY", "MAX_SALARY")
 
 
+def stored_top_salaries(live: DataFrame) -> DataFrame:
+    """One stored row per department that stands for the whole feed in ``department_top_salary``.
+
+    Several loads over the same feed then read it once for this, and each
+    load knows beforehand whether the top salaries are small enough to broadcast.
+    """
+    return cut_lineage(department_top_salary(live)).withColumnRenamed("MAX_SALARY", "SALARY")
+
+
 def latest_department_names(departments: DataFrame) -> DataFrame:
     """Name of each tenant's department on its latest row.
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tierflow.functions.timecols import ts_lit, utc
 from tierflow.operators.control import task_family, update_where
+from tierflow.operators.enrich import stored_top_salaries
 from tierflow.plans.bronze import BATCHES, EMPLOYEES, BronzeRun, error_details, load_bronze, setup_tables, write_control
 from tierflow.plans.silver import DIMENSION, SilverResult, SilverRun, enriched_batch, load_silver
 from tierflow.schemas import BRONZE_EMPLOYEE, EMPLOYEE_KEY, HISTORY_COMMITS, LOAD_ERRORS, TENANT, VARCHAR_100
@@ -90,19 +91,19 @@ def apply_pending(spark: SparkSession, ws: Workspace, live: DataFrame, departmen
 
 def load_changes(spark: SparkSession, ws: Workspace, live: DataFrame, deletes: DataFrame | None,
                  departments: DataFrame, now: str, actor: str = "silver_emp_dept_load",
-                 task: str | None = None) -> SilverResult | None:
+                 task: str | None = None, salaries: DataFrame | None = None) -> SilverResult | None:
     """Stage the changes of each tenant's window, then apply everything that is staged and pending to the dimension.
 
     ``task`` names a single tenant's task to run alone. Tenants that can't be
     read don't hold up the others: their error is raised once the others'
-    rows are in the dimension.
+    rows are in the dimension. Top salaries come from ``salaries``, by default ``live``.
     """
     failure = None
     try:
         load_bronze(spark, ws, EMPLOYEES, live, deletes, BronzeRun(utc(now), delete_feed=deletes is not None, task=task))
     except Exception as error:
         failure = error
-    result = apply_pending(spark, ws, live, departments, now, actor)
+    result = apply_pending(spark, ws, live if salaries is None else salaries, departments, now, actor)
     if failure is not None:
         raise failure
     return result
@@ -133,6 +134,7 @@ def bronze_to_silver_catch_up(spark: SparkSession, data_dir: str, back_to: str =
     control = update_where(control, {"INCR_END_DATE": ts_lit(back_to)}, task_family(EMPLOYEES.task_prefix))
     prepare_tables(spark, ws, control, read_table(spark, data_dir, "emp_history"))
     tables = [read_table(spark, data_dir, name) for name in ("employee_feed", "employee_deletes", "department_feed")]
+    salaries = stored_top_salaries(tables[0])
     for now in runs:
-        load_changes(spark, ws, *tables, now)
+        load_changes(spark, ws, *tables, now, salaries=salaries)
     return spark.table(ws.table(DIMENSION))
