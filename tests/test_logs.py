@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from test_plans import plan_of
+
 from tierflow.operators.logs import log_records, run_parameters
 from tierflow.plans import bronze
 from tierflow.session import workspace
@@ -47,3 +49,14 @@ def test_only_single_objects_are_records(spark):
     rows = spark.createDataFrame([("j__t_2024_01_01T00_00_00.log", i, line) for i, line in enumerate(lines)], "log_file string, line_no int, line string")
     records, bad = log_records(rows)
     assert sorted(r.line_no for r in records.collect()) == [0, 1, 2] and bad.count() == 5
+
+
+def test_lines_are_moved_once_to_find_the_smallest_of_each_number(spark):
+    first, second = ('{"timestamp": "2024-01-01 00:00:00", "level": "INFO", "message": "%s"}' % text for text in "ab")
+    # Made-up lines: repeated ones, different ones with one number, a missing one, and damaged ones that repeat.
+    lines = [(0, second), (0, first), (0, first), (0, "{"), (1, second), (1, second), (2, None), (3, "{"), (3, "{")]
+    rows = spark.createDataFrame([("j__t_2024_01_01T00_00_00.log", *line) for line in lines], "log_file string, line_no int, line string")
+    records, bad = log_records(rows)
+    assert plan_of(records).count("Arguments: hashpartitioning") == 1
+    assert sorted((r.line_no, r.message) for r in records.collect()) == [(0, "a"), (1, "b")]
+    assert sorted((r.line_no, r.line or "") for r in bad.collect()) == [(0, "{"), (2, ""), (3, "{")]

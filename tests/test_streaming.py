@@ -38,6 +38,15 @@ def test_log_stream_matches_check_sql(spark, odd):
     assert_same_rows(jobs.stream_log_ingest(spark, odd), duck(odd, streaming_sql.STREAM_LOG_INGEST_SQL))
 
 
+def test_log_streams_remember_only_their_own_lines(spark, odd):
+    ws = workspace(spark)
+    kept = []
+    for query in jobs.start_log_ingest(spark, odd, ws.path("good"), ws.path("bad"), ws.path("ck")):
+        query.awaitTermination()
+        kept.append(max(progress["stateOperators"][0]["numRowsTotal"] for progress in query.recentProgress))
+    assert kept == [spark.read.parquet(ws.path(name)).count() for name in ("good", "bad")]
+
+
 @pytest.mark.parametrize("parts", [3, 5])
 def test_streams_do_not_depend_on_batches(spark, odd, parts):
     src = split_copy(odd, ["employee_feed", "employee_deletes", "log_lines"], parts)

stream_log_ingest: move each log line only where it is needed

Symptom: Parsing 0.3 million log lines of ten log tables shuffled 69 MB.
Evidence: The streams of valid and of damaged lines each shuffled and remembered all lines before keeping their own. The final step then shuffled the valid lines twice more, once to drop repeats and once, with every field beside the line, to take the smallest line of each number.
Fix: Lines are checked before repeats are removed, so each stream handles only its own. Taking the smallest line drops repeats as well, so that step now shuffles just the line, once, and reads the fields afterwards.
Effect: at 1 GB of input CPU 919 -> 844 s, shuffle 0.79 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 185 -> 75 MB; at 6 GB of input CPU 3120 -> 2354 s, shuffle 4.66 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.13 GB, longest task 40 -> 44 s, peak JVM execution memory of a task 738 -> 436 MB; with hot keys, at 1 GB of input CPU 967 -> 798 s, shuffle 0.79 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 185 -> 75 MB.

@@ -50,16 +50,15 @@ def log_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     file and line number carry different valid lines, the smallest line text
     is kept, so each (file, line) yields one record.
     """
-    parsed = parse_lines(lines.select("log_file", "line_no", "line").distinct())
-    good = parsed.where("_ok")
-    records = first_per_key(good, ["log_file", "line_no"], [F.col("line")],
-                            ["_timestamp", "_level", "_message"])
-    records = records.select(
+    parsed = parse_lines(lines.select("log_file", "line_no", "line"))
+    # Only the line itself is moved between tasks; its fields are read once it is chosen.
+    chosen = first_per_key(parsed.where("_ok"), ["log_file", "line_no"], [], ["line"]).withColumn("_v", F.expr("try_parse_json(line)"))
+    records = chosen.withColumns({"_" + f: F.expr(f"variant_get(_v, '$.{f}', 'string')") for f in FIELDS}).select(
         "log_file", "line_no", job_name(F.col("log_file")).alias("job_name"),
         task_name(F.col("log_file")).alias("task_name"),
         F.try_to_timestamp(F.col("_timestamp"), F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz").alias("logged_at"),
         F.col("_level").alias("level"), F.col("_message").alias("message"))
-    bad = parsed.where(~F.col("_ok")).select("log_file", "line_no", "line")
+    bad = parsed.where(~F.col("_ok")).select("log_file", "line_no", "line").distinct()
     return records, bad
 
 

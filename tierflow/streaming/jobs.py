@@ -126,12 +126,15 @@ def stream_latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def start_log_ingest(spark: SparkSession, data_dir: str, lines_path: str, quarantine_path: str,
                      checkpoint: str, available_now: bool = True, max_files: int | None = None) -> list:
-    """Two queries over the log stream: distinct valid lines, and quarantined lines."""
+    """Two queries over the log stream: distinct valid lines, and distinct quarantined lines.
+
+    Each removes repeats among its own lines only, so that it does not move and remember those of the other.
+    """
     use_disk_state(spark)
-    lines = stream_table(spark, data_dir, "log_lines", LOG_LINES, max_files).dropDuplicates(["log_file", "line_no", "line"])
-    parsed = parse_lines(lines)
-    good = parsed.where("_ok").select("log_file", "line_no", "line")
-    bad = parsed.where(~F.col("_ok")).select("log_file", "line_no", "line")
+    columns = ["log_file", "line_no", "line"]
+    parsed = parse_lines(stream_table(spark, data_dir, "log_lines", LOG_LINES, max_files))
+    good = parsed.where("_ok").select(*columns).dropDuplicates(columns)
+    bad = parsed.where(~F.col("_ok")).select(*columns).dropDuplicates(columns)
     queries = []
     for df, path, name in ((good, lines_path, "records"), (bad, quarantine_path, "quarantine")):
         w = (df.writeStream.format("parquet").option("path", path)
