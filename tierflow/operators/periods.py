@@ -24,7 +24,8 @@ def in_months(rows: DataFrame, keys: Sequence[str], at: str, spread: bool = True
     ``with_neighbours`` then need not move them again.
     """
     if not spread:
-        return rows.repartition(*keys)
+        # With a given count, adaptive execution does not merge partitions: a task sorts its rows twice and would need more memory.
+        return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
     return rows.withColumn("_month", F.date_trunc("month", at)).repartition(*keys, "_month")
 
 
